@@ -14,6 +14,11 @@ from ..schemas import EVENT_FIELDS
 from .upserts import merger
 
 
+def utc_day(ts: str) -> "F.Column":
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
@@ -92,7 +97,7 @@ def landed_events(source: DataFrame) -> DataFrame:
     d = decode_events(source, "skip", ["partition", "offset", "key", "timestamp"])
     return d.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                     host_key("key").alias("host_key"), "timestamp",
-                    F.to_date(F.col("timestamp")).alias("day"), *EVENT_FIELDS)
+                    utc_day("timestamp").alias("day"), *EVENT_FIELDS)
 
 
 def start_landing(source: DataFrame, output: str, checkpoint: str, quarantine: str | None = None,
