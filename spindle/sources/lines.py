@@ -25,16 +25,18 @@ def read_text_lines(spark: SparkSession, root: str, glob: str = "**", line_sep:
           .option("pathGlobFilter", glob.split("/")[-1] if glob != "**" else "*")
           .text(root))
     prefix = _qualified(root) + "/"
-    file_path = F.col("_metadata.file_path")
-    rel = F.when(file_path.startswith(prefix), F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})"))
+    file_path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?(?=/)", "file:")
+    rel = F.when(file_path.startswith(prefix), F.substring(file_path, len(prefix) + 1, 1 << 30))
     return df.select(rel.alias("path"), F.col("value"))
 
 
 def _qualified(path: str) -> str:
-    """``path`` in the URI form Spark reports in ``_metadata.file_path``."""
-    if "://" in path or path.startswith("file:"):
+    """``path`` as a URI, local paths in the ``file:/...`` form."""
+    if path.startswith("file:"):
+        return "file:/" + path[5:].lstrip("/")
+    if "://" in path:
         return path
-    return "file://" + os.path.abspath(path)
+    return "file:" + os.path.abspath(path)
 
 
 def read_lines(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
