@@ -76,12 +76,15 @@ def _utf8_ok(starts: np.ndarray, lens: np.ndarray, data: np.ndarray, rows: np.nd
     return good
 
 
-def decode_binary_array(arr: pa.Array, n_fields: int):
+def decode_binary_array(arr: pa.Array, n_fields: int, want: list[int] | None = None):
     """Decode a binary Arrow array of records of ``n_fields`` strings.
 
-    Returns ``(fields, status)``: a list of string arrays (null where the row is
-    unreadable) and a string array of reasons (null where readable).
+    Every field is validated, but only the fields at the indices in ``want``
+    (default: all) are materialized. Returns ``(fields, status)``: a list of
+    string arrays, one per wanted field, null where the row is unreadable, and a
+    string array of reasons (null where readable).
     """
+    want = list(range(n_fields)) if want is None else list(want)
     if isinstance(arr, pa.ChunkedArray):
         arr = arr.combine_chunks()
     if pa.types.is_large_binary(arr.type):
@@ -123,7 +126,8 @@ def decode_binary_array(arr: pa.Array, n_fields: int):
         for s, ln in zip(f_start, f_len):
             ok &= _utf8_ok(s, ln, data, cand)
     fields = []
-    for s, ln in zip(f_start, f_len):
+    for i in want:
+        s, ln = f_start[i], f_len[i]
         ln = np.where(ok, ln, 0)
         out_off = np.zeros(n + 1, dtype=np.int64)
         np.cumsum(ln, out=out_off[1:])
@@ -143,10 +147,11 @@ def decode_binary_array(arr: pa.Array, n_fields: int):
     return fields, status
 
 
-def _decoder(value_index: int, names: list[str], strict: bool, ident: list[int]):
+def _decoder(value_index: int, n_fields: int, want: list[int], names: list[str], strict: bool,
+             ident: list[int]):
     def run(batches):
         for batch in batches:
-            fields, status = decode_binary_array(batch.column(value_index), len(names))
+            fields, status = decode_binary_array(batch.column(value_index), n_fields, want)
             if strict and status.null_count != len(status):
                 bad = int(np.nonzero(np.asarray(status.is_valid()))[0][0])
                 where = ", ".join(f"{batch.schema.names[i]}={batch.column(i)[bad].as_py()}" for i in ident)
@@ -158,9 +163,13 @@ def _decoder(value_index: int, names: list[str], strict: bool, ident: list[int])
 
 
 def decode_records(df: DataFrame, value: str = "value", fields: tuple[str, ...] = EVENT_FIELDS,
-                   on_error: str = "skip", ident: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+                   on_error: str = "skip", ident: tuple[str, ...] = ("partition", "offset"),
+                   select: list[str] | None = None) -> DataFrame:
     """Add one string column per record field decoded from binary ``value``.
 
+    Every field is checked; ``select`` limits the columns produced (default:
+    all ``fields``), so large fields a job does not use never leave the worker.
+
     ``on_error`` decides what happens to unreadable payloads:
 
     * ``"fail"``  -- the first one fails the job, naming its ``ident`` columns;
@@ -173,13 +182,18 @@ def decode_records(df: DataFrame, value: str = "value", fields: tuple[str, ...]
     """
     if on_error not in ("fail", "skip", "keep"):
         raise ValueError(f"on_error must be fail, skip or keep, not {on_error!r}")
-    names = list(fields)
+    select = list(fields) if select is None else list(select)
+    unknown = [f for f in select if f not in fields]
+    if unknown:
+        raise ValueError(f"unknown record fields {unknown}")
+    names = [f for f in fields if f in select]
+    want = [list(fields).index(f) for f in names]
     out_schema = T.StructType(list(df.schema.fields)
                               + [T.StructField(f, T.StringType(), True) for f in names]
                               + [T.StructField(STATUS, T.StringType(), True)])
     idx = df.columns.index(value)
     ident_idx = [df.columns.index(c) for c in ident if c in df.columns]
-    out = df.mapInArrow(_decoder(idx, names, on_error == "fail", ident_idx), out_schema)
+    out = df.mapInArrow(_decoder(idx, len(fields), want, names, on_error == "fail", ident_idx), out_schema)
     if on_error == "keep":
         return out
     return out.where(F.col(STATUS).isNull()).drop(STATUS)

@@ -28,16 +28,23 @@ def host_key(key: str | Column = "key") -> Column:
     return k.cast("string")
 
 
-def decode_events(topic: DataFrame, on_error: str = "skip", keep: list[str] | None = None) -> DataFrame:
-    """Decode topic rows into the five event fields.
+#: The fields the indicator predicate reads.
+PREDICATE_FIELDS = ["event_type", "action_file_name", "action_file_md5"]
+
+
+def decode_events(topic: DataFrame, on_error: str = "skip", keep: list[str] | None = None,
+                  fields: list[str] | None = None) -> DataFrame:
+    """Decode topic rows into event fields.
 
     ``keep`` names the topic columns to carry along (default: partition, offset);
     they are selected before decoding so the Python worker sees nothing else.
-    See :func:`spindle.operators.codec.decode_records` for ``on_error``.
+    ``fields`` limits the decoded columns (default: all five); every field is
+    still validated. See :func:`spindle.operators.codec.decode_records` for
+    ``on_error``.
     """
     keep = list(keep if keep is not None else ["partition", "offset"])
     cols = keep + (["value"] if "value" not in keep else [])
-    out = decode_records(topic.select(*cols), "value", EVENT_FIELDS, on_error)
+    out = decode_records(topic.select(*cols), "value", EVENT_FIELDS, on_error, select=fields)
     if "value" not in keep:
         out = out.drop("value")
     return out

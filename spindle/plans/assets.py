@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.events import decode_events, host_key, indicator_predicate
+from ..operators.events import PREDICATE_FIELDS, decode_events, host_key, indicator_predicate
 from ..operators.indicators import match_rule_table
 from ..schemas import EVENT_FIELDS
 from .tables import lookup_kv, main_kv, table
@@ -57,7 +57,7 @@ def asset_activity_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     inv = lookup_kv(spark, tables_dir).select("key", zero.alias("s"), F.lit(1).cast("bigint").alias("i"),
                                               zero.alias("m"), zero.alias("x"), none_ts.alias("t"))
     decoded = decode_events(topic(spark, tables_dir).where(F.col("key").isNotNull()), "keep",
-                            ["key", "timestamp"])
+                            ["key", "timestamp"], PREDICATE_FIELDS)
     is_match = F.coalesce(indicator_predicate(), F.lit(False))
     msgs = decoded.select(host_key("key").alias("key"), zero.alias("s"), zero.alias("i"),
                           F.lit(1).cast("bigint").alias("m"), is_match.cast("bigint").alias("x"),

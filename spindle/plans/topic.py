@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.avro import encode_event
 from ..operators.codec import STATUS
 from ..operators.events import (
-    DEFAULT_QUERY, apply_sql, assign_windows, decode_events, host_key, indicator_near_misses as near_misses,
+    DEFAULT_QUERY, PREDICATE_FIELDS, apply_sql, assign_windows, decode_events, host_key, indicator_near_misses as near_misses,
     match_indicators as matching, time_key)
 from ..operators.indicators import match_rule_table
 from ..operators.ranking import top_k, top_k_per_group
@@ -30,9 +30,10 @@ def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic(spark, table_path(tables_dir, "action_topic"))
 
 
-def events(spark: SparkSession, tables_dir: str, keep: list[str] | None = None, on_error: str = "skip") -> DataFrame:
-    """Decoded readable events with the ``keep`` topic columns."""
-    return decode_events(topic(spark, tables_dir), on_error, keep)
+def events(spark: SparkSession, tables_dir: str, keep: list[str] | None = None, on_error: str = "skip",
+           fields: list[str] | None = None) -> DataFrame:
+    """Decoded readable events with the ``keep`` topic columns and the ``fields`` decoded (default all)."""
+    return decode_events(topic(spark, tables_dir), on_error, keep, fields)
 
 
 # --------------------------------------------------------------------------
@@ -55,7 +56,7 @@ def decode_event_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unreadable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``partition, offset, host_key, value, reason`` for undecodable payloads."""
-    decoded = events(spark, tables_dir, ["partition", "offset", "key", "value"], on_error="keep")
+    decoded = events(spark, tables_dir, ["partition", "offset", "key", "value"], on_error="keep", fields=[])
     return decoded.where(F.col(STATUS).isNotNull()).select(
         "partition", "offset", host_key("key").alias("host_key"), "value", F.col(STATUS).alias("reason"))
 
@@ -106,7 +107,7 @@ def match_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def indicator_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages the exact indicator test misses only by case, spaces or zeros."""
-    return near_misses(events(spark, tables_dir)).select(
+    return near_misses(events(spark, tables_dir, fields=PREDICATE_FIELDS)).select(
         "partition", "offset", "event_type", "action_file_name", "action_file_md5")
 
 
@@ -135,7 +136,7 @@ def full_offset_ranges(spark: SparkSession, tables_dir: str) -> dict[int, tuple[
 def replay_ranges(spark: SparkSession, location: str, ranges: dict[int, tuple[int, int]], output: str) -> DataFrame:
     """Re-run the indicator filter over offset ranges into an output topic table."""
     part = read_topic_ranges(spark, location, ranges)
-    decoded = decode_events(part, "skip", ["partition", "offset", "timestamp", "value"])
+    decoded = decode_events(part, "skip", ["partition", "offset", "timestamp", "value"], PREDICATE_FIELDS)
     write_topic(_filtered_messages(decoded, reencode=False), output)
     return spark.read.parquet(output).select("source_partition", "source_offset", "key", "value")
 
@@ -152,7 +153,7 @@ def replay_offset_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition: counts, offset range and gaps, time range, unreadable payloads."""
-    d = events(spark, tables_dir, ["partition", "offset", "timestamp"], on_error="keep")
+    d = events(spark, tables_dir, ["partition", "offset", "timestamp"], on_error="keep", fields=[])
     return (d.groupBy("partition")
             .agg(F.count(F.lit(1)).alias("messages"), F.min("offset").alias("min_offset"),
                  F.max("offset").alias("max_offset"), F.min("timestamp").alias("min_timestamp"),
@@ -177,7 +178,8 @@ def event_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_file_names_by_type(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-empty file names per event type."""
-    counts = (events(spark, tables_dir, keep=[]).where(F.col("action_file_name") != "")
+    counts = (events(spark, tables_dir, keep=[], fields=["event_type", "action_file_name"])
+              .where(F.col("action_file_name") != "")
               .groupBy("event_type", "action_file_name").agg(F.count(F.lit(1)).alias("messages")))
     ranked = top_k_per_group(counts, ["event_type"], [F.col("messages").desc(), F.col("action_file_name").asc()],
                              k, spread_by="action_file_name")
@@ -196,7 +198,7 @@ def message_key_skew(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
 
 def payload_size_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median and 99th percentile payload size per event type (approximate)."""
-    d = events(spark, tables_dir, keep=["value"])
+    d = events(spark, tables_dir, keep=["value"], fields=["event_type"])
     q = F.percentile_approx(F.octet_length("value"), [0.5, 0.99], accuracy)
     return (d.groupBy("event_type").agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))
             .select("event_type", "messages", F.col("_q")[0].cast("bigint").alias("p50_bytes"),
@@ -206,14 +208,15 @@ def payload_size_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 def approx_distinct_md5_by_type(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Messages and an HyperLogLog++ estimate of distinct non-empty hashes per event type."""
     md5 = F.when(F.col("action_file_md5") != "", F.col("action_file_md5"))
-    return (events(spark, tables_dir, keep=[]).groupBy("event_type")
+    return (events(spark, tables_dir, keep=[], fields=["event_type", "action_file_md5"]).groupBy("event_type")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.approx_count_distinct(md5, rsd).cast("double").alias("distinct_md5")))
 
 
 def approx_host_prevalence_by_file(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Messages and an estimate of distinct sending assets per non-empty file name."""
-    return (events(spark, tables_dir, keep=["key"]).where(F.col("action_file_name") != "")
+    return (events(spark, tables_dir, keep=["key"], fields=["action_file_name"])
+            .where(F.col("action_file_name") != "")
             .groupBy("action_file_name")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.approx_count_distinct("key", rsd).cast("double").alias("hosts")))
@@ -225,7 +228,8 @@ def approx_host_prevalence_by_file(spark: SparkSession, tables_dir: str, rsd: fl
 
 def rare_file_hashes(spark: SparkSession, tables_dir: str, max_hosts: int = 2) -> DataFrame:
     """Non-empty hashes seen under at most ``max_hosts`` distinct message keys."""
-    d = events(spark, tables_dir, ["key", "timestamp"]).where(F.col("action_file_md5") != "")
+    d = events(spark, tables_dir, ["key", "timestamp"], fields=["action_file_md5"]).where(
+        F.col("action_file_md5") != "")
     per_host = d.groupBy("action_file_md5", "key").agg(F.count(F.lit(1)).alias("n"),
                                                         F.min("timestamp").alias("t"))
     return (per_host.groupBy("action_file_md5")
@@ -236,7 +240,8 @@ def rare_file_hashes(spark: SparkSession, tables_dir: str, max_hosts: int = 2) -
 
 def first_seen_file_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When, where and from which asset each non-empty hash was first seen."""
-    d = events(spark, tables_dir, ["partition", "offset", "key", "timestamp"]).where(F.col("action_file_md5") != "")
+    d = events(spark, tables_dir, ["partition", "offset", "key", "timestamp"], fields=["action_file_md5"]).where(
+        F.col("action_file_md5") != "")
     first = F.min(F.struct("timestamp", "partition", "offset", "key")).alias("f")
     return (d.groupBy("action_file_md5").agg(first, F.count(F.lit(1)).alias("messages"))
             .select("action_file_md5", F.col("f.timestamp").alias("first_seen"),
@@ -246,7 +251,7 @@ def first_seen_file_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matches_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator matches per sending asset, with first and last time seen."""
-    m = matching(events(spark, tables_dir, ["key", "timestamp"]))
+    m = matching(events(spark, tables_dir, ["key", "timestamp"], fields=PREDICATE_FIELDS))
     return m.groupBy(host_key("key").alias("host_key")).agg(
         F.count(F.lit(1)).alias("matches"), F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"))
@@ -254,7 +259,7 @@ def matches_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_matches_with_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each indicator match joined to the inventory lines of its message key."""
-    m = matching(events(spark, tables_dir, ["partition", "offset", "key"]))
+    m = matching(events(spark, tables_dir, ["partition", "offset", "key"], fields=PREDICATE_FIELDS))
     m = m.select("partition", "offset", host_key("key").alias("host_key"), "action_file_name", "action_file_md5")
     inv = lookup_kv(spark, tables_dir).select(F.col("key").alias("host_key"), F.col("val").alias("lookup_val"))
     return m.join(inv, "host_key", "left").select(
@@ -305,12 +310,12 @@ def late_messages(spark: SparkSession, tables_dir: str, size_us: int = 5_000_000
 
 def events_per_window_by_type_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable events per 5-second window and event type, over the table."""
-    w = assign_windows(events(spark, tables_dir, ["timestamp"]))
+    w = assign_windows(events(spark, tables_dir, ["timestamp"], fields=["event_type"]))
     return w.groupBy("window_start", "window_end", "event_type").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def matches_per_window_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator matches and distinct hosts per 5-second window, over the table."""
-    w = assign_windows(matching(events(spark, tables_dir, ["key", "timestamp"])))
+    w = assign_windows(matching(events(spark, tables_dir, ["key", "timestamp"], fields=PREDICATE_FIELDS)))
     return w.groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("matches"), F.count_distinct("key").alias("hosts"))

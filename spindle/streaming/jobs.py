@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.codec import STATUS
 from ..operators.events import (
-    DEFAULT_QUERY, WINDOW, apply_sql, assign_windows, check_event_columns, decode_events, encode_messages,
+    DEFAULT_QUERY, PREDICATE_FIELDS, WINDOW, apply_sql, assign_windows, check_event_columns, decode_events, encode_messages,
     host_key, indicator_predicate, time_key)
 from ..schemas import EVENT_FIELDS
 from .upserts import merger
@@ -26,7 +26,7 @@ def _trigger(writer, trigger: dict | None):
 def start_quarantine(source: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                      name: str | None = None) -> StreamingQuery:
     """Stream unreadable messages (``partition, offset, host_key, value, reason``) to Parquet."""
-    bad = (decode_events(source, "keep", ["partition", "offset", "key", "value"])
+    bad = (decode_events(source, "keep", ["partition", "offset", "key", "value"], fields=[])
            .where(F.col(STATUS).isNotNull())
            .select("partition", "offset", host_key("key").alias("host_key"), "value",
                    F.col(STATUS).alias("reason")))
@@ -137,7 +137,7 @@ def start_window_counts(source: DataFrame, table: str, checkpoint: str, window:
     state holds one row per window and type, which grows with the time span,
     not with the event volume.
     """
-    d = assign_windows(decode_events(source, "skip", ["timestamp"]), "timestamp", window)
+    d = assign_windows(decode_events(source, "skip", ["timestamp"], ["event_type"]), "timestamp", window)
     agg = d.groupBy("window_start", "window_end", "event_type").agg(F.count(F.lit(1)).alias("messages"))
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
     return _trigger(w, trigger).start()
@@ -150,7 +150,7 @@ def start_match_window_counts(source: DataFrame, table: str, checkpoint: str, wi
     Per-window totals and distinct hosts follow from this table with one small
     aggregation (:func:`matches_per_window_from`).
     """
-    d = decode_events(source, "skip", ["key", "timestamp"]).where(indicator_predicate())
+    d = decode_events(source, "skip", ["key", "timestamp"], PREDICATE_FIELDS).where(indicator_predicate())
     d = assign_windows(d, "timestamp", window)
     agg = d.groupBy("window_start", "window_end", "key").agg(F.count(F.lit(1)).alias("matches"))
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
