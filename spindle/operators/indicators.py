@@ -1,16 +1,24 @@
 """Matching events against a table of indicator rules.
 
 A rule names an event type, one event field and a LIKE pattern (``%`` any run,
-``_`` one character, every other character literal, backslash included). Rules
-without wildcards are plain equality and are matched with an equi-join, which
-scales to any number of rules. Wildcard rules are compiled into one literal
-LIKE per rule when there are few of them (their count is checked first), and
-matched with a join plus a per-pair LIKE otherwise.
+``_`` one character, every other character literal, backslash included).
+
+The events are read once, whatever the rules look like:
+
+* When the rule table is small (its size is checked first), every rule becomes
+  one literal predicate in a single projection; Catalyst turns most of them
+  into equality, prefix, suffix or substring tests.
+* Otherwise each event is expanded into one row per field that exact rules
+  test, plus one row carrying the wildcard matches, and a single left join on
+  ``(event_type, field, value)`` finds the exact rules. Exact rules are plain
+  equality, so any number of them (a large hash feed) is handled by the join.
+  Wildcard rules are compiled inline while there are few of them, and matched
+  with a per-pair LIKE in a second join beyond that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import EVENT_FIELDS
@@ -19,43 +27,65 @@ from .events import has_wildcard, like_literal, like_literal_col
 RULE_COLUMNS = ["indicator_id", "event_type", "field", "pattern"]
 
 
-def _field_rows(events: DataFrame, ident: list[str]) -> DataFrame:
-    """One row per event and field: ``ident, event_type, field, fval``."""
-    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("fval")) for f in EVENT_FIELDS])
-    return (events.select(*ident, "event_type", F.explode(pairs).alias("_fv"))
-            .select(*ident, "event_type", F.col("_fv.field").alias("field"), F.col("_fv.fval").alias("fval")))
+def _no_ids() -> Column:
+    return F.array().cast("array<bigint>")
+
+
+def _inline_ids(rules: list) -> Column:
+    """Array of the ids of ``rules`` whose predicate holds on the current row."""
+    if not rules:
+        return _no_ids()
+    return F.flatten(F.array(*[
+        F.when((F.col("event_type") == F.lit(r["event_type"]))
+               & F.col(r["field"]).like(like_literal(r["pattern"])),
+               F.array(F.lit(r["indicator_id"]).cast("bigint"))).otherwise(_no_ids())
+        for r in rules]))
+
+
+def _small(df: DataFrame, limit: int) -> list | None:
+    rows = df.limit(limit + 1).collect()
+    return rows if len(rows) <= limit else None
 
 
 def match_rule_table(events: DataFrame, rules: DataFrame, ident: list[str] | None = None,
                      max_inline_rules: int = 200) -> DataFrame:
     """``ident..., indicator_id`` for every event and rule that match.
 
-    ``events`` holds the five decoded fields plus the ``ident`` columns (by
+    ``events`` holds the decoded event fields plus the ``ident`` columns (by
     default ``partition, offset``); ``rules`` holds ``indicator_id, event_type,
-    field, pattern``. A rule repeated under two ids yields two rows.
+    field, pattern``. A rule repeated under two ids yields two rows; a rule
+    naming an unknown field matches nothing.
     """
     ident = list(ident or ["partition", "offset"])
     rules = rules.select(*RULE_COLUMNS).where(F.col("field").isin(list(EVENT_FIELDS)))
+    inline = _small(rules, max_inline_rules)
+    if inline is not None:
+        ids = _inline_ids(inline)
+        return events.select(*ident, F.explode(ids).alias("indicator_id"))
+
     exact = rules.where(~has_wildcard(F.col("pattern")))
     wild = rules.where(has_wildcard(F.col("pattern")))
-
-    fields = _field_rows(events, ident)
-    exact_hits = (fields.join(exact.withColumnRenamed("pattern", "fval"), ["event_type", "field", "fval"])
-                  .select(*ident, "indicator_id"))
-
-    inline = wild.limit(max_inline_rules + 1).collect()
-    if len(inline) <= max_inline_rules:
-        if not inline:
-            return exact_hits
-        ids = F.array(*[
-            F.when((F.col("event_type") == F.lit(r["event_type"]))
-                   & F.col(r["field"]).like(like_literal(r["pattern"])), F.lit(r["indicator_id"]))
-            for r in inline])
-        wild_hits = (events.select(*ident, F.filter(ids, lambda x: x.isNotNull()).alias("_ids"))
-                     .where(F.size("_ids") > 0)
-                     .select(*ident, F.explode("_ids").alias("indicator_id")))
-    else:
-        wild_hits = (fields.join(wild, ["event_type", "field"])
-                     .where(F.like(F.col("fval"), like_literal_col(F.col("pattern"))))
-                     .select(*ident, "indicator_id"))
-    return exact_hits.unionByName(wild_hits)
+    wild_inline = _small(wild, max_inline_rules)
+    tested = [r[0] for r in exact.select("field").distinct().collect()]
+    carried = [c for c in ident if c != "event_type"]
+    pairs = [F.struct(F.lit(f).alias("field"), F.col(f).alias("fval")) for f in tested]
+    pairs.append(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("fval")))
+    rows = events.select(*carried, "event_type",
+                         (_inline_ids(wild_inline) if wild_inline is not None else _no_ids()).alias("_wild"),
+                         F.explode(F.array(*pairs)).alias("_fv"))
+    rows = rows.select(*carried, "event_type", "_wild", F.col("_fv.field").alias("field"),
+                       F.col("_fv.fval").alias("fval"))
+    joined = rows.join(exact.withColumnRenamed("pattern", "fval"), ["event_type", "field", "fval"], "left")
+    ids = F.concat(F.when(F.col("field").isNull(), F.col("_wild")).otherwise(_no_ids()),
+                   F.when(F.col("indicator_id").isNotNull(), F.array("indicator_id")).otherwise(_no_ids()))
+    hits = joined.select(*ident, F.explode(ids).alias("indicator_id"))
+    if wild_inline is not None:
+        return hits
+    field_rows = events.select(*carried, "event_type", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("fval")) for f in EVENT_FIELDS])).alias("_fv"))
+    field_rows = field_rows.select(*carried, "event_type", F.col("_fv.field").alias("field"),
+                                   F.col("_fv.fval").alias("fval"))
+    wild_hits = (field_rows.join(wild, ["event_type", "field"])
+                 .where(F.like(F.col("fval"), like_literal_col(F.col("pattern"))))
+                 .select(*ident, "indicator_id"))
+    return hits.unionByName(wild_hits)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..operators.events import PREDICATE_FIELDS, decode_events, host_key, indicator_predicate
 from ..operators.indicators import match_rule_table
-from ..schemas import EVENT_FIELDS
 from .tables import lookup_kv, main_kv, table
 from .topic import topic
 
@@ -34,8 +33,8 @@ def scan_lines_matching_indicators(spark: SparkSession, tables_dir: str) -> Data
     inventory line (inventory columns null when the asset has none).
     """
     scans = scan_file_events(spark, tables_dir)
-    hits = match_rule_table(scans, table(spark, tables_dir, "ioc_patterns"), ident=["path", "line_no"])
-    found = hits.join(scans, ["path", "line_no"])
+    carried = ["path", "line_no", "key", "seen_on", "event_type", "action_file_name", "action_file_md5"]
+    found = match_rule_table(scans, table(spark, tables_dir, "ioc_patterns"), ident=carried)
     inv = lookup_kv(spark, tables_dir).select("key", F.col("val").alias("lookup_val"))
     return found.join(inv, "key", "left").select(
         "path", "line_no", "key", "action_file_name", "action_file_md5", "event_type", "seen_on",

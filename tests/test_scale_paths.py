@@ -56,7 +56,7 @@ EVENTS = [
 EXPECTED = {(1, 1), (1, 2), (1, 6), (2, 3), (3, 4), (3, 5), (4, 5), (6, 8)}
 
 
-@pytest.mark.parametrize("inline", [200, 0])
+@pytest.mark.parametrize("inline", [200, 5, 0])
 def test_rule_matching_paths(spark, inline):
     events = spark.createDataFrame(EVENTS, "offset long, " + ", ".join(f"{f} string" for f in EVENT_FIELDS))
     rules = spark.createDataFrame(RULES, "indicator_id long, event_type string, field string, pattern string")
