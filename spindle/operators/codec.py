@@ -65,9 +65,32 @@ def _read_varints(data: np.ndarray, pos: np.ndarray, end: np.ndarray, ok: np.nda
     return value, hdr, ok & done
 
 
+def _gather(data: np.ndarray, starts: np.ndarray, lens: np.ndarray):
+    """Concatenate ``data[starts[i]:starts[i] + lens[i]]`` for every row; returns (offsets, bytes)."""
+    off = np.zeros(len(starts) + 1, dtype=np.int64)
+    np.cumsum(lens, out=off[1:])
+    total = int(off[-1])
+    if not total:
+        return off, np.zeros(0, dtype=np.uint8)
+    idx = np.repeat(starts - off[:-1], lens) + np.arange(total, dtype=np.int64)
+    return off, data[idx]
+
+
 def _utf8_ok(starts: np.ndarray, lens: np.ndarray, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Per-row UTF-8 validity for the rows in ``rows`` whose bytes are not all ASCII."""
+    """Per-row UTF-8 validity of one field, checked for the rows in ``rows``.
+
+    All candidate rows are validated at once as an Arrow string array; only a
+    batch that holds invalid text falls back to checking its rows one by one.
+    """
     good = np.ones(len(starts), dtype=bool)
+    off, buf = _gather(data, starts[rows], lens[rows])
+    arr = pa.Array.from_buffers(pa.string(), len(rows), [None, pa.py_buffer(off.astype(np.int32).tobytes()),
+                                                          pa.py_buffer(buf.tobytes())])
+    try:
+        arr.validate(full=True)
+        return good
+    except pa.ArrowInvalid:
+        pass
     for i in rows:
         try:
             data[starts[i]:starts[i] + lens[i]].tobytes().decode("utf-8")
@@ -129,14 +152,7 @@ def decode_binary_array(arr: pa.Array, n_fields: int, want: list[int] | None = N
     for i in want:
         s, ln = f_start[i], f_len[i]
         ln = np.where(ok, ln, 0)
-        out_off = np.zeros(n + 1, dtype=np.int64)
-        np.cumsum(ln, out=out_off[1:])
-        total = int(out_off[-1])
-        if total:
-            idx = np.repeat(s - out_off[:-1], ln) + np.arange(total, dtype=np.int64)
-            out_data = data[idx]
-        else:
-            out_data = np.zeros(0, dtype=np.uint8)
+        out_off, out_data = _gather(data, s, ln)
         mask = pa.py_buffer(np.packbits(ok, bitorder="little").tobytes())
         fields.append(pa.Array.from_buffers(
             pa.string(), n, [mask, pa.py_buffer(out_off.astype(np.int32).tobytes()),

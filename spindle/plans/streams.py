@@ -9,9 +9,7 @@ under the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators.events import DEFAULT_QUERY
 from ..session import work_path
 from ..sources.topic import read_topic
 from ..streaming import jobs as J

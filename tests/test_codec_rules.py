@@ -109,3 +109,11 @@ def test_template_messages_are_the_producer_event(spark):
     df = template_messages(spark, 1000, partitions=4)
     rows = df.groupBy("key", "value").count().collect()
     assert len(rows) == 1 and rows[0].key is None and bytes(rows[0].value) == PRODUCER_EVENT and rows[0]["count"] == 1000
+
+
+def test_invalid_utf8_is_malformed_among_valid_rows():
+    good = bytes.fromhex("04c3a900000000")
+    bad = bytes.fromhex("04c3280000000000")[:-1]  # made-up payload: 'Ã(' is not valid UTF-8
+    fields, status = decode_binary_array(pa.array([good, bad, good], pa.binary()), 5)
+    assert status.to_pylist() == [None, "malformed", None]
+    assert fields[0].to_pylist() == ["é", None, "é"]
