@@ -111,7 +111,12 @@ def indicator_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", "event_type", "action_file_name", "action_file_md5")
 
 
-def _filtered_messages(df: DataFrame, reencode: bool = True) -> DataFrame:
+def filtered_messages(df: DataFrame, reencode: bool = True) -> DataFrame:
+    """Indicator matches as output messages keyed by their own time.
+
+    ``df`` holds decoded events with ``partition, offset, timestamp`` (and
+    ``value`` when ``reencode`` is False, to publish the original bytes).
+    """
     m = matching(df)
     value = encode_event() if reencode else F.col("value")
     return m.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
@@ -121,7 +126,7 @@ def _filtered_messages(df: DataFrame, reencode: bool = True) -> DataFrame:
 def filter_indicator_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-shot indicator filter, keyed by message time, written to an output topic table."""
     out = work_path(spark, "filtered-topic")
-    msgs = _filtered_messages(events(spark, tables_dir, ["partition", "offset", "timestamp"]))
+    msgs = filtered_messages(events(spark, tables_dir, ["partition", "offset", "timestamp"]))
     write_topic(msgs, out)
     return spark.read.parquet(out).select("source_partition", "source_offset", "key", "value")
 
@@ -137,7 +142,7 @@ def replay_ranges(spark: SparkSession, location: str, ranges: dict[int, tuple[in
     """Re-run the indicator filter over offset ranges into an output topic table."""
     part = read_topic_ranges(spark, location, ranges)
     decoded = decode_events(part, "skip", ["partition", "offset", "timestamp", "value"], PREDICATE_FIELDS)
-    write_topic(_filtered_messages(decoded, reencode=False), output)
+    write_topic(filtered_messages(decoded, reencode=False), output)
     return spark.read.parquet(output).select("source_partition", "source_offset", "key", "value")
 
 
