@@ -62,3 +62,15 @@ def test_rule_matching_paths(spark, inline):
     rules = spark.createDataFrame(RULES, "indicator_id long, event_type string, field string, pattern string")
     got = {(r.offset, r.indicator_id) for r in match_rule_table(events, rules, ["offset"], inline).collect()}
     assert got == EXPECTED
+
+
+def test_position_code_orders_and_round_trips(spark):
+    from spindle.plans.topic import _OFFSET_SPAN, position_code
+    rows = [(2147483647, 9223372036854775807), (0, 0), (3, 5), (2147483647, 0), (0, 9223372036854775807), (3, 4)]
+    span = F.lit(_OFFSET_SPAN).cast("decimal(38,0)")
+    df = spark.createDataFrame(rows, "partition int, offset long").select(position_code().alias("c"))
+    back = df.withColumn("o", F.pmod("c", span)).select(
+        ((F.col("c") - F.col("o")) / span).cast("int").alias("p"), F.col("o").cast("bigint").alias("o"))
+    assert [tuple(r) for r in back.collect()] == rows
+    codes = [r.c for r in df.collect()]
+    assert sorted(range(len(rows)), key=lambda i: codes[i]) == sorted(range(len(rows)), key=lambda i: rows[i])
