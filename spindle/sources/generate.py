@@ -47,3 +47,18 @@ def load_topic(spark: SparkSession, n: int, location: str | None = None, *, fmt:
                partitions: int | None = None) -> None:
     """Publish ``n`` template messages to Kafka or to a file-backed topic."""
     write_topic(template_messages(spark, n, template, partitions), location, fmt=fmt, servers=servers, topic=topic)
+
+
+def template_stream(spark: SparkSession, rows_per_batch: int, template: dict[str, str] | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """An unbounded stream of keyless template messages, ``rows_per_batch`` per micro-batch.
+
+    Built on Spark's ``rate-micro-batch`` source, so every micro-batch holds the
+    same number of rows whatever the trigger interval.
+    """
+    template = dict(template or TEMPLATE_EVENT)
+    r = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch))
+    if partitions:
+        r = r.option("numPartitions", str(partitions))
+    events = r.load().select(*[F.lit(template[f]).alias(f) for f in EVENT_FIELDS])
+    return events.select(F.lit(None).cast("binary").alias("key"), encode_event().alias("value"))

@@ -169,3 +169,14 @@ def run_to_completion(queries: list[StreamingQuery] | StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception():
             raise q.exception()
+
+
+def start_template_load(stream: DataFrame, checkpoint: str, *, output: str | None = None, sink: str = "parquet",
+                        servers: str | None = None, topic: str | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Publish a stream of ``key, value`` messages (such as template events) to a topic."""
+    w = stream.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+    if sink == "kafka":
+        return _trigger(w.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic),
+                        trigger).start()
+    return _trigger(w.format("parquet"), trigger).start(output)

@@ -117,3 +117,13 @@ def test_invalid_utf8_is_malformed_among_valid_rows():
     fields, status = decode_binary_array(pa.array([good, bad, good], pa.binary()), 5)
     assert status.to_pylist() == [None, "malformed", None]
     assert fields[0].to_pylist() == ["é", None, "é"]
+
+
+def test_template_stream_publishes_one_batch_per_run(spark, tmp_dir):
+    from spindle.sources.generate import template_stream
+    from spindle.streaming.jobs import run_to_completion, start_template_load
+    out, ck = tmp_dir + "/topic", tmp_dir + "/ck"
+    for _ in range(2):
+        run_to_completion(start_template_load(template_stream(spark, 250, partitions=3), ck, output=out))
+    rows = spark.read.parquet(out).groupBy("key", "value").count().collect()
+    assert len(rows) == 1 and bytes(rows[0].value) == PRODUCER_EVENT and rows[0]["count"] == 500
