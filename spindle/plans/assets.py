@@ -64,3 +64,39 @@ def asset_activity_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (scans.unionByName(inv).unionByName(msgs).groupBy("key")
             .agg(F.sum("s").alias("scan_lines"), F.sum("i").alias("inventory_lines"),
                  F.sum("m").alias("messages"), F.sum("x").alias("matches"), F.max("t").alias("last_message")))
+
+
+def inventory_site_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assets whose valid inventory lines name two or more sites.
+
+    Each such line yields its own enrichment row, so these keys explain
+    repeated rows. ``sites`` lists the distinct sites, sorted; ``lookup_lines``
+    counts the key's valid inventory lines.
+    """
+    inv = lookup_kv(spark, tables_dir).select("key", F.get(F.split(F.col("val"), ",", -1), 1).alias("site"))
+    per_site = inv.groupBy("key", "site").agg(F.count(F.lit(1)).alias("n"))
+    return (per_site.groupBy("key")
+            .agg(F.sort_array(F.collect_list("site")).alias("sites"), F.sum("n").cast("bigint").alias("lookup_lines"))
+            .where(F.size("sites") >= 2))
+
+
+def _iso_date(text):
+    """A ``yyyy-MM-dd`` text as a date; null for anything else."""
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+
+
+def late_scan_observations(spark: SparkSession, tables_dir: str, max_lag_days: int = 7) -> DataFrame:
+    """Scan lines observed more than ``max_lag_days`` before the day of their scan file.
+
+    The file day is the ``scans/<day>/`` folder of the path; ``seen_on`` counts
+    as a date when, without surrounding spaces and tabs, it reads
+    ``yyyy-MM-dd``. Lines with either date missing are left out.
+    """
+    parts = F.split(F.col("val"), ",", -1)
+    seen_text = F.regexp_replace(F.get(parts, 3), r"\A[ \t]+|[ \t]+\z", "")
+    file_day = _iso_date(F.regexp_extract(F.col("path"), r"(?:^|/)scans/([^/]+)/", 1))
+    lines = main_kv(spark, tables_dir).select("path", "line_no", "key", file_day.alias("file_day"),
+                                               _iso_date(seen_text).alias("seen_on"))
+    lag = F.datediff("file_day", "seen_on")
+    return lines.where(lag > max_lag_days).select("path", "line_no", "key", "file_day", "seen_on",
+                                                  lag.cast("int").alias("lag_days"))
