@@ -130,14 +130,19 @@ def start_last_seen(source: DataFrame, table: str, checkpoint: str, trigger: dic
 
 
 def start_window_counts(source: DataFrame, table: str, checkpoint: str, window: str = WINDOW,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Running count of readable events per window and event type; no late row is dropped.
-
-    No watermark is set, so every late event still updates its window; the
-    state holds one row per window and type, which grows with the time span,
-    not with the event volume.
+                        trigger: dict | None = None, watermark: str | None = None) -> StreamingQuery:
+    """Running count of readable events per window and event type.
+
+    Without ``watermark`` no late row is dropped: every late event still updates
+    its window, and the state holds one row per window and type, which grows
+    with the time span, not with the event volume. With ``watermark`` (such as
+    ``"2 days"``) windows older than that behind the latest event are finalized
+    and evicted, and events later than that are dropped.
     """
-    d = assign_windows(decode_events(source, "skip", ["timestamp"], ["event_type"]), "timestamp", window)
+    events = decode_events(source, "skip", ["timestamp"], ["event_type"])
+    if watermark:
+        events = events.withWatermark("timestamp", watermark)
+    d = assign_windows(events, "timestamp", window)
     agg = d.groupBy("window_start", "window_end", "event_type").agg(F.count(F.lit(1)).alias("messages"))
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
     return _trigger(w, trigger).start()

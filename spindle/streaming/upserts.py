@@ -35,3 +35,15 @@ def read_merged(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col("_row." + c).alias(c) for c in values])
+
+
+def compact(spark: SparkSession, table: str, keys: list[str], output: str) -> str:
+    """Write the latest row per key of ``table`` as a new single-batch table at ``output``.
+
+    A long-running stream's merge log grows by one folder per micro-batch;
+    compacting it into a fresh table (under ``batch=0``) keeps reads cheap.
+    Readers switch to ``output``; the old table is left for its owner to drop.
+    """
+    latest = read_merged(spark, table, keys)
+    merge_batch(latest, 0, output)
+    return output

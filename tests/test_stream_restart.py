@@ -91,3 +91,12 @@ def test_landing_writes_each_readable_message_once(spark, tmp_dir):
     bad = spark.read.parquet(out + "-quarantine")
     assert sorted(r.offset for r in bad.collect()) == sorted(r.offset for r in rows if r.offset % 13 == 0)
     assert landed.where(F.col("day") != F.to_date("timestamp")).count() == 0
+
+
+def test_compacted_table_reads_the_same(spark, tmp_dir):
+    from spindle.streaming.upserts import compact
+    out, _ = run_twice(spark, tmp_dir, lambda s, o, c: J.start_last_seen(s, o, c))
+    before = sorted(read_merged(spark, out, ["host_key"]).collect())
+    after = sorted(read_merged(spark, compact(spark, out, ["host_key"], out + "-compact"), ["host_key"]).collect())
+    assert before == after
+    assert spark.read.parquet(out + "-compact").select("batch").distinct().count() == 1
