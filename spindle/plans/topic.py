@@ -18,8 +18,9 @@ from ..operators.codec import STATUS
 from ..operators.events import (
     DEFAULT_QUERY, PREDICATE_FIELDS, apply_sql, assign_windows, decode_events, host_key, indicator_near_misses as near_misses,
     match_indicators as matching, time_key)
+from ..operators import profiles as P
 from ..operators.indicators import match_rule_table
-from ..operators.ranking import top_k, top_k_per_group
+from ..operators.ranking import top_k
 from ..operators.sequence import max_before
 from ..schemas import EVENT_FIELDS
 from ..session import work_path
@@ -173,24 +174,12 @@ def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event field: empty values, longest value in bytes, exact distinct values."""
-    d = events(spark, tables_dir, keep=[])
-    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("v")) for f in EVENT_FIELDS])
-    long = d.select(F.explode(pairs).alias("p")).select("p.field", "p.v")
-    per_value = long.groupBy("field", "v").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("field").agg(
-        F.sum(F.when(F.col("v") == "", F.col("n")).otherwise(0)).cast("bigint").alias("empty"),
-        F.max(F.octet_length("v")).cast("bigint").alias("max_bytes"),
-        F.count(F.lit(1)).alias("distinct_values"))
+    return P.field_profile(events(spark, tables_dir, keep=[]))
 
 
 def top_file_names_by_type(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-empty file names per event type."""
-    counts = (events(spark, tables_dir, keep=[], fields=["event_type", "action_file_name"])
-              .where(F.col("action_file_name") != "")
-              .groupBy("event_type", "action_file_name").agg(F.count(F.lit(1)).alias("messages")))
-    ranked = top_k_per_group(counts, ["event_type"], [F.col("messages").desc(), F.col("action_file_name").asc()],
-                             k, spread_by="action_file_name")
-    return ranked.select("event_type", "rank", "action_file_name", "messages")
+    return P.top_names_per_type(events(spark, tables_dir, keep=[], fields=["event_type", "action_file_name"]), k)
 
 
 def message_key_skew(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -214,19 +203,12 @@ def payload_size_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 
 def approx_distinct_md5_by_type(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Messages and an HyperLogLog++ estimate of distinct non-empty hashes per event type."""
-    md5 = F.when(F.col("action_file_md5") != "", F.col("action_file_md5"))
-    return (events(spark, tables_dir, keep=[], fields=["event_type", "action_file_md5"]).groupBy("event_type")
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.approx_count_distinct(md5, rsd).cast("double").alias("distinct_md5")))
+    return P.distinct_hashes_by_type(events(spark, tables_dir, keep=[], fields=["event_type", "action_file_md5"]), rsd)
 
 
 def approx_host_prevalence_by_file(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Messages and an estimate of distinct sending assets per non-empty file name."""
-    return (events(spark, tables_dir, keep=["key"], fields=["action_file_name"])
-            .where(F.col("action_file_name") != "")
-            .groupBy("action_file_name")
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.approx_count_distinct("key", rsd).cast("double").alias("hosts")))
+    return P.host_prevalence_by_file(events(spark, tables_dir, keep=["key"], fields=["action_file_name"]), "key", rsd)
 
 
 # --------------------------------------------------------------------------
@@ -235,33 +217,18 @@ def approx_host_prevalence_by_file(spark: SparkSession, tables_dir: str, rsd: fl
 
 def rare_file_hashes(spark: SparkSession, tables_dir: str, max_hosts: int = 2) -> DataFrame:
     """Non-empty hashes seen under at most ``max_hosts`` distinct message keys."""
-    d = events(spark, tables_dir, ["key", "timestamp"], fields=["action_file_md5"]).where(
-        F.col("action_file_md5") != "")
-    per_host = d.groupBy("action_file_md5", "key").agg(F.count(F.lit(1)).alias("n"),
-                                                        F.min("timestamp").alias("t"))
-    return (per_host.groupBy("action_file_md5")
-            .agg(F.count("key").alias("hosts"), F.sum("n").cast("bigint").alias("messages"),
-                 F.min("t").alias("first_seen"))
-            .where(F.col("hosts") <= max_hosts))
+    return P.rare_hashes(events(spark, tables_dir, ["key", "timestamp"], fields=["action_file_md5"]), "key", max_hosts)
 
 
 def first_seen_file_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When, where and from which asset each non-empty hash was first seen."""
-    d = events(spark, tables_dir, ["partition", "offset", "key", "timestamp"], fields=["action_file_md5"]).where(
-        F.col("action_file_md5") != "")
-    first = F.min(F.struct("timestamp", "partition", "offset", "key")).alias("f")
-    return (d.groupBy("action_file_md5").agg(first, F.count(F.lit(1)).alias("messages"))
-            .select("action_file_md5", F.col("f.timestamp").alias("first_seen"),
-                    F.col("f.partition").alias("first_partition"), F.col("f.offset").alias("first_offset"),
-                    host_key("f.key").alias("first_host"), "messages"))
+    return P.first_seen_hashes(events(spark, tables_dir, ["partition", "offset", "key", "timestamp"],
+                                      fields=["action_file_md5"]))
 
 
 def matches_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator matches per sending asset, with first and last time seen."""
-    m = matching(events(spark, tables_dir, ["key", "timestamp"], fields=PREDICATE_FIELDS))
-    return m.groupBy(host_key("key").alias("host_key")).agg(
-        F.count(F.lit(1)).alias("matches"), F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"))
+    return P.matches_by_host(events(spark, tables_dir, ["key", "timestamp"], fields=PREDICATE_FIELDS))
 
 
 def enrich_matches_with_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,12 +254,7 @@ def ioc_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = table(spark, tables_dir, "ioc_patterns")
     hits = match_rule_table(events(spark, tables_dir, ["partition", "offset", "key", "timestamp"]), rules,
                             ident=["partition", "offset", "key", "timestamp"])
-    per_host = hits.groupBy("indicator_id", "key").agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("t"))
-    per_rule = per_host.groupBy("indicator_id").agg(
-        F.sum("n").cast("bigint").alias("hits"), F.count("key").alias("hosts"), F.min("t").alias("first_hit"))
-    return (rules.select("indicator_id", "pattern").join(per_rule, "indicator_id", "left")
-            .select("indicator_id", "pattern", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
-                    F.coalesce("hosts", F.lit(0)).cast("bigint").alias("hosts"), "first_hit"))
+    return P.rule_hit_counts(hits, rules)
 
 
 # --------------------------------------------------------------------------
@@ -330,12 +292,9 @@ def late_messages(spark: SparkSession, tables_dir: str, size_us: int = 5_000_000
 
 def events_per_window_by_type_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable events per 5-second window and event type, over the table."""
-    w = assign_windows(events(spark, tables_dir, ["timestamp"], fields=["event_type"]))
-    return w.groupBy("window_start", "window_end", "event_type").agg(F.count(F.lit(1)).alias("messages"))
+    return P.events_per_window(events(spark, tables_dir, ["timestamp"], fields=["event_type"]))
 
 
 def matches_per_window_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator matches and distinct hosts per 5-second window, over the table."""
-    w = assign_windows(matching(events(spark, tables_dir, ["key", "timestamp"], fields=PREDICATE_FIELDS)))
-    return w.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("matches"), F.count_distinct("key").alias("hosts"))
+    return P.matches_per_window(events(spark, tables_dir, ["key", "timestamp"], fields=PREDICATE_FIELDS))

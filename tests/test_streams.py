@@ -50,3 +50,20 @@ def test_user_sql_stream_keys_by_message_time(spark, data_dir):
         SELECT encode(CAST(epoch_us(ts) // 1000 AS VARCHAR)) AS key, value FROM events
         WHERE event_type IN ('4', '5') AND contains(action_register_key_name, '\\Run')""")
     assert spark_rows(got) == want
+
+
+def test_analyses_on_landed_events_equal_analyses_on_the_topic(spark, data_dir):
+    from spindle.operators import profiles as P
+    from spindle.plans import topic as T
+    tables = f"{data_dir}/odd"
+    landed = S.land_topic_as_parquet(spark, tables)
+    pairs = [
+        (P.first_seen_hashes(landed, "host_key", "source_partition", "source_offset"), T.first_seen_file_hashes),
+        (P.rare_hashes(landed, "host_key"), T.rare_file_hashes),
+        (P.matches_by_host(landed, "host_key"), T.matches_per_host),
+        (P.top_names_per_type(landed), T.top_file_names_by_type),
+        (P.field_profile(landed), T.event_field_profile),
+        (P.matches_per_window(landed, "host_key"), T.matches_per_window_batch),
+    ]
+    for from_landed, job in pairs:
+        assert spark_rows(from_landed) == spark_rows(job(spark, tables)), job.__name__
