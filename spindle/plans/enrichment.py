@@ -73,8 +73,14 @@ def enrich_files(spark: SparkSession, main: str, lookup: str, output: str, *, fm
     if rejects:
         write_parquet(bad, rejects, mode)
         bad = spark.read.parquet(rejects)
-    for r in bad.groupBy("input", "path").count().orderBy("input", "path").limit(1000).collect():
-        log.warning("rejected %d lines of %s input %s", r["count"], r["input"], r["path"])
+    per_file = bad.groupBy("input", "path").count()
+    summary = per_file.agg(F.count(F.lit(1)).alias("files"), F.sum("count").alias("lines")).first()
+    if summary["files"]:
+        log.warning("rejected %d lines in %d files%s", summary["lines"], summary["files"],
+                    f"; listed in {rejects}" if rejects else "")
+        if log.isEnabledFor(logging.DEBUG):
+            for r in per_file.orderBy(F.col("count").desc()).limit(100).collect():
+                log.debug("rejected %d lines of %s input %s", r["count"], r["input"], r["path"])
     return output
 
 
