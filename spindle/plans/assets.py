@@ -100,3 +100,38 @@ def late_scan_observations(spark: SparkSession, tables_dir: str, max_lag_days: i
     lag = F.datediff("file_day", "seen_on")
     return lines.where(lag > max_lag_days).select("path", "line_no", "key", "file_day", "seen_on",
                                                   lag.cast("int").alias("lag_days"))
+
+
+def hash_first_seen_across_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest sighting of each non-empty file hash in the scan files and in the topic.
+
+    ``first_scan_day`` is the least ``seen_on`` date among valid scan lines with
+    the hash (lines whose ``seen_on`` is not a date still count in
+    ``scan_lines``); ``first_message`` is the least timestamp among readable
+    messages. ``first_source`` says which source saw the hash on an earlier UTC
+    day: ``scan``, ``topic`` or ``both`` for the same day. Hashes compare exactly.
+    """
+    parts = F.split(F.col("val"), ",", -1)
+    seen_text = F.regexp_replace(F.get(parts, 3), r"\A[ \t]+|[ \t]+\z", "")
+    no_ts = F.lit(None).cast("timestamp")
+    no_day = F.lit(None).cast("date")
+    zero = F.lit(0).cast("bigint")
+    scans = (main_kv(spark, tables_dir)
+             .select(F.get(parts, 1).alias("file_md5"), _iso_date(seen_text).alias("d"))
+             .where(F.col("file_md5") != "")
+             .select("file_md5", F.lit(1).cast("bigint").alias("s"), F.col("d"), zero.alias("m"), no_ts.alias("t")))
+    msgs = (decode_events(topic(spark, tables_dir), "skip", ["timestamp"], ["action_file_md5"])
+            .where(F.col("action_file_md5") != "")
+            .select(F.col("action_file_md5").alias("file_md5"), zero.alias("s"), no_day.alias("d"),
+                    F.lit(1).cast("bigint").alias("m"), F.col("timestamp").alias("t")))
+    both = scans.unionByName(msgs).groupBy("file_md5").agg(
+        F.sum("s").alias("scan_lines"), F.min("d").alias("first_scan_day"),
+        F.sum("m").alias("messages"), F.min("t").alias("first_message"))
+    topic_day = F.date_from_unix_date(F.floor(F.unix_micros("first_message") / F.lit(86_400_000_000)).cast("int"))
+    first = (F.when(F.col("first_message").isNull(), F.when(F.col("first_scan_day").isNotNull(), F.lit("scan")))
+             .when(F.col("first_scan_day").isNull(), F.lit("topic"))
+             .when(F.col("first_scan_day") < topic_day, F.lit("scan"))
+             .when(F.col("first_scan_day") > topic_day, F.lit("topic"))
+             .otherwise(F.lit("both")))
+    return both.select("file_md5", "scan_lines", "first_scan_day", "messages", "first_message",
+                       first.alias("first_source"))
