@@ -109,7 +109,9 @@ def hash_first_seen_across_sources(spark: SparkSession, tables_dir: str) -> Data
     the hash (lines whose ``seen_on`` is not a date still count in
     ``scan_lines``); ``first_message`` is the least timestamp among readable
     messages. ``first_source`` says which source saw the hash on an earlier UTC
-    day: ``scan``, ``topic`` or ``both`` for the same day. Hashes compare exactly.
+    day: ``scan``, ``topic`` or ``both`` for the same day, and is null when no
+    date is known (scan lines only, none with a readable date). Hashes compare
+    exactly.
     """
     parts = F.split(F.col("val"), ",", -1)
     seen_text = F.regexp_replace(F.get(parts, 3), r"\A[ \t]+|[ \t]+\z", "")
