@@ -298,3 +298,8 @@ def events_per_window_by_type_batch(spark: SparkSession, tables_dir: str) -> Dat
 def matches_per_window_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator matches and distinct hosts per 5-second window, over the table."""
     return P.matches_per_window(events(spark, tables_dir, ["key", "timestamp"], fields=PREDICATE_FIELDS))
+
+
+def window_match_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """5-second windows with two or more matches, over five times the trailing hour's average per window."""
+    return P.match_spikes(events(spark, tables_dir, ["timestamp"], fields=PREDICATE_FIELDS))

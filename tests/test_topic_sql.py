@@ -33,6 +33,7 @@ JOBS = {
     "late_messages": ("late_messages", T.late_messages),
     "events_per_window_by_type": ("events_per_window_by_type", T.events_per_window_by_type_batch),
     "matches_per_window": ("matches_per_window", T.matches_per_window_batch),
+    "window_match_spikes": ("window_match_spikes", T.window_match_spikes),
 }
 
 
