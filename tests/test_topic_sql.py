@@ -93,3 +93,10 @@ def test_payload_quantiles_within_rank_tolerance(spark, data_dir, scale):
             at_most = sum(x <= v for x in xs) / len(xs)
             below = sum(x < v for x in xs) / len(xs)
             assert at_most >= q - 0.01 and below <= q + 0.01, (r.event_type, q, v)
+
+
+def test_spikes_match_reference_sql_where_there_are_some(spark, data_dir):
+    tables = f"{data_dir}/sf0.1"
+    got = T.window_match_spikes(spark, tables)
+    assert got.count() > 0
+    assert_same(got, duck(tables), sql_text("window_match_spikes"), "window_match_spikes@sf0.1")
