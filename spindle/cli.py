@@ -28,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--input-format", default="text", choices=["text", "parquet"])
     e.add_argument("--rejects")
     e.add_argument("--mode", default="errorifexists")
+    e.add_argument("--max-row-bytes", type=int, help="stop before writing if a row would be larger")
 
     def topic_args(q, stream: bool):
         q.add_argument("--source", help="file-backed topic (Parquet file or folder)")
@@ -81,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     if a.job == "enrich":
         from .plans.enrichment import enrich_files
         enrich_files(spark, a.main, a.lookup, a.output, fmt=a.format, input_format=a.input_format,
-                     rejects=a.rejects, mode=a.mode)
+                     rejects=a.rejects, mode=a.mode, max_row_bytes=a.max_row_bytes)
     elif a.job == "filter-batch":
         from .plans.topic import filtered_messages
         from .operators.events import PREDICATE_FIELDS, decode_events

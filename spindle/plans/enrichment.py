@@ -48,21 +48,46 @@ def rejected_report(main: DataFrame, lookup: DataFrame) -> DataFrame:
                                                        "value", "fields")))
 
 
+class RowTooLarge(ValueError):
+    """Raised before writing when an enrichment row would exceed the allowed size."""
+
+
+def oversized_keys(main: DataFrame, lookup: DataFrame, max_row_bytes: int) -> list:
+    """``(key, bytes)`` of rendered rows above ``max_row_bytes`` (at most 20), from per-key sums."""
+    sizes = (main.join(lookup.select("key"), "key", "left_semi").groupBy("key")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("val")).alias("b")))
+    longest = lookup.groupBy("key").agg(F.max(F.octet_length("val")).alias("lv"))
+    row = (F.octet_length("key") + 5 + F.col("b") + (F.col("n") - 1) * 2 + F.col("lv"))
+    big = sizes.join(longest, "key").select("key", row.alias("bytes")).where(F.col("bytes") > max_row_bytes)
+    return [(r["key"], r["bytes"]) for r in big.orderBy(F.col("bytes").desc()).limit(20).collect()]
+
+
 def enrich_files(spark: SparkSession, main: str, lookup: str, output: str, *, fmt: str = "parquet",
                  input_format: str = "parquet", rejects: str | None = None,
-                 mode: str = "errorifexists") -> str:
+                 mode: str = "errorifexists", max_row_bytes: int | None = None) -> str:
     """Run the enrichment from ``main`` and ``lookup`` locations into ``output``.
 
     ``fmt`` is ``parquet`` (one non-null string column ``row``) or ``text``
     (one LF-terminated line per row). Rejected lines never stop the job: when
     ``rejects`` is given they are written there with their file and line, and a
     per-file count is logged either way.
+
+    Each row carries every scan value of its key, so one hot key makes one very
+    large row. With ``max_row_bytes`` set, row sizes are computed from per-key
+    sums first and the job stops before writing anything if a row would be
+    larger, naming the keys; rows are never cut short.
     """
     if not output:
         raise ValueError("an output location is required")
     main_df = read_lines(spark, main, input_format)
     lookup_df = read_lines(spark, lookup, input_format)
-    rows = enriched_rows(extract_key_value(main_df, keep=["path"]), extract_key_value(lookup_df, keep=["path"]))
+    main_kv_df = extract_key_value(main_df, keep=["path"])
+    lookup_kv_df = extract_key_value(lookup_df, keep=["path"])
+    if max_row_bytes is not None:
+        big = oversized_keys(main_kv_df, lookup_kv_df, max_row_bytes)
+        if big:
+            raise RowTooLarge(f"enrichment rows over {max_row_bytes} bytes for keys {big}")
+    rows = enriched_rows(main_kv_df, lookup_kv_df)
     if fmt == "parquet":
         write_parquet(rows, output, mode)
     elif fmt == "text":

@@ -129,3 +129,19 @@ def test_parquet_row_column_is_required(spark, tmp_dir):
     field = pq.read_schema(os.path.join(out, files[0])).field("row")
     assert not field.nullable and str(field.type) == "string"
     assert spark.read.parquet(out).where(F.col("row").isNull()).count() == 0
+
+
+def test_oversized_rows_stop_the_job_before_writing(spark, data_dir, tmp_dir):
+    from spindle.plans.enrichment import RowTooLarge, enriched_row_sizes, oversized_keys
+    tables = f"{data_dir}/sf0.001"
+    sizes = {r.key: r.row_bytes for r in enriched_row_sizes(spark, tables).collect()}
+    hot_key, hot_bytes = max(sizes.items(), key=lambda kv: kv[1])
+    main = extract_key_value(spark.read.parquet(f"{tables}/main_text.parquet"))
+    lookup = extract_key_value(spark.read.parquet(f"{tables}/lookup_text.parquet"))
+    assert [k for k, _ in oversized_keys(main, lookup, hot_bytes - 1)][0] == hot_key
+    assert oversized_keys(main, lookup, hot_bytes) == []
+    out = os.path.join(tmp_dir, "rows")
+    with pytest.raises(RowTooLarge):
+        enrich_files(spark, f"{tables}/main_text.parquet", f"{tables}/lookup_text.parquet", out,
+                     max_row_bytes=hot_bytes - 1)
+    assert not os.path.exists(out)
