@@ -30,6 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATUS = "decode_error"
 
+#: Decode outcomes by code: readable (null reason), then the three reasons.
+_REASONS = pa.array([None, "null", "empty", "malformed"], type=pa.string())
+
 _MAX_VARINT = 10
 
 
@@ -120,7 +123,11 @@ def decode_binary_array(arr: pa.Array, n_fields: int, want: list[int] | None = N
         offsets = np.zeros(n + 1, dtype=np.int64)
     buf = arr.buffers()[2]
     data = np.frombuffer(buf, dtype=np.uint8) if buf is not None else np.zeros(0, dtype=np.uint8)
-    valid = np.asarray(arr.is_valid(), dtype=bool) if n else np.zeros(0, dtype=bool)
+    # Work on this array's own byte range only (a slice shares its parent's buffer).
+    base = int(offsets[0]) if n else 0
+    data = data[base:int(offsets[-1])] if n else data[:0]
+    offsets = offsets - base
+    valid = arr.is_valid().to_numpy(zero_copy_only=False) if n else np.zeros(0, dtype=bool)
     start, end = offsets[:-1], offsets[1:]
     nonempty = end > start
     ok = valid & nonempty
@@ -140,9 +147,9 @@ def decode_binary_array(arr: pa.Array, n_fields: int, want: list[int] | None = N
     ok = ok & (pos == end)
     # UTF-8: only rows with a byte >= 0x80 in their payload need a check.
     high = np.zeros(n, dtype=bool)
-    if len(data):
-        hb = (data >= 0x80).astype(np.int64)
-        csum = np.concatenate([[0], np.cumsum(hb)])
+    if len(data) and (data >= 0x80).any():
+        csum = np.zeros(len(data) + 1, dtype=np.int32)
+        np.cumsum(data >= 0x80, out=csum[1:])
         high = (csum[end] - csum[start]) > 0
     cand = np.nonzero(ok & high)[0]
     if len(cand):
@@ -157,9 +164,8 @@ def decode_binary_array(arr: pa.Array, n_fields: int, want: list[int] | None = N
         fields.append(pa.Array.from_buffers(
             pa.string(), n, [mask, pa.py_buffer(out_off.astype(np.int32).tobytes()),
                              pa.py_buffer(out_data.tobytes())], null_count=int(n - ok.sum())))
-    reason = np.where(~valid, "null", np.where(~nonempty, "empty", np.where(ok, "", "malformed")))
-    status = pa.array(reason, type=pa.string())
-    status = pa.compute.if_else(pa.array(ok), pa.nulls(n, pa.string()), status)
+    code = np.where(ok, 0, np.where(~valid, 1, np.where(~nonempty, 2, 3))).astype(np.int8)
+    status = _REASONS.take(pa.array(code))
     return fields, status
 
 
