@@ -11,7 +11,7 @@ from ..operators.events import (
     DEFAULT_QUERY, PREDICATE_FIELDS, WINDOW, apply_sql, assign_windows, check_event_columns, decode_events, encode_messages,
     host_key, indicator_predicate, time_key)
 from ..schemas import EVENT_FIELDS
-from .upserts import merger
+from .upserts import merge_batch, merger
 
 
 def utc_day(ts: str) -> "F.Column":
@@ -36,6 +36,13 @@ def start_quarantine(source: DataFrame, output: str, checkpoint: str, trigger: d
     return _trigger(w, trigger).start(output)
 
 
+def _windowed(decoded: DataFrame, window: str, window_time: str | None) -> DataFrame:
+    if window_time is None:
+        decoded = decoded.withColumn("_processing_time", F.current_timestamp())
+        return assign_windows(decoded, "_processing_time", window).drop("_processing_time")
+    return assign_windows(decoded, window_time, window)
+
+
 def filtered_stream(source: DataFrame, query: str = DEFAULT_QUERY, window: str = WINDOW,
                     window_time: str | None = None, key_time: str | None = None) -> DataFrame:
     """The filter's output messages (``key, value``) as a streaming DataFrame.
@@ -47,38 +54,72 @@ def filtered_stream(source: DataFrame, query: str = DEFAULT_QUERY, window: str =
     processing-time milliseconds unless ``key_time`` names a time column.
     """
     decoded = decode_events(source, "skip", ["partition", "offset", "timestamp"])
-    if window_time is None:
-        decoded = decoded.withColumn("_processing_time", F.current_timestamp())
-        windowed = assign_windows(decoded, "_processing_time", window).drop("_processing_time")
-    else:
-        windowed = assign_windows(decoded, window_time, window)
-    selected = apply_sql(windowed, query)
+    selected = apply_sql(_windowed(decoded, window, window_time), query)
     check_event_columns(selected)
     key = time_key(key_time) if key_time else None
     return encode_messages(selected, key)
 
 
+def _publish(messages: DataFrame, sink: str, output: str | None, servers: str | None, topic: str | None,
+             batch_id: int) -> None:
+    if sink == "kafka":
+        (messages.write.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("topic", topic).save())
+    else:
+        merge_batch(messages, batch_id, output)
+
+
 def start_filter_stream(source: DataFrame, checkpoint: str, *, output: str | None = None,
                         sink: str = "parquet", servers: str | None = None, topic: str | None = None,
                         query: str = DEFAULT_QUERY, window: str = WINDOW, window_time: str | None = None,
                         key_time: str | None = None, quarantine: str | None = None,
-                        trigger: dict | None = None, output_mode: str = "append") -> list[StreamingQuery]:
+                        trigger: dict | None = None, per_batch: bool = True,
+                        output_mode: str = "append") -> list[StreamingQuery]:
     """Start the indicator filter: decode, window, filter, re-encode, publish.
 
     ``sink='kafka'`` publishes to ``topic`` on ``servers`` (at least once);
     ``sink='parquet'`` writes a file-backed output topic at ``output`` (exactly
-    once). With ``quarantine`` given, unreadable messages are streamed there with
-    their partition and offset. Checkpoints live under ``checkpoint``.
+    once). With ``quarantine`` given, unreadable messages are written there with
+    their partition, offset and reason. Checkpoints live under ``checkpoint``.
+
+    With ``per_batch`` (the default) one streaming query decodes each
+    micro-batch once and applies ``query`` to it, writing the output and the
+    quarantine under ``batch=<id>`` folders that a re-run of the batch replaces.
+    This suits any query that looks at one event at a time. A query that
+    aggregates across micro-batches needs ``per_batch=False``: the query then
+    runs as Structured Streaming SQL (with ``output_mode``) and the quarantine
+    as a second streaming query.
     """
+    if sink not in ("kafka", "parquet"):
+        raise ValueError(f"unknown sink {sink!r}")
     messages = filtered_stream(source, query, window, window_time, key_time)
+    if per_batch:
+        decoded = decode_events(source, "keep", ["partition", "offset", "key", "value", "timestamp"])
+        key = time_key(key_time) if key_time else None
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                if quarantine:
+                    bad = batch.where(F.col(STATUS).isNotNull()).select(
+                        "partition", "offset", host_key("key").alias("host_key"), "value",
+                        F.col(STATUS).alias("reason"))
+                    merge_batch(bad, batch_id, quarantine)
+                readable = batch.where(F.col(STATUS).isNull()).drop(STATUS, "key", "value")
+                selected = apply_sql(_windowed(readable, window, window_time), query)
+                _publish(encode_messages(selected, key), sink, output, servers, topic, batch_id)
+            finally:
+                batch.unpersist()
+
+        w = decoded.writeStream.option("checkpointLocation", checkpoint + "/batches").foreachBatch(run)
+        return [_trigger(w, trigger).start()]
+
     w = messages.writeStream.option("checkpointLocation", checkpoint + "/output").outputMode(output_mode)
     if sink == "kafka":
         w = w.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
         started = [_trigger(w, trigger).start()]
-    elif sink == "parquet":
-        started = [_trigger(w.format("parquet"), trigger).start(output)]
     else:
-        raise ValueError(f"unknown sink {sink!r}")
+        started = [_trigger(w.format("parquet"), trigger).start(output)]
     if quarantine:
         started.append(start_quarantine(source, quarantine, checkpoint + "/quarantine", trigger))
     return started
@@ -92,17 +133,44 @@ def start_topic_copy(source: DataFrame, output: str, checkpoint: str, trigger: d
     return _trigger(w, trigger).start(output)
 
 
+def _landed_columns(decoded: DataFrame) -> DataFrame:
+    return decoded.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+                          host_key("key").alias("host_key"), "timestamp",
+                          utc_day("timestamp").alias("day"), *EVENT_FIELDS)
+
+
 def landed_events(source: DataFrame) -> DataFrame:
     """Readable events with their source position, key as text and UTC day."""
-    d = decode_events(source, "skip", ["partition", "offset", "key", "timestamp"])
-    return d.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                    host_key("key").alias("host_key"), "timestamp",
-                    utc_day("timestamp").alias("day"), *EVENT_FIELDS)
+    return _landed_columns(decode_events(source, "skip", ["partition", "offset", "key", "timestamp"]))
 
 
 def start_landing(source: DataFrame, output: str, checkpoint: str, quarantine: str | None = None,
-                  trigger: dict | None = None) -> list[StreamingQuery]:
-    """Land decoded events as Parquet folders by day; unreadable ones go to ``quarantine``."""
+                  trigger: dict | None = None, per_batch: bool = True) -> list[StreamingQuery]:
+    """Land decoded events as Parquet folders by UTC day; unreadable ones go to ``quarantine``.
+
+    With ``per_batch`` (the default) each micro-batch is decoded once and
+    written under ``day=<d>/batch=<id>`` (and the quarantine under
+    ``batch=<id>``), replaced if the batch runs again. Otherwise the events go
+    through Spark's file sink partitioned by day, and the quarantine through a
+    second streaming query.
+    """
+    if per_batch:
+        decoded = decode_events(source, "keep", ["partition", "offset", "key", "value", "timestamp"])
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                if quarantine:
+                    bad = batch.where(F.col(STATUS).isNotNull()).select(
+                        "partition", "offset", host_key("key").alias("host_key"), "value",
+                        F.col(STATUS).alias("reason"))
+                    merge_batch(bad, batch_id, quarantine)
+                merge_batch(_landed_columns(batch.where(F.col(STATUS).isNull())), batch_id, output, ["day"])
+            finally:
+                batch.unpersist()
+
+        w = decoded.writeStream.option("checkpointLocation", checkpoint + "/batches").foreachBatch(run)
+        return [_trigger(w, trigger).start()]
     w = (landed_events(source).writeStream.format("parquet").partitionBy("day")
          .option("checkpointLocation", checkpoint + "/landed").outputMode("append"))
     started = [_trigger(w, trigger).start(output)]

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch"
 
 
-def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Write one micro-batch's updated rows into ``table`` (idempotent per batch id)."""
+def merge_batch(batch: DataFrame, batch_id: int, table: str, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows into ``table`` (idempotent per batch id).
+
+    Rows land under ``<partition_by folders>/batch=<id>``; only the folders of
+    this batch id are replaced, so a re-run of the batch leaves one copy.
+    """
     (batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(table))
+     .partitionBy(*(partition_by or []), BATCH_COLUMN).parquet(table))
 
 
 def merger(table: str):

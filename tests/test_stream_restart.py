@@ -10,6 +10,7 @@ import os
 from collections import defaultdict
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from spindle.functions.avro import encode_record
@@ -81,9 +82,10 @@ def test_window_counts_survive_restart(spark, tmp_dir):
     assert got == dict(want)
 
 
-def test_landing_writes_each_readable_message_once(spark, tmp_dir):
+@pytest.mark.parametrize("per_batch", [True, False])
+def test_landing_writes_each_readable_message_once(spark, tmp_dir, per_batch):
     def start(s, o, c):
-        return J.start_landing(s, o, c, quarantine=o + "-quarantine")
+        return J.start_landing(s, o, c, quarantine=o + "-quarantine", per_batch=per_batch)
     out, rows = run_twice(spark, tmp_dir, start)
     landed = spark.read.parquet(out)
     assert landed.count() == len(decoded(rows))

@@ -67,3 +67,17 @@ def test_analyses_on_landed_events_equal_analyses_on_the_topic(spark, data_dir):
     ]
     for from_landed, job in pairs:
         assert spark_rows(from_landed) == spark_rows(job(spark, tables)), job.__name__
+
+
+def test_per_batch_and_streaming_sql_modes_agree(spark, data_dir, tmp_dir):
+    tables = f"{data_dir}/odd"
+    outs = {}
+    for mode in (True, False):
+        base = f"{tmp_dir}/{mode}"
+        J.run_to_completion(J.start_filter_stream(S.topic_stream(spark, tables), base + "/ck", output=base + "/topic",
+                                                  quarantine=base + "/bad", per_batch=mode, key_time="timestamp"))
+        outs[mode] = (spark_rows(spark.read.parquet(base + "/topic").select("key", "value")),
+                      spark_rows(spark.read.parquet(base + "/bad").select("partition", "offset", "reason")))
+    assert outs[True] == outs[False]
+    want_bad = duck_rows(duck(tables), 'SELECT "partition", "offset", reason FROM (' + sql_text("unreadable_messages") + ")")
+    assert outs[True][1] == want_bad
