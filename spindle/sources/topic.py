@@ -32,11 +32,13 @@ def _file_topic_reader(reader, location: str):
 def read_topic(spark: SparkSession, location: str | None = None, *, stream: bool = False,
                fmt: str = "parquet", servers: str | None = None, topic: str | None = None,
                starting_offsets: str = "earliest", ending_offsets: str | None = None,
-               files_per_trigger: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
+               files_per_trigger: int | None = None, group_id: str | None = None,
+               options: dict[str, str] | None = None) -> DataFrame:
     """Read a topic as a table or a stream, with Kafka's columns.
 
     ``fmt='kafka'`` uses Spark's Kafka source (``servers``, ``topic``,
-    ``starting_offsets``; ``ending_offsets`` for a bounded read). ``fmt='parquet'``
+    ``starting_offsets``; ``ending_offsets`` for a bounded read; ``group_id``
+    for a fixed consumer group, which Spark otherwise generates). ``fmt='parquet'``
     reads a file-backed topic at ``location``; as a stream it starts from the
     earliest data and picks up files added later, ``files_per_trigger`` at a time.
     """
@@ -46,6 +48,8 @@ def read_topic(spark: SparkSession, location: str | None = None, *, stream: bool
         r = r.option("startingOffsets", starting_offsets)
         if ending_offsets and not stream:
             r = r.option("endingOffsets", ending_offsets)
+        if group_id:
+            r = r.option("kafka.group.id", group_id)
         for k, v in (options or {}).items():
             r = r.option(k, v)
         return r.load().select(*TOPIC_COLUMNS)
