@@ -73,7 +73,7 @@ def start_filter_stream(source: DataFrame, checkpoint: str, *, output: str | Non
                         sink: str = "parquet", servers: str | None = None, topic: str | None = None,
                         query: str = DEFAULT_QUERY, window: str = WINDOW, window_time: str | None = None,
                         key_time: str | None = None, quarantine: str | None = None,
-                        trigger: dict | None = None, per_batch: bool = True,
+                        trigger: dict | None = None, per_batch: bool = False,
                         output_mode: str = "append") -> list[StreamingQuery]:
     """Start the indicator filter: decode, window, filter, re-encode, publish.
 
@@ -82,13 +82,16 @@ def start_filter_stream(source: DataFrame, checkpoint: str, *, output: str | Non
     once). With ``quarantine`` given, unreadable messages are written there with
     their partition, offset and reason. Checkpoints live under ``checkpoint``.
 
-    With ``per_batch`` (the default) one streaming query decodes each
-    micro-batch once and applies ``query`` to it, writing the output and the
-    quarantine under ``batch=<id>`` folders that a re-run of the batch replaces.
-    This suits any query that looks at one event at a time. A query that
-    aggregates across micro-batches needs ``per_batch=False``: the query then
-    runs as Structured Streaming SQL (with ``output_mode``) and the quarantine
-    as a second streaming query.
+    By default the query runs as Structured Streaming SQL (with ``output_mode``)
+    and the quarantine as a second streaming query over the same source; the
+    two run in parallel and each decodes the payloads. With ``per_batch`` one
+    streaming query reads and decodes each micro-batch once, persists it and
+    applies ``query`` to it, writing the output and the quarantine under
+    ``batch=<id>`` folders that a re-run of the batch replaces. That reads the
+    source once, which pays off where reading a micro-batch twice is costly (a
+    remote broker), but persisting decoded batches costs more than decoding
+    twice from files. It suits queries that look at one event at a time, not
+    ones that aggregate across micro-batches.
     """
     if sink not in ("kafka", "parquet"):
         raise ValueError(f"unknown sink {sink!r}")
@@ -145,14 +148,14 @@ def landed_events(source: DataFrame) -> DataFrame:
 
 
 def start_landing(source: DataFrame, output: str, checkpoint: str, quarantine: str | None = None,
-                  trigger: dict | None = None, per_batch: bool = True) -> list[StreamingQuery]:
+                  trigger: dict | None = None, per_batch: bool = False) -> list[StreamingQuery]:
     """Land decoded events as Parquet folders by UTC day; unreadable ones go to ``quarantine``.
 
-    With ``per_batch`` (the default) each micro-batch is decoded once and
-    written under ``day=<d>/batch=<id>`` (and the quarantine under
-    ``batch=<id>``), replaced if the batch runs again. Otherwise the events go
-    through Spark's file sink partitioned by day, and the quarantine through a
-    second streaming query.
+    By default the events go through Spark's file sink partitioned by day
+    (exactly once through its log) and the quarantine through a second
+    streaming query. With ``per_batch`` each micro-batch is read and decoded
+    once and written under ``day=<d>/batch=<id>`` (the quarantine under
+    ``batch=<id>``), replaced if the batch runs again.
     """
     if per_batch:
         decoded = decode_events(source, "keep", ["partition", "offset", "key", "value", "timestamp"])
