@@ -127,3 +127,10 @@ def test_template_stream_publishes_one_batch_per_run(spark, tmp_dir):
         run_to_completion(start_template_load(template_stream(spark, 250, partitions=3), ck, output=out))
     rows = spark.read.parquet(out).groupBy("key", "value").count().collect()
     assert len(rows) == 1 and bytes(rows[0].value) == PRODUCER_EVENT and rows[0]["count"] == 500
+
+
+def test_field_profile_has_five_rows_without_events(spark):
+    from spindle.operators.profiles import field_profile
+    empty = events_df(spark, [])
+    rows = {r.field: (r.empty, r.max_bytes, r.distinct_values) for r in field_profile(empty).collect()}
+    assert rows == {f: (0, None, 0) for f in EVENT_FIELDS}
