@@ -8,8 +8,6 @@ are carried through the decoder.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from ..operators.events import (
     match_indicators as matching, time_key)
 from ..operators import profiles as P
 from ..operators.indicators import match_rule_table
+from ..operators.positions import position_code, position_offset, position_partition
 from ..operators.ranking import top_k
 from ..operators.sequence import max_before
 from ..schemas import EVENT_FIELDS
@@ -261,25 +260,12 @@ def ioc_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Delivery
 # --------------------------------------------------------------------------
 
-#: Offsets are non-negative longs, so ``partition * 2**63 + offset`` orders
-#: positions by partition, then offset, and fits a decimal(38, 0).
-_OFFSET_SPAN = Decimal(1 << 63)
-
-
-def position_code(partition: str = "partition", offset: str = "offset"):
-    """(partition, offset) as one decimal ordered like the pair; a hash aggregate can take its min."""
-    return (F.col(partition).cast("decimal(38,0)") * F.lit(_OFFSET_SPAN).cast("decimal(38,0)")
-            + F.col(offset).cast("decimal(38,0)")).cast("decimal(38,0)")
-
-
 def dedupe_redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct (key, value, timestamp): its first copy and the copy count."""
-    span = F.lit(_OFFSET_SPAN).cast("decimal(38,0)")
     return (topic(spark, tables_dir).groupBy("key", "value", "timestamp")
             .agg(F.min(position_code()).alias("_first"), F.count(F.lit(1)).alias("copies"))
-            .withColumn("_offset", F.pmod(F.col("_first"), span))
-            .select(((F.col("_first") - F.col("_offset")) / span).cast("int").alias("partition"),
-                    F.col("_offset").cast("bigint").alias("offset"), "copies"))
+            .select(position_partition("_first").alias("partition"), position_offset("_first").alias("offset"),
+                    "copies"))
 
 
 def late_messages(spark: SparkSession, tables_dir: str, size_us: int = 5_000_000) -> DataFrame:

@@ -10,6 +10,7 @@ from ..operators.codec import STATUS
 from ..operators.events import (
     DEFAULT_QUERY, PREDICATE_FIELDS, WINDOW, apply_sql, assign_windows, check_event_columns, decode_events, encode_messages,
     host_key, indicator_predicate, time_key)
+from ..operators.positions import position_code
 from ..schemas import EVENT_FIELDS
 from .upserts import merge_batch, merger
 
@@ -256,3 +257,42 @@ def start_template_load(stream: DataFrame, checkpoint: str, *, output: str | Non
         return _trigger(w.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic),
                         trigger).start()
     return _trigger(w.format("parquet"), trigger).start(output)
+
+
+def start_first_seen_hashes(source: DataFrame, table: str, checkpoint: str, watermark: str | None = None,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Keep, per non-empty file hash, its first sighting and message count, merged per micro-batch.
+
+    The state holds one row per distinct hash. ``watermark`` bounds it (hashes
+    idle for longer are finalized and evicted; later sightings of them are
+    dropped); without it nothing is dropped. Read with ``read_merged(...,
+    ["action_file_md5"])``.
+    """
+    d = decode_events(source, "skip", ["partition", "offset", "key", "timestamp"], ["action_file_md5"])
+    if watermark:
+        d = d.withWatermark("timestamp", watermark)
+    first = F.min(F.struct("timestamp", "partition", "offset", "key")).alias("f")
+    agg = (d.where(F.col("action_file_md5") != "").groupBy("action_file_md5")
+           .agg(first, F.count(F.lit(1)).alias("messages"))
+           .select("action_file_md5", F.col("f.timestamp").alias("first_seen"),
+                   F.col("f.partition").alias("first_partition"), F.col("f.offset").alias("first_offset"),
+                   host_key("f.key").alias("first_host"), "messages"))
+    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
+    return _trigger(w, trigger).start()
+
+
+def start_dedupe(source: DataFrame, table: str, checkpoint: str, watermark: str | None = None,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Keep one row per distinct (key, value, timestamp): first copy and copy count.
+
+    Redeliveries carry their record's timestamp, so ``watermark`` (at least the
+    longest redelivery delay) bounds the state; without it every record stays
+    in state. Read with ``read_merged(..., ["key", "value", "timestamp"])``.
+    """
+    d = source.select("key", "value", "timestamp", "partition", "offset")
+    if watermark:
+        d = d.withWatermark("timestamp", watermark)
+    agg = d.groupBy("key", "value", "timestamp").agg(F.min(position_code()).alias("first_position"),
+                                                       F.count(F.lit(1)).alias("copies"))
+    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
+    return _trigger(w, trigger).start()

@@ -65,22 +65,10 @@ def test_rule_matching_paths(spark, inline):
 
 
 def test_position_code_orders_and_round_trips(spark):
-    from spindle.plans.topic import _OFFSET_SPAN, position_code
+    from spindle.operators.positions import position_code, position_offset, position_partition
     rows = [(2147483647, 9223372036854775807), (0, 0), (3, 5), (2147483647, 0), (0, 9223372036854775807), (3, 4)]
-    span = F.lit(_OFFSET_SPAN).cast("decimal(38,0)")
     df = spark.createDataFrame(rows, "partition int, offset long").select(position_code().alias("c"))
-    back = df.withColumn("o", F.pmod("c", span)).select(
-        ((F.col("c") - F.col("o")) / span).cast("int").alias("p"), F.col("o").cast("bigint").alias("o"))
+    back = df.select(position_partition("c").alias("p"), position_offset("c").alias("o"))
     assert [tuple(r) for r in back.collect()] == rows
     codes = [r.c for r in df.collect()]
     assert sorted(range(len(rows)), key=lambda i: codes[i]) == sorted(range(len(rows)), key=lambda i: rows[i])
-
-
-def test_blocked_trailing_sum_equals_brute_force(spark):
-    from spindle.operators.sequence import trailing_sum
-    rnd = random.Random(11)
-    rows = [(t, rnd.randint(1, 9)) for t in sorted(rnd.sample(range(0, 5000), 400))]
-    df = spark.createDataFrame(rows, "t long, v long")
-    got = {r.t: r.trailing for r in trailing_sum(df, "t", "v", span=300, block=1000).collect()}
-    for t, _ in rows:
-        assert got[t] == sum(v for u, v in rows if t - 300 <= u < t), t

@@ -102,3 +102,24 @@ def test_compacted_table_reads_the_same(spark, tmp_dir):
     after = sorted(read_merged(spark, compact(spark, out, ["host_key"], out + "-compact"), ["host_key"]).collect())
     assert before == after
     assert spark.read.parquet(out + "-compact").select("batch").distinct().count() == 1
+
+
+def test_first_seen_stream_equals_batch(spark, data_dir, tmp_dir):
+    from spindle.plans import topic as T
+    tables = f"{data_dir}/odd"
+    src = read_topic(spark, f"{tables}/action_topic.parquet", stream=True)
+    J.run_to_completion(J.start_first_seen_hashes(src, tmp_dir + "/t", tmp_dir + "/ck"))
+    got = read_merged(spark, tmp_dir + "/t", ["action_file_md5"])
+    assert sorted(got.collect()) == sorted(T.first_seen_file_hashes(spark, tables).select(*got.columns).collect())
+
+
+def test_dedupe_stream_survives_restart_and_equals_batch(spark, tmp_dir):
+    from spindle.operators.positions import position_offset, position_partition
+    out, rows = run_twice(spark, tmp_dir, lambda s, o, c: J.start_dedupe(s, o, c))
+    got = (read_merged(spark, out, ["key", "value", "timestamp"])
+           .select(position_partition("first_position").alias("p"), position_offset("first_position").alias("o"),
+                   "copies"))
+    want = defaultdict(list)
+    for r in rows:
+        want[(r.key, r.value, r.timestamp)].append((r.partition, r.offset))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(min(v) + (len(v),) for v in want.values())
