@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, root: str, glob: str = "**", line_sep: str = "\n") -> DataFrame:
-    """Every line of every file under ``root`` matching ``glob``: ``path, value``.
+def read_text_lines(spark: SparkSession, root: str, name_glob: str = "*", line_sep: str = "\n") -> DataFrame:
+    """Every line of every file at any depth under ``root`` whose name matches ``name_glob``.
 
-    ``path`` is the file's path relative to ``root``. Blank lines and every
-    character of a line are kept; only the LF terminator is removed.
+    Returns ``path, value``: ``path`` is the file's path relative to ``root``.
+    Blank lines and every character of a line are kept; only the LF
+    terminator is removed.
     """
     root = root.rstrip("/")
     df = (spark.read.option("lineSep", line_sep)
           .option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", glob.split("/")[-1] if glob != "**" else "*")
+          .option("pathGlobFilter", name_glob)
           .text(root))
     prefix = _qualified(root) + "/"
     file_path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?(?=/)", "file:")
