@@ -11,9 +11,15 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
+import sys
 
-from .operators.events import DEFAULT_QUERY
-from .session import build_session
+if __name__ == "__main__" and not __package__:
+    # Run as a script (spark-submit spindle/cli.py): make the package importable.
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+from spindle.operators.events import DEFAULT_QUERY
+from spindle.session import build_session
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -70,7 +76,7 @@ def _trigger(text: str) -> dict:
 
 
 def _source(spark, a, stream: bool):
-    from .sources.topic import read_topic
+    from spindle.sources.topic import read_topic
     if a.servers:
         return read_topic(spark, fmt="kafka", servers=a.servers, topic=a.topic, stream=stream)
     return read_topic(spark, a.source, stream=stream)
@@ -80,31 +86,31 @@ def main(argv: list[str] | None = None) -> None:
     a = _parser().parse_args(argv)
     spark = build_session(app_name=f"spindle-{a.job}")
     if a.job == "enrich":
-        from .plans.enrichment import enrich_files
+        from spindle.plans.enrichment import enrich_files
         enrich_files(spark, a.main, a.lookup, a.output, fmt=a.format, input_format=a.input_format,
                      rejects=a.rejects, mode=a.mode, max_row_bytes=a.max_row_bytes)
     elif a.job == "filter-batch":
-        from .plans.topic import filtered_messages
-        from .operators.events import PREDICATE_FIELDS, decode_events
-        from .sources.topic import offset_ranges_filter, write_topic
+        from spindle.plans.topic import filtered_messages
+        from spindle.operators.events import PREDICATE_FIELDS, decode_events
+        from spindle.sources.topic import offset_ranges_filter, write_topic
         src = _source(spark, a, False)
         if a.ranges:
             src = src.where(offset_ranges_filter({int(k): tuple(v) for k, v in json.loads(a.ranges).items()}))
         decoded = decode_events(src, "skip", ["partition", "offset", "timestamp", "value"], PREDICATE_FIELDS)
         write_topic(filtered_messages(decoded, reencode=False), a.output)
     elif a.job == "filter-stream":
-        from .streaming.jobs import run_to_completion, start_filter_stream
+        from spindle.streaming.jobs import run_to_completion, start_filter_stream
         sink = "parquet" if a.output else "kafka"
         qs = start_filter_stream(_source(spark, a, True), a.checkpoint, output=a.output, sink=sink,
                                  servers=a.servers, topic=a.output_topic, query=a.query, window=a.window,
                                  quarantine=a.quarantine, trigger=_trigger(a.trigger))
         run_to_completion(qs)
     elif a.job == "land":
-        from .streaming.jobs import run_to_completion, start_landing
+        from spindle.streaming.jobs import run_to_completion, start_landing
         run_to_completion(start_landing(_source(spark, a, True), a.output, a.checkpoint, a.quarantine,
                                         _trigger(a.trigger)))
     elif a.job == "load-topic":
-        from .sources.generate import load_topic
+        from spindle.sources.generate import load_topic
         load_topic(spark, a.n, a.output, fmt="kafka" if a.servers else "parquet", servers=a.servers,
                    topic=a.topic, partitions=a.partitions)
 
