@@ -221,7 +221,7 @@ def main_keys_without_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_rows_without_main(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lookup lines whose key has no valid main line: ``path, line_no, key, val``."""
-    main_keys = main_kv(spark, tables_dir).select("key")
+    main_keys = main_kv(spark, tables_dir).select("key").distinct()
     return lookup_kv(spark, tables_dir).join(main_keys, "key", "left_anti").select("path", "line_no", "key", "val")
 
 
