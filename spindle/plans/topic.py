@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ..functions.avro import encode_event
 from ..operators.codec import STATUS
-from ..operators.events import (
-    DEFAULT_QUERY, PREDICATE_FIELDS, apply_sql, assign_windows, decode_events, host_key, indicator_near_misses as near_misses,
-    match_indicators as matching, time_key)
 from ..operators import profiles as P
+from ..operators.events import DEFAULT_QUERY, PREDICATE_FIELDS, apply_sql, assign_windows, decode_events, host_key
+from ..operators.events import indicator_near_misses as near_misses
+from ..operators.events import match_indicators as matching
+from ..operators.events import time_key
 from ..operators.indicators import match_rule_table
 from ..operators.positions import position_code, position_offset, position_partition
 from ..operators.ranking import top_k
