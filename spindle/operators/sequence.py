@@ -20,7 +20,7 @@ def max_before(df: DataFrame, value: str, part: str = "partition", order: str =
     Null when there is no earlier row. Rows sharing an ``order`` value do not
     see each other.
     """
-    c = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)))
+    c = df.withColumn("_chunk", F.expr(f"`{order}` div {int(chunk)}"))
     per_chunk = c.groupBy(part, "_chunk").agg(F.max(value).alias("_cmax"))
     w_chunks = Window.partitionBy(part).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_chunk.select(part, "_chunk", F.max("_cmax").over(w_chunks).alias("_carry"))
