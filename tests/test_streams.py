@@ -81,3 +81,16 @@ def test_per_batch_and_streaming_sql_modes_agree(spark, data_dir, tmp_dir):
     assert outs[True] == outs[False]
     want_bad = duck_rows(duck(tables), 'SELECT "partition", "offset", reason FROM (' + sql_text("unreadable_messages") + ")")
     assert outs[True][1] == want_bad
+
+
+def test_rule_matching_over_a_stream_equals_the_table(spark, data_dir, tmp_dir):
+    from spindle.operators.events import decode_events
+    from spindle.operators.indicators import match_rule_table
+    from spindle.plans import topic as T
+    tables = f"{data_dir}/odd"
+    rules = spark.read.parquet(f"{tables}/ioc_patterns.parquet")
+    hits = match_rule_table(decode_events(S.topic_stream(spark, tables), "skip"), rules)
+    q = (hits.writeStream.format("parquet").option("checkpointLocation", tmp_dir + "/ck")
+         .trigger(availableNow=True).start(tmp_dir + "/hits"))
+    J.run_to_completion(q)
+    assert spark_rows(spark.read.parquet(tmp_dir + "/hits")) == spark_rows(T.ioc_table_matches(spark, tables))
