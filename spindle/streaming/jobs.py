@@ -296,3 +296,24 @@ def start_dedupe(source: DataFrame, table: str, checkpoint: str, watermark: str
                                                        F.count(F.lit(1)).alias("copies"))
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
     return _trigger(w, trigger).start()
+
+
+def start_partition_summary(source: DataFrame, table: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Keep each topic partition's counts, offset range, gaps, time range and unreadable payloads.
+
+    One state row per partition; each micro-batch's changed partitions are
+    merged into ``table`` (read with ``read_merged(..., ["partition"])``), so the
+    summary can be compared before and after a restart.
+    """
+    d = decode_events(source, "keep", ["partition", "offset", "timestamp"], fields=[])
+    agg = (d.groupBy("partition")
+           .agg(F.count(F.lit(1)).alias("messages"), F.min("offset").alias("min_offset"),
+                F.max("offset").alias("max_offset"), F.min("timestamp").alias("min_timestamp"),
+                F.max("timestamp").alias("max_timestamp"),
+                F.count_if(F.col(STATUS).isNotNull()).alias("unreadable"))
+           .select("partition", "messages", "min_offset", "max_offset",
+                   (F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages")).alias("gaps"),
+                   "min_timestamp", "max_timestamp", "unreadable"))
+    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
+    return _trigger(w, trigger).start()

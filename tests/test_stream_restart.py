@@ -123,3 +123,18 @@ def test_dedupe_stream_survives_restart_and_equals_batch(spark, tmp_dir):
     for r in rows:
         want[(r.key, r.value, r.timestamp)].append((r.partition, r.offset))
     assert sorted(tuple(r) for r in got.collect()) == sorted(min(v) + (len(v),) for v in want.values())
+
+
+def test_partition_summary_survives_restart(spark, tmp_dir):
+    out, rows = run_twice(spark, tmp_dir, lambda s, o, c: J.start_partition_summary(s, o, c))
+    want = {}
+    for p in {r.partition for r in rows}:
+        mine = [r for r in rows if r.partition == p]
+        offs = [r.offset for r in mine]
+        want[p] = (len(mine), min(offs), max(offs), max(offs) - min(offs) + 1 - len(mine),
+                   min(r.timestamp for r in mine), max(r.timestamp for r in mine),
+                   sum(1 for r in mine if r.offset % 13 == 0))
+    got = {r.partition: tuple(r)[1:] for r in read_merged(spark, out, ["partition"]).select(
+        "partition", "messages", "min_offset", "max_offset", "gaps", "min_timestamp", "max_timestamp",
+        "unreadable").collect()}
+    assert got == want
