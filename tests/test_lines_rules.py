@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spindle.operators.joins import cogroup, lookup_join_nested
@@ -145,3 +147,20 @@ def test_oversized_rows_stop_the_job_before_writing(spark, data_dir, tmp_dir):
         enrich_files(spark, f"{tables}/main_text.parquet", f"{tables}/lookup_text.parquet", out,
                      max_row_bytes=hot_bytes - 1)
     assert not os.path.exists(out)
+
+
+_field = st.sampled_from(["", "a", "b", "key", "1", "01", " 1", "x y"])
+_line = st.lists(_field, min_size=0, max_size=7).map(",".join)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(_line, max_size=30), st.lists(_line, max_size=15))
+def test_join_cardinalities(spark, main_values, lookup_values):
+    main = extract_key_value(lines(spark, main_values))
+    lookup = extract_key_value(lines(spark, lookup_values))
+    n_main, n_lookup = main.count(), lookup.count()
+    assert lookup_join_nested(main, lookup).count() == n_lookup
+    groups = cogroup(main, lookup).collect()
+    assert sum(len(g.main_vals) for g in groups) == n_main
+    assert sum(len(g.lookup_vals) for g in groups) == n_lookup
+    assert len(groups) == main.select("key").union(lookup.select("key")).distinct().count()
