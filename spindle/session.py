@@ -58,17 +58,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster an unset folder is an error, since a machine-local path would not be
     visible to other executors.
     """
-    sc = spark.sparkContext
     with _lock:
-        root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            sc = spark.sparkContext
+        except Exception:
+            sc = None  # sessions without a SparkContext in this process (Spark Connect)
+        if sc is not None and sc.getCheckpointDir():
+            root = sc.getCheckpointDir()
         if root:
             return root.rstrip("/")
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage")
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
         root = tempfile.mkdtemp(prefix="spindle-")
-        sc.setCheckpointDir(root)
-        return sc.getCheckpointDir() or root
+        if sc is not None:
+            sc.setCheckpointDir(root)
+            return sc.getCheckpointDir() or root
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
 
 
 def work_path(spark: SparkSession, name: str) -> str:
