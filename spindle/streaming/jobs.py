@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.codec import STATUS
 from ..operators.events import (
-    DEFAULT_QUERY, PREDICATE_FIELDS, WINDOW, apply_sql, assign_windows, check_event_columns, decode_events, encode_messages,
-    host_key, indicator_predicate, time_key)
+    DEFAULT_QUERY, PREDICATE_FIELDS, WINDOW, apply_sql, assign_windows, check_event_columns, decode_events,
+    encode_messages, host_key, indicator_predicate, time_key)
 from ..operators.positions import position_code
 from ..schemas import EVENT_FIELDS
 from .upserts import merge_batch, merger
 
 
-def utc_day(ts: str) -> "F.Column":
+def utc_day(ts: str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
