@@ -33,22 +33,26 @@ def max_before(df: DataFrame, value: str, part: str = "partition", order: str =
 
 
 def trailing_sum(df: DataFrame, seconds: str, value: str, span: int, out: str = "trailing",
-                 block: int = 86_400) -> DataFrame:
+                 block: int = 86_400, partition_by: list[str] | None = None,
+                 include_current: bool = False) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows whose ``seconds`` lie in ``[t - span, t)``.
 
-    Rows are cut into time blocks of ``block`` seconds; each block also receives
-    a copy of the rows from the last ``span`` seconds of the block before, as
+    With ``include_current`` the span is ``[t - span, t]`` (rows at ``t``
+    itself count, this one included). Sums run within ``partition_by`` groups.
+    Rows are cut into time blocks of ``block`` units; each block also receives
+    a copy of the rows from the last ``span`` units of the block before, as
     context only. The running sum then needs no task larger than one block
-    plus ``span``, however long the series runs. ``span`` must not exceed
-    ``block``.
+    plus ``span`` of one group, however long the series runs or however large
+    the group. ``span`` must not exceed ``block``.
     """
     if span > block:
         raise ValueError("span must not exceed block")
+    groups = list(partition_by or [])
     t = F.col(seconds)
     own_block = F.floor(t / F.lit(block))
     own = df.withColumn("_block", own_block).withColumn("_own", F.lit(True))
     context = (df.where(t - own_block * F.lit(block) >= F.lit(block - span))
                .withColumn("_block", own_block + 1).withColumn("_own", F.lit(False)))
-    w = Window.partitionBy("_block").orderBy(t).rangeBetween(-span, -1)
+    w = Window.partitionBy(*groups, "_block").orderBy(t).rangeBetween(-span, 0 if include_current else -1)
     summed = own.unionByName(context).withColumn(out, F.coalesce(F.sum(value).over(w), F.lit(0)))
     return summed.where("_own").drop("_block", "_own")

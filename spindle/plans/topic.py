@@ -290,3 +290,8 @@ def matches_per_window_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def window_match_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """5-second windows with two or more matches, over five times the trailing hour's average per window."""
     return P.match_spikes(events(spark, tables_dir, ["timestamp"], fields=PREDICATE_FIELDS))
+
+
+def host_match_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches completing two or more distinct matches from one asset within 10 minutes."""
+    return P.host_bursts(events(spark, tables_dir, ["key", "value", "timestamp"], fields=PREDICATE_FIELDS))

@@ -72,3 +72,14 @@ def test_position_code_orders_and_round_trips(spark):
     assert [tuple(r) for r in back.collect()] == rows
     codes = [r.c for r in df.collect()]
     assert sorted(range(len(rows)), key=lambda i: codes[i]) == sorted(range(len(rows)), key=lambda i: rows[i])
+
+
+def test_blocked_inclusive_trailing_sum_per_group_equals_brute_force(spark):
+    from spindle.operators.sequence import trailing_sum
+    rnd = random.Random(5)
+    rows = [(g, rnd.randint(0, 5000), rnd.randint(1, 9)) for g in ("a", "b") for _ in range(200)]
+    df = spark.createDataFrame(rows, "g string, t long, v long")
+    got = sorted((r.g, r.t, r.v, r.s) for r in trailing_sum(df, "t", "v", span=300, out="s", block=1000,
+                                                             partition_by=["g"], include_current=True).collect())
+    want = sorted((g, t, v, sum(v2 for g2, t2, v2 in rows if g2 == g and t - 300 <= t2 <= t)) for g, t, v in rows)
+    assert got == want

@@ -34,6 +34,7 @@ JOBS = {
     "events_per_window_by_type": ("events_per_window_by_type", T.events_per_window_by_type_batch),
     "matches_per_window": ("matches_per_window", T.matches_per_window_batch),
     "window_match_spikes": ("window_match_spikes", T.window_match_spikes),
+    "host_match_bursts": ("host_match_bursts", T.host_match_bursts),
 }
 
 
@@ -100,3 +101,10 @@ def test_spikes_match_reference_sql_where_there_are_some(spark, data_dir):
     got = T.window_match_spikes(spark, tables)
     assert got.count() > 0
     assert_same(got, duck(tables), sql_text("window_match_spikes"), "window_match_spikes@sf0.1")
+
+
+def test_bursts_match_reference_sql_where_there_are_some(spark, data_dir):
+    tables = f"{data_dir}/sf0.1"
+    got = T.host_match_bursts(spark, tables)
+    assert got.count() > 0
+    assert_same(got, duck(tables), sql_text("host_match_bursts"), "host_match_bursts@sf0.1")
