@@ -10,7 +10,9 @@ from ..operators.codec import STATUS
 from ..operators.events import (
     DEFAULT_QUERY, PREDICATE_FIELDS, WINDOW, apply_sql, assign_windows, check_event_columns, decode_events,
     encode_messages, host_key, indicator_predicate, time_key)
+from ..operators.indicators import match_rule_table
 from ..operators.positions import position_code
+from ..operators.profiles import rule_totals
 from ..schemas import EVENT_FIELDS
 from .upserts import merge_batch, merger
 
@@ -317,3 +319,23 @@ def start_partition_summary(source: DataFrame, table: str, checkpoint: str,
                    "min_timestamp", "max_timestamp", "unreadable"))
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
     return _trigger(w, trigger).start()
+
+
+def start_rule_hits(source: DataFrame, rules: DataFrame, table: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Keep hits per indicator rule and sending asset, merged micro-batch by micro-batch.
+
+    Rules are matched against each micro-batch (a stream-static match); the
+    state holds one row per rule and asset with its hit count and first hit.
+    :func:`rule_hits_from` turns the merged table into per-rule totals.
+    """
+    events = decode_events(source, "skip", ["partition", "offset", "key", "timestamp"])
+    hits = match_rule_table(events, rules, ident=["partition", "offset", "key", "timestamp"])
+    agg = hits.groupBy("indicator_id", "key").agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("t"))
+    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
+    return _trigger(w, trigger).start()
+
+
+def rule_hits_from(per_host: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule: hits, distinct assets and first hit, from the merged per-(rule, asset) table."""
+    return rule_totals(per_host, rules)

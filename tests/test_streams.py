@@ -94,3 +94,13 @@ def test_rule_matching_over_a_stream_equals_the_table(spark, data_dir, tmp_dir):
          .trigger(availableNow=True).start(tmp_dir + "/hits"))
     J.run_to_completion(q)
     assert spark_rows(spark.read.parquet(tmp_dir + "/hits")) == spark_rows(T.ioc_table_matches(spark, tables))
+
+
+def test_rule_hits_stream_equals_batch(spark, data_dir, tmp_dir):
+    from spindle.plans import topic as T
+    from spindle.streaming.upserts import read_merged
+    tables = f"{data_dir}/odd"
+    rules = spark.read.parquet(f"{tables}/ioc_patterns.parquet")
+    J.run_to_completion(J.start_rule_hits(S.topic_stream(spark, tables), rules, tmp_dir + "/t", tmp_dir + "/ck"))
+    got = J.rule_hits_from(read_merged(spark, tmp_dir + "/t", ["indicator_id", "key"]), rules)
+    assert spark_rows(got) == spark_rows(T.ioc_hit_counts(spark, tables))
