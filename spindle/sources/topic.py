@@ -33,12 +33,15 @@ def read_topic(spark: SparkSession, location: str | None = None, *, stream: bool
                fmt: str = "parquet", servers: str | None = None, topic: str | None = None,
                starting_offsets: str = "earliest", ending_offsets: str | None = None,
                files_per_trigger: int | None = None, group_id: str | None = None,
+               max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
                options: dict[str, str] | None = None) -> DataFrame:
     """Read a topic as a table or a stream, with Kafka's columns.
 
     ``fmt='kafka'`` uses Spark's Kafka source (``servers``, ``topic``,
     ``starting_offsets``; ``ending_offsets`` for a bounded read; ``group_id``
-    for a fixed consumer group, which Spark otherwise generates). ``fmt='parquet'``
+    for a fixed consumer group, which Spark otherwise generates;
+    ``max_offsets_per_trigger`` to bound each micro-batch; ``min_partitions`` to
+    split large offset ranges over more tasks than the topic has partitions). ``fmt='parquet'``
     reads a file-backed topic at ``location``; as a stream it starts from the
     earliest data and picks up files added later, ``files_per_trigger`` at a time.
     """
@@ -50,6 +53,10 @@ def read_topic(spark: SparkSession, location: str | None = None, *, stream: bool
             r = r.option("endingOffsets", ending_offsets)
         if group_id:
             r = r.option("kafka.group.id", group_id)
+        if max_offsets_per_trigger and stream:
+            r = r.option("maxOffsetsPerTrigger", str(int(max_offsets_per_trigger)))
+        if min_partitions:
+            r = r.option("minPartitions", str(int(min_partitions)))
         for k, v in (options or {}).items():
             r = r.option(k, v)
         return r.load().select(*TOPIC_COLUMNS)
@@ -80,12 +87,14 @@ def kafka_offsets_json(topic: str, offsets: dict[int, int]) -> str:
 
 
 def read_topic_ranges(spark: SparkSession, location: str | None, ranges: dict[int, tuple[int, int]], *,
-                      fmt: str = "parquet", servers: str | None = None, topic: str | None = None) -> DataFrame:
+                      fmt: str = "parquet", servers: str | None = None, topic: str | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
     """Rows of the given partitions inside ``[start, end)`` offset ranges only."""
     if fmt == "kafka":
         df = read_topic(spark, fmt="kafka", servers=servers, topic=topic,
                         starting_offsets=kafka_offsets_json(topic, {p: s for p, (s, _) in ranges.items()}),
-                        ending_offsets=kafka_offsets_json(topic, {p: e for p, (_, e) in ranges.items()}))
+                        ending_offsets=kafka_offsets_json(topic, {p: e for p, (_, e) in ranges.items()}),
+                        min_partitions=min_partitions)
         return df
     return read_topic(spark, location).where(offset_ranges_filter(ranges))
 

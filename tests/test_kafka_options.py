@@ -42,17 +42,20 @@ def options(log):
 def test_stream_read_options():
     log = []
     read_topic(Recorder(log), fmt="kafka", servers="b1:9092,b2:9092", topic="endpoint-actions", stream=True,
-               group_id="filters")
+               group_id="filters", max_offsets_per_trigger=1_000_000)
     assert ("readStream", ()) in log and ("format", ("kafka",)) in log
     assert options(log) == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "endpoint-actions",
-                            "startingOffsets": "earliest", "kafka.group.id": "filters"}
+                            "startingOffsets": "earliest", "kafka.group.id": "filters",
+                            "maxOffsetsPerTrigger": "1000000"}
     assert ("select", tuple(TOPIC_COLUMNS)) in log
 
 
 def test_bounded_range_read_options():
     log = []
-    read_topic_ranges(Recorder(log), None, {0: (10, 20), 3: (5, 6)}, fmt="kafka", servers="b:9092", topic="t")
+    read_topic_ranges(Recorder(log), None, {0: (10, 20), 3: (5, 6)}, fmt="kafka", servers="b:9092", topic="t",
+                      min_partitions=64)
     opts = options(log)
+    assert opts["minPartitions"] == "64"
     assert opts["startingOffsets"] == kafka_offsets_json("t", {0: 10, 3: 5}) == '{"t": {"0": 10, "3": 5}}'
     assert opts["endingOffsets"] == '{"t": {"0": 20, "3": 6}}'
     assert ("read", ()) in log
