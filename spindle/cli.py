@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
         if stream:
             q.add_argument("--checkpoint", required=True)
             q.add_argument("--trigger", default="availableNow", help="availableNow or a processing-time interval")
+            q.add_argument("--max-offsets-per-trigger", type=int, help="bound each Kafka micro-batch")
 
     fb = sub.add_parser("filter-batch", help="one-shot indicator filter over the topic")
     topic_args(fb, False)
@@ -78,7 +79,8 @@ def _trigger(text: str) -> dict:
 def _source(spark, a, stream: bool):
     from spindle.sources.topic import read_topic
     if a.servers:
-        return read_topic(spark, fmt="kafka", servers=a.servers, topic=a.topic, stream=stream)
+        return read_topic(spark, fmt="kafka", servers=a.servers, topic=a.topic, stream=stream,
+                          max_offsets_per_trigger=getattr(a, "max_offsets_per_trigger", None))
     return read_topic(spark, a.source, stream=stream)
 
 
