@@ -49,6 +49,11 @@ def zigzag(n: Column) -> Column:
     return F.when(n >= 0, n * 2).otherwise(-n * 2 - 1)
 
 
+def length_prefix(s: Column) -> Column:
+    """The zigzag varint of a string's UTF-8 byte length (null for a null string)."""
+    return varint(F.octet_length(s).cast("long") * 2)
+
+
 def encode_string(s: Column) -> Column:
     """One Avro string: zigzag varint byte length, then the UTF-8 bytes."""
     return F.concat(varint(F.octet_length(s).cast("long") * 2), s.cast("binary"))

@@ -7,7 +7,7 @@ import threading
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.avro import encode_event
+from ..functions.avro import length_prefix
 from ..schemas import EVENT_FIELDS
 from .codec import decode_records
 
@@ -136,11 +136,30 @@ def processing_time_key() -> Column:
     return F.unix_millis(F.current_timestamp()).cast("string").cast("binary")
 
 
+def with_encoded_event(events: DataFrame, out: str = "value") -> DataFrame:
+    """Add ``out``: the Avro payload of the five event columns.
+
+    The length prefixes are computed in a projection of their own; referenced
+    twice by the next one (null check and concatenation), they stay a separate
+    operator, which keeps each generated method small enough for the JIT
+    whatever the session's code generation limits. A null field fails the query.
+    """
+    check_event_columns(events)
+    prefixes = [f"_prefix_{i}" for i in range(len(EVENT_FIELDS))]
+    staged = events.select("*", *[length_prefix(F.col(f)).alias(p) for f, p in zip(EVENT_FIELDS, prefixes)])
+    missing = None
+    for c in list(EVENT_FIELDS) + prefixes:
+        missing = F.col(c).isNull() if missing is None else (missing | F.col(c).isNull())
+    payload = F.concat(*[F.concat(F.col(p), F.col(f).cast("binary")) for f, p in zip(EVENT_FIELDS, prefixes)])
+    value = F.when(missing, F.raise_error(F.lit("null field in event: Avro strings are required"))) \
+        .otherwise(payload)
+    return staged.withColumn(out, value).drop(*prefixes)
+
+
 def encode_messages(events: DataFrame, key: Column | None = None) -> DataFrame:
     """``key, value`` messages: the re-encoded event and a key (processing time by default)."""
-    check_event_columns(events)
     k = processing_time_key() if key is None else key
-    return events.select(k.alias("key"), encode_event().alias("value"))
+    return with_encoded_event(events, "_payload").select(k.alias("key"), F.col("_payload").alias("value"))
 
 
 def like_literal(pattern: str) -> str:

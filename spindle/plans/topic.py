@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.avro import encode_event
 from ..operators.codec import STATUS
 from ..operators import profiles as P
 from ..operators.events import DEFAULT_QUERY, PREDICATE_FIELDS, apply_sql, assign_windows, decode_events, host_key
 from ..operators.events import indicator_near_misses as near_misses
 from ..operators.events import match_indicators as matching
-from ..operators.events import time_key
+from ..operators.events import time_key, with_encoded_event
 from ..operators.indicators import match_rule_table
 from ..operators.positions import position_code, position_offset, position_partition
 from ..operators.ranking import top_k
@@ -79,7 +78,7 @@ def decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_event_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable messages re-encoded: ``partition, offset, payload``."""
-    return events(spark, tables_dir).select("partition", "offset", encode_event().alias("payload"))
+    return with_encoded_event(events(spark, tables_dir), "payload").select("partition", "offset", "payload")
 
 
 def time_keyed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,9 +120,10 @@ def filtered_messages(df: DataFrame, reencode: bool = True) -> DataFrame:
     ``value`` when ``reencode`` is False, to publish the original bytes).
     """
     m = matching(df)
-    value = encode_event() if reencode else F.col("value")
+    if reencode:
+        m = with_encoded_event(m.drop("value") if "value" in m.columns else m, "value")
     return m.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                    time_key("timestamp").alias("key"), value.alias("value"))
+                    time_key("timestamp").alias("key"), "value")
 
 
 def filter_indicator_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,3 +134,12 @@ def test_field_profile_has_five_rows_without_events(spark):
     empty = events_df(spark, [])
     rows = {r.field: (r.empty, r.max_bytes, r.distinct_values) for r in field_profile(empty).collect()}
     assert rows == {f: (0, None, 0) for f in EVENT_FIELDS}
+
+
+def test_frame_encoder_matches_golden_bytes_and_rejects_nulls(spark):
+    from spindle.operators.events import with_encoded_event
+    df = events_df(spark, [("3", "bad.exe", "99999999", "BadKey", "fakeKeyValue"), ("é", "", "", "", "")])
+    got = sorted(bytes(r.v) for r in with_encoded_event(df, "v").collect())
+    assert got == sorted([PRODUCER_EVENT, bytes.fromhex("04c3a900000000")])
+    with pytest.raises(Exception, match="null field"):
+        with_encoded_event(events_df(spark, [("3", "x", None, "", "")]), "v").collect()
