@@ -89,12 +89,36 @@ def apply_sql(df: DataFrame, query: str = DEFAULT_QUERY, view: str = VIEW_NAME)
     return out
 
 
-def indicator_predicate(event_type: str = "3", file_name: str = "bad.exe", file_md5: str = "99999999") -> Column:
+#: The indicator predicate's event type, file name and file hash.
+INDICATOR_EVENT_TYPE = "3"
+INDICATOR_FILE_NAME = "bad.exe"
+INDICATOR_FILE_MD5 = "99999999"
+
+
+def indicator_predicate(event_type: str = INDICATOR_EVENT_TYPE, file_name: str = INDICATOR_FILE_NAME,
+                        file_md5: str = INDICATOR_FILE_MD5) -> Column:
     """The indicator test: exact type, and exact file name or exact hash."""
     return ((F.col("event_type") == F.lit(event_type))
             & ((F.col("action_file_name") == F.lit(file_name)) | (F.col("action_file_md5") == F.lit(file_md5))))
 
 
+def leading_field_may_equal(text: str, value: str | Column = "value") -> Column:
+    """A cheap test on raw payloads, true for every readable one whose first field is ``text``.
+
+    Such a payload starts with the one-byte length prefix of ``text`` and its
+    UTF-8 bytes, unless the length is written with a longer (non-minimal)
+    varint, whose first byte has the high bit set; those are kept too. Rows
+    failing the test cannot hold ``text`` in their first field, so a job that
+    keeps only such events can drop them before decoding.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    data = text.encode("utf-8")
+    if len(data) >= 64:
+        return F.lit(True)
+    prefix = bytes([2 * len(data)]) + data
+    return (F.substring(v, 1, len(prefix)) == F.lit(prefix)) | (F.substring(v, 1, 1) >= F.lit(b"\x80"))
+
+
 def match_indicators(events: DataFrame, **kw) -> DataFrame:
     """Decoded events that satisfy :func:`indicator_predicate`."""
     return events.where(indicator_predicate(**kw))
@@ -104,8 +128,8 @@ def _loose(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"\A +| +\z", ""))
 
 
-def indicator_near_misses(events: DataFrame, event_type: str = "3", file_name: str = "bad.exe",
-                          file_md5: str = "99999999") -> DataFrame:
+def indicator_near_misses(events: DataFrame, event_type: str = INDICATOR_EVENT_TYPE,
+                          file_name: str = INDICATOR_FILE_NAME, file_md5: str = INDICATOR_FILE_MD5) -> DataFrame:
     """Events that match only once case, surrounding spaces and leading zeros are ignored."""
     loose_type = F.regexp_replace(_loose(F.col("event_type")), r"\A0+", "")
     loose = ((loose_type == event_type.lstrip("0"))

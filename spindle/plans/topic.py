@@ -17,6 +17,7 @@ from ..operators.events import DEFAULT_QUERY, PREDICATE_FIELDS, apply_sql, assig
 from ..operators.events import indicator_near_misses as near_misses
 from ..operators.events import match_indicators as matching
 from ..operators.events import time_key, with_encoded_event
+from ..operators.events import INDICATOR_EVENT_TYPE, leading_field_may_equal
 from ..operators.indicators import match_rule_table
 from ..operators.positions import position_code, position_offset, position_partition
 from ..operators.ranking import top_k
@@ -38,6 +39,18 @@ def events(spark: SparkSession, tables_dir: str, keep: list[str] | None = None,
     return decode_events(topic(spark, tables_dir), on_error, keep, fields)
 
 
+def indicator_candidates(spark: SparkSession, tables_dir: str, keep: list[str] | None = None,
+                         fields: list[str] | None = None) -> DataFrame:
+    """Decoded readable events that can match the indicator predicate's event type.
+
+    Payloads whose first field cannot be the indicator's event type are dropped
+    on the JVM before the decoder sees them; the result, once the predicate is
+    applied, is the same as over all events.
+    """
+    raw = topic(spark, tables_dir).where(leading_field_may_equal(INDICATOR_EVENT_TYPE))
+    return decode_events(raw, "skip", keep, fields)
+
+
 # --------------------------------------------------------------------------
 # Decoding, encoding, keys and windows
 # --------------------------------------------------------------------------
@@ -104,7 +117,7 @@ def sql_over_event_view(spark: SparkSession, tables_dir: str, query: str = DEFAU
 
 def match_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable messages matching the indicator predicate, with partition and offset."""
-    return matching(events(spark, tables_dir)).select("partition", "offset", *EVENT_FIELDS)
+    return matching(indicator_candidates(spark, tables_dir)).select("partition", "offset", *EVENT_FIELDS)
 
 
 def indicator_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +142,7 @@ def filtered_messages(df: DataFrame, reencode: bool = True) -> DataFrame:
 def filter_indicator_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-shot indicator filter, keyed by message time, written to an output topic table."""
     out = work_path(spark, "filtered-topic")
-    msgs = filtered_messages(events(spark, tables_dir, ["partition", "offset", "timestamp"]))
+    msgs = filtered_messages(indicator_candidates(spark, tables_dir, ["partition", "offset", "timestamp"]))
     write_topic(msgs, out)
     return spark.read.parquet(out).select("source_partition", "source_offset", "key", "value")
 
@@ -143,7 +156,7 @@ def full_offset_ranges(spark: SparkSession, tables_dir: str) -> dict[int, tuple[
 
 def replay_ranges(spark: SparkSession, location: str, ranges: dict[int, tuple[int, int]], output: str) -> DataFrame:
     """Re-run the indicator filter over offset ranges into an output topic table."""
-    part = read_topic_ranges(spark, location, ranges)
+    part = read_topic_ranges(spark, location, ranges).where(leading_field_may_equal(INDICATOR_EVENT_TYPE))
     decoded = decode_events(part, "skip", ["partition", "offset", "timestamp", "value"], PREDICATE_FIELDS)
     write_topic(filtered_messages(decoded, reencode=False), output)
     return spark.read.parquet(output).select("source_partition", "source_offset", "key", "value")
@@ -228,12 +241,12 @@ def first_seen_file_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matches_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator matches per sending asset, with first and last time seen."""
-    return P.matches_by_host(events(spark, tables_dir, ["key", "timestamp"], fields=PREDICATE_FIELDS))
+    return P.matches_by_host(indicator_candidates(spark, tables_dir, ["key", "timestamp"], PREDICATE_FIELDS))
 
 
 def enrich_matches_with_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each indicator match joined to the inventory lines of its message key."""
-    m = matching(events(spark, tables_dir, ["partition", "offset", "key"], fields=PREDICATE_FIELDS))
+    m = matching(indicator_candidates(spark, tables_dir, ["partition", "offset", "key"], PREDICATE_FIELDS))
     m = m.select("partition", "offset", host_key("key").alias("host_key"), "action_file_name", "action_file_md5")
     inv = lookup_kv(spark, tables_dir).select(F.col("key").alias("host_key"), F.col("val").alias("lookup_val"))
     return m.join(inv, "host_key", "left").select(
@@ -284,14 +297,14 @@ def events_per_window_by_type_batch(spark: SparkSession, tables_dir: str) -> Dat
 
 def matches_per_window_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator matches and distinct hosts per 5-second window, over the table."""
-    return P.matches_per_window(events(spark, tables_dir, ["key", "timestamp"], fields=PREDICATE_FIELDS))
+    return P.matches_per_window(indicator_candidates(spark, tables_dir, ["key", "timestamp"], PREDICATE_FIELDS))
 
 
 def window_match_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """5-second windows with two or more matches, over five times the trailing hour's average per window."""
-    return P.match_spikes(events(spark, tables_dir, ["timestamp"], fields=PREDICATE_FIELDS))
+    return P.match_spikes(indicator_candidates(spark, tables_dir, ["timestamp"], PREDICATE_FIELDS))
 
 
 def host_match_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches completing two or more distinct matches from one asset within 10 minutes."""
-    return P.host_bursts(events(spark, tables_dir, ["key", "value", "timestamp"], fields=PREDICATE_FIELDS))
+    return P.host_bursts(indicator_candidates(spark, tables_dir, ["key", "value", "timestamp"], PREDICATE_FIELDS))

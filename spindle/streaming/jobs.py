@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.codec import STATUS
 from ..operators.events import (
-    DEFAULT_QUERY, PREDICATE_FIELDS, WINDOW, apply_sql, assign_windows, check_event_columns, decode_events,
-    encode_messages, host_key, indicator_predicate, time_key)
+    DEFAULT_QUERY, INDICATOR_EVENT_TYPE, PREDICATE_FIELDS, WINDOW, apply_sql, assign_windows, check_event_columns,
+    decode_events, encode_messages, host_key, indicator_predicate, leading_field_may_equal, time_key)
 from ..operators.indicators import match_rule_table
 from ..operators.positions import position_code
 from ..operators.profiles import rule_totals
@@ -229,7 +229,8 @@ def start_match_window_counts(source: DataFrame, table: str, checkpoint: str, wi
     Per-window totals and distinct hosts follow from this table with one small
     aggregation (:func:`matches_per_window_from`).
     """
-    d = decode_events(source, "skip", ["key", "timestamp"], PREDICATE_FIELDS).where(indicator_predicate())
+    candidates = source.where(leading_field_may_equal(INDICATOR_EVENT_TYPE))
+    d = decode_events(candidates, "skip", ["key", "timestamp"], PREDICATE_FIELDS).where(indicator_predicate())
     d = assign_windows(d, "timestamp", window)
     agg = d.groupBy("window_start", "window_end", "key").agg(F.count(F.lit(1)).alias("matches"))
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))

@@ -143,3 +143,16 @@ def test_frame_encoder_matches_golden_bytes_and_rejects_nulls(spark):
     assert got == sorted([PRODUCER_EVENT, bytes.fromhex("04c3a900000000")])
     with pytest.raises(Exception, match="null field"):
         with_encoded_event(events_df(spark, [("3", "x", None, "", "")]), "v").collect()
+
+
+def test_prefilter_keeps_every_payload_whose_first_field_can_be_the_type(spark):
+    from spindle.operators.events import leading_field_may_equal
+    # Made-up payloads: '3' with a minimal and with a non-minimal (two-byte) length, other types, junk.
+    rows = [(1, bytes.fromhex("0233") + bytes(4)), (2, bytes.fromhex("820033") + bytes(4)),
+            (3, bytes.fromhex("0232") + bytes(4)), (4, bytes.fromhex("043033") + bytes(4)), (5, b""), (6, None),
+            (7, PRODUCER_EVENT)]
+    df = spark.createDataFrame(rows, "offset long, value binary")
+    kept = sorted(r.offset for r in df.where(leading_field_may_equal("3")).collect())
+    assert kept == [1, 2, 7]
+    decoded = decode_records(df.withColumn("partition", F.lit(0)), on_error="skip").where("event_type = '3'")
+    assert sorted(r.offset for r in decoded.collect()) == kept
