@@ -111,7 +111,14 @@ def assign_event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def sql_over_event_view(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
-    """A SQL text over the decoded events bound to PCOLLECTION."""
+    """A SQL text over the decoded events bound to PCOLLECTION.
+
+    The default text is the indicator predicate, so payloads that cannot carry
+    its event type are dropped before decoding; any other text sees every
+    readable event.
+    """
+    if query == DEFAULT_QUERY:
+        return apply_sql(indicator_candidates(spark, tables_dir, keep=[]), query)
     return apply_sql(events(spark, tables_dir, keep=[]), query)
 
 

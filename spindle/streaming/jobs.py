@@ -56,6 +56,10 @@ def filtered_stream(source: DataFrame, query: str = DEFAULT_QUERY, window: str =
     event fields by name; this is checked here, before anything starts. Keys are
     processing-time milliseconds unless ``key_time`` names a time column.
     """
+    if query == DEFAULT_QUERY:
+        # The default query is the indicator predicate: payloads that cannot carry its event type
+        # can be dropped before decoding. Any other SQL sees every readable event.
+        source = source.where(leading_field_may_equal(INDICATOR_EVENT_TYPE))
     decoded = decode_events(source, "skip", ["partition", "offset", "timestamp"])
     selected = apply_sql(_windowed(decoded, window, window_time), query)
     check_event_columns(selected)
