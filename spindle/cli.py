@@ -93,11 +93,13 @@ def main(argv: list[str] | None = None) -> None:
                      rejects=a.rejects, mode=a.mode, max_row_bytes=a.max_row_bytes)
     elif a.job == "filter-batch":
         from spindle.plans.topic import filtered_messages
-        from spindle.operators.events import PREDICATE_FIELDS, decode_events
+        from spindle.operators.events import (
+            INDICATOR_EVENT_TYPE, PREDICATE_FIELDS, decode_events, leading_field_may_equal)
         from spindle.sources.topic import offset_ranges_filter, write_topic
         src = _source(spark, a, False)
         if a.ranges:
             src = src.where(offset_ranges_filter({int(k): tuple(v) for k, v in json.loads(a.ranges).items()}))
+        src = src.where(leading_field_may_equal(INDICATOR_EVENT_TYPE))
         decoded = decode_events(src, "skip", ["partition", "offset", "timestamp", "value"], PREDICATE_FIELDS)
         write_topic(filtered_messages(decoded, reencode=False), a.output)
     elif a.job == "filter-stream":

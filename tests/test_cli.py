@@ -1,5 +1,6 @@
 """The command-line entry runs the jobs end to end."""
 
+import json
 import os
 
 from spindle.cli import main
@@ -29,3 +30,20 @@ def test_enrich_then_load_and_filter(spark, tmp_dir):
     matched = os.path.join(tmp_dir, "matched")
     main(["filter-stream", "--source", src, "--checkpoint", os.path.join(tmp_dir, "ck"), "--output", matched])
     assert spark.read.parquet(matched).count() == 50
+
+
+def test_filter_batch_over_ranges(spark, data_dir, tmp_dir):
+    from spindle.plans.topic import replay_ranges
+    topic = f"{data_dir}/odd/action_topic.parquet"
+    bounds = {r.partition: (r.lo, r.hi) for r in spark.read.parquet(topic).groupBy("partition")
+              .agg({"offset": "min"}).withColumnRenamed("min(offset)", "lo")
+              .join(spark.read.parquet(topic).groupBy("partition").agg({"offset": "max"})
+                    .withColumnRenamed("max(offset)", "hi"), "partition").collect()}
+    ranges = {p: (lo, (lo + hi) // 2) for p, (lo, hi) in list(bounds.items())[:3]}
+    out = os.path.join(tmp_dir, "replayed")
+    main(["filter-batch", "--source", topic, "--output", out,
+          "--ranges", json.dumps({str(p): list(r) for p, r in ranges.items()})])
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in replay_ranges(spark, topic, ranges, os.path.join(tmp_dir, "lib")).collect())
+    assert got == want and len(got) > 0
+    assert all(ranges[r[0]][0] <= r[1] < ranges[r[0]][1] for r in got)
