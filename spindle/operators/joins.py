@@ -39,7 +39,9 @@ def main_lists(main: DataFrame, lookup_keys: DataFrame | None = None, key: str =
     """``key, main_vals``: the sorted list of main values per key.
 
     With ``lookup_keys`` given, main lines whose key has no lookup line are
-    discarded before the grouping shuffle, since no output row can use them.
+    discarded before they are grouped, since no output row can use them; when
+    the lookup keys are small enough for Spark to broadcast, that happens before
+    any shuffle, otherwise the semi-join and the grouping share one.
     """
     if lookup_keys is not None:
         main = main.join(lookup_keys.select(key), key, "left_semi")
