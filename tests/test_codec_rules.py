@@ -63,9 +63,13 @@ def test_decode_modes(spark):
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.tuples(*[st.text(max_size=70)] * 5), min_size=1, max_size=20))
 def test_decode_inverts_encode(spark, rows):
-    df = events_df(spark, rows).select(encode_event().alias("value"))
+    from spindle.operators.events import with_encoded_event
+    events = events_df(spark, rows)
+    df = events.select(encode_event().alias("value"))
     back = decode_records(df, on_error="fail").select(*EVENT_FIELDS).collect()
     assert sorted(tuple(r) for r in back) == sorted(rows)
+    both = with_encoded_event(events, "framed").select((F.col("framed") == encode_event()).alias("same"))
+    assert all(r.same for r in both.collect())
 
 
 PREDICATE = [
