@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.events import PREDICATE_FIELDS, decode_events, host_key, indicator_predicate
+from ..operators.events import (
+    INDICATOR_EVENT_TYPE, PREDICATE_FIELDS, decode_events, host_key, indicator_predicate, leading_field_may_equal)
 from ..operators.indicators import match_rule_table
 from .tables import lookup_kv, main_kv, table
 from .topic import topic
@@ -47,7 +48,8 @@ def asset_activity_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``scan_lines`` and ``inventory_lines`` count valid lines; ``messages`` counts
     topic messages with that key (readable or not), ``matches`` the readable
     ones matching the indicator predicate, and ``last_message`` is the latest
-    message time. All sides meet in one shuffle.
+    message time. Only payloads that can carry the indicator's event type are
+    decoded. All sides meet in one shuffle.
     """
     zero = F.lit(0).cast("bigint")
     none_ts = F.lit(None).cast("timestamp")
@@ -55,13 +57,14 @@ def asset_activity_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               zero.alias("m"), zero.alias("x"), none_ts.alias("t"))
     inv = lookup_kv(spark, tables_dir).select("key", zero.alias("s"), F.lit(1).cast("bigint").alias("i"),
                                               zero.alias("m"), zero.alias("x"), none_ts.alias("t"))
-    decoded = decode_events(topic(spark, tables_dir).where(F.col("key").isNotNull()), "keep",
-                            ["key", "timestamp"], PREDICATE_FIELDS)
-    is_match = F.coalesce(indicator_predicate(), F.lit(False))
-    msgs = decoded.select(host_key("key").alias("key"), zero.alias("s"), zero.alias("i"),
-                          F.lit(1).cast("bigint").alias("m"), is_match.cast("bigint").alias("x"),
-                          F.col("timestamp").alias("t"))
-    return (scans.unionByName(inv).unionByName(msgs).groupBy("key")
+    keyed = topic(spark, tables_dir).where(F.col("key").isNotNull())
+    msgs = keyed.select(host_key("key").alias("key"), zero.alias("s"), zero.alias("i"),
+                        F.lit(1).cast("bigint").alias("m"), zero.alias("x"), F.col("timestamp").alias("t"))
+    candidates = keyed.where(leading_field_may_equal(INDICATOR_EVENT_TYPE))
+    hits = (decode_events(candidates, "skip", ["key"], PREDICATE_FIELDS).where(indicator_predicate())
+            .select(host_key("key").alias("key"), zero.alias("s"), zero.alias("i"), zero.alias("m"),
+                    F.lit(1).cast("bigint").alias("x"), none_ts.alias("t")))
+    return (scans.unionByName(inv).unionByName(msgs).unionByName(hits).groupBy("key")
             .agg(F.sum("s").alias("scan_lines"), F.sum("i").alias("inventory_lines"),
                  F.sum("m").alias("messages"), F.sum("x").alias("matches"), F.max("t").alias("last_message")))
 
