@@ -43,8 +43,8 @@ class UnreadablePayload(ValueError):
 def _read_varints(data: np.ndarray, pos: np.ndarray, end: np.ndarray, ok: np.ndarray):
     """Read one unsigned varint at ``pos`` for every row still ``ok``.
 
-    Returns ``(value, header_len, ok)``; rows whose varint runs past ``end`` or
-    over ten bytes are no longer ok.
+    Returns ``(value, header_len, ok)``; rows whose varint runs past ``end``,
+    over ten bytes, or past 64 bits are no longer ok.
     """
     n = len(pos)
     value = np.zeros(n, dtype=np.uint64)
@@ -61,6 +61,10 @@ def _read_varints(data: np.ndarray, pos: np.ndarray, end: np.ndarray, ok: np.nda
         idx = np.where(active, pos + k, 0)
         b = data[np.minimum(idx, last)] if last >= 0 else np.zeros(n, dtype=np.uint8)
         b = b.astype(np.uint64)
+        if k == _MAX_VARINT - 1:
+            # The tenth byte may only carry the 64th bit; more would overflow a long.
+            ok = ok & ~(active & (b > 1))
+            active &= b <= 1
         value |= np.where(active, (b & np.uint64(0x7F)) << np.uint64(7 * k), np.uint64(0))
         finished = active & (b < 0x80)
         hdr = np.where(finished, k + 1, hdr)

@@ -160,3 +160,13 @@ def test_prefilter_keeps_every_payload_whose_first_field_can_be_the_type(spark):
     assert kept == [1, 2, 7]
     decoded = decode_records(df.withColumn("partition", F.lit(0)), on_error="skip").where("event_type = '3'")
     assert sorted(r.offset for r in decoded.collect()) == kept
+
+
+def test_overlong_and_overflowing_varints_are_malformed():
+    # Made-up payloads: a non-minimal but valid two-byte prefix, a ten-byte prefix overflowing
+    # 64 bits, and an eleven-byte prefix.
+    fine = bytes.fromhex("8200") + b"3" + bytes(4)
+    overflow = bytes.fromhex("80808080808080808002") + bytes(4)
+    too_long = bytes.fromhex("8080808080808080808000") + bytes(4)
+    _, status = decode_binary_array(pa.array([fine, overflow, too_long], pa.binary()), 5)
+    assert status.to_pylist() == [None, "malformed", "malformed"]
