@@ -1,5 +1,6 @@
 -- Each asset's latest message and message count.
--- Payload decoding: five strings, each a zigzag varint byte length and UTF-8 bytes.
+-- Payload decoding: five strings, each a zigzag varint byte length and UTF-8 bytes (length
+-- prefixes of up to four bytes are read, which covers every length below 2**27 bytes).
 WITH msg AS (
     SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS ts,
            hex(value) AS h, coalesce(octet_length(value), 0) AS n
