@@ -289,10 +289,11 @@ def dedupe_redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFra
                     "copies"))
 
 
-def late_messages(spark: SparkSession, tables_dir: str, size_us: int = 5_000_000) -> DataFrame:
+def late_messages(spark: SparkSession, tables_dir: str, size_us: int = 5_000_000,
+                  chunk: int = 1_000_000) -> DataFrame:
     """Messages more than one window behind the latest earlier message of their partition."""
     t = topic(spark, tables_dir).select("partition", "offset", "timestamp")
-    scanned = max_before(t.withColumn("_us", F.unix_micros("timestamp")), "_us")
+    scanned = max_before(t.withColumn("_us", F.unix_micros("timestamp")), "_us", chunk=chunk)
     lag = F.col("max_before") - F.col("_us")
     return scanned.where(lag > size_us).select("partition", "offset", "timestamp", lag.alias("lag_us"))
 

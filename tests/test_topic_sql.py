@@ -108,3 +108,10 @@ def test_bursts_match_reference_sql_where_there_are_some(spark, data_dir):
     got = T.host_match_bursts(spark, tables)
     assert got.count() > 0
     assert_same(got, duck(tables), sql_text("host_match_bursts"), "host_match_bursts@sf0.1")
+
+
+def test_late_messages_do_not_depend_on_chunk_size(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    small = T.late_messages(spark, tables, chunk=997)
+    assert sorted(small.collect()) == sorted(T.late_messages(spark, tables).collect())
+    assert small.count() > 0
