@@ -115,3 +115,16 @@ def test_late_messages_do_not_depend_on_chunk_size(spark, data_dir):
     small = T.late_messages(spark, tables, chunk=997)
     assert sorted(small.collect()) == sorted(T.late_messages(spark, tables).collect())
     assert small.count() > 0
+
+
+def test_topic_analyses_do_not_depend_on_partitioning(spark, data_dir):
+    from spindle.operators import profiles as P
+    from spindle.operators.events import decode_events
+    raw = spark.read.parquet(f"{data_dir}/odd/action_topic.parquet")
+    for topic in (raw, raw.repartition(13, "offset")):
+        events = decode_events(topic, "skip", ["partition", "offset", "key", "timestamp"])
+        result = (sorted(P.top_names_per_type(events).collect()), sorted(P.first_seen_hashes(events).collect()),
+                  sorted(P.field_profile(events).collect()), sorted(P.matches_per_window(events).collect()))
+        if topic is raw:
+            first = result
+    assert result == first
