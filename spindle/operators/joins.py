@@ -97,14 +97,17 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, salt_by: list[str],
 
 
 def lookup_join_pairs(main: DataFrame, lookup: DataFrame, key: str = "key",
-                      salt_by: list[str] | None = None, hot_min_rows: int = 1_000_000,
+                      salt_by: list[str] | None = None, hot_min_rows: int | None = 1_000_000,
                       max_hot_keys: int = 10_000, buckets: int = 64) -> DataFrame:
     """One row per matching main and lookup line (an inner join on ``key``).
 
     Keys with at least ``hot_min_rows`` main lines are salted over ``buckets``
-    tasks (see :func:`salted_join`); if there are more than ``max_hot_keys`` such
-    keys the plain join is used and adaptive skew handling splits the hot tasks.
+    tasks (see :func:`salted_join`); finding them costs one aggregation over
+    the main side. With ``hot_min_rows=None``, or more than ``max_hot_keys`` hot
+    keys, the plain join is used and adaptive skew handling splits hot tasks.
     """
+    if hot_min_rows is None:
+        return main.join(lookup, key)
     salt_by = salt_by or [c for c in main.columns if c != key]
     hot = hot_keys(main, key, hot_min_rows, max_hot_keys)
     if hot is None:

@@ -73,3 +73,12 @@ def test_row_sizes_and_coverage_are_exact(spark, tmp_dir):
     assert cov["hot"] == (1000, 2, "both") and cov["k99"] == (0, 1, "lookup_only") and cov["k2"][2] == "main_only"
     top = E.hot_main_keys(spark, tmp_dir).orderBy("rank").first()
     assert (top.key, top.main_lines) == ("hot", 1000) and abs(top.share - 1000 / 3000) < 1e-12
+
+
+def test_pairs_without_hot_key_detection_are_the_same(spark, hot_inputs):
+    main, lookup = hot_inputs
+    salted = lookup_join_pairs(main, lookup.withColumnRenamed("val", "lv").withColumnRenamed("path", "lp")
+                               .withColumnRenamed("line_no", "ll"), "key", ["path", "line_no"], hot_min_rows=500)
+    plain = lookup_join_pairs(main, lookup.withColumnRenamed("val", "lv").withColumnRenamed("path", "lp")
+                              .withColumnRenamed("line_no", "ll"), "key", hot_min_rows=None)
+    assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
