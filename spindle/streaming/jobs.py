@@ -344,3 +344,24 @@ def start_rule_hits(source: DataFrame, rules: DataFrame, table: str, checkpoint:
 def rule_hits_from(per_host: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: hits, distinct assets and first hit, from the merged per-(rule, asset) table."""
     return rule_totals(per_host, rules)
+
+
+def start_match_enrichment(source: DataFrame, inventory: DataFrame, output: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Stream indicator matches joined to the inventory lines of their asset.
+
+    ``inventory`` is a static DataFrame of ``key, val`` (parsed inventory
+    lines); each micro-batch of matches is left-joined to it, so a match without
+    inventory, or without a key, keeps one row with a null ``lookup_val``. The
+    join is stateless: nothing is held between micro-batches.
+    """
+    candidates = source.where(leading_field_may_equal(INDICATOR_EVENT_TYPE))
+    matches = (decode_events(candidates, "skip", ["partition", "offset", "key"], PREDICATE_FIELDS)
+               .where(indicator_predicate())
+               .select("partition", "offset", host_key("key").alias("host_key"), "action_file_name",
+                       "action_file_md5"))
+    inv = inventory.select(F.col("key").alias("host_key"), F.col("val").alias("lookup_val"))
+    enriched = matches.join(inv, "host_key", "left").select(
+        "partition", "offset", "host_key", "action_file_name", "action_file_md5", "lookup_val")
+    w = enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(w, trigger).start(output)

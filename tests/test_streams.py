@@ -104,3 +104,13 @@ def test_rule_hits_stream_equals_batch(spark, data_dir, tmp_dir):
     J.run_to_completion(J.start_rule_hits(S.topic_stream(spark, tables), rules, tmp_dir + "/t", tmp_dir + "/ck"))
     got = J.rule_hits_from(read_merged(spark, tmp_dir + "/t", ["indicator_id", "key"]), rules)
     assert spark_rows(got) == spark_rows(T.ioc_hit_counts(spark, tables))
+
+
+def test_match_enrichment_stream_equals_batch(spark, data_dir, tmp_dir):
+    from spindle.plans import topic as T
+    from spindle.plans.tables import lookup_kv
+    tables = f"{data_dir}/odd"
+    J.run_to_completion(J.start_match_enrichment(S.topic_stream(spark, tables), lookup_kv(spark, tables),
+                                                 tmp_dir + "/out", tmp_dir + "/ck"))
+    got = spark.read.parquet(tmp_dir + "/out")
+    assert spark_rows(got) == spark_rows(T.enrich_matches_with_lookup(spark, tables))
