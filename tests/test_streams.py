@@ -114,3 +114,13 @@ def test_match_enrichment_stream_equals_batch(spark, data_dir, tmp_dir):
                                                  tmp_dir + "/out", tmp_dir + "/ck"))
     got = spark.read.parquet(tmp_dir + "/out")
     assert spark_rows(got) == spark_rows(T.enrich_matches_with_lookup(spark, tables))
+
+
+def test_window_counts_with_a_generous_watermark_equal_batch(spark, data_dir, tmp_dir):
+    from spindle.plans import topic as T
+    from spindle.streaming.upserts import read_merged
+    tables = f"{data_dir}/sf0.001"
+    J.run_to_completion(J.start_window_counts(S.topic_stream(spark, tables), tmp_dir + "/t", tmp_dir + "/ck",
+                                              watermark="30 days"))
+    got = read_merged(spark, tmp_dir + "/t", ["window_start", "window_end", "event_type"])
+    assert spark_rows(got) == spark_rows(T.events_per_window_by_type_batch(spark, tables))
