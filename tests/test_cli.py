@@ -47,3 +47,16 @@ def test_filter_batch_over_ranges(spark, data_dir, tmp_dir):
     want = sorted(tuple(r) for r in replay_ranges(spark, topic, ranges, os.path.join(tmp_dir, "lib")).collect())
     assert got == want and len(got) > 0
     assert all(ranges[r[0]][0] <= r[1] < ranges[r[0]][1] for r in got)
+
+
+def test_land_writes_every_readable_message_by_day(spark, data_dir, tmp_dir):
+    from spindle.operators.events import decode_events
+    topic = f"{data_dir}/sf0.001/action_topic.parquet"
+    out, bad = os.path.join(tmp_dir, "events"), os.path.join(tmp_dir, "bad")
+    main(["land", "--source", topic, "--checkpoint", os.path.join(tmp_dir, "ck"), "--output", out,
+          "--quarantine", bad])
+    raw = spark.read.parquet(topic)
+    readable = decode_events(raw, "skip").count()
+    landed = spark.read.parquet(out)
+    assert landed.count() == readable and "day" in landed.columns
+    assert spark.read.parquet(bad).count() == raw.count() - readable
