@@ -170,3 +170,73 @@ def test_overlong_and_overflowing_varints_are_malformed():
     too_long = bytes.fromhex("8080808080808080808000") + bytes(4)
     _, status = decode_binary_array(pa.array([fine, overflow, too_long], pa.binary()), 5)
     assert status.to_pylist() == [None, "malformed", "malformed"]
+
+
+def _decode_one(payload, n_fields=5):
+    """Plain per-row decoder, written independently for comparison."""
+    if payload is None:
+        return None, "null"
+    if len(payload) == 0:
+        return None, "empty"
+    pos, out = 0, []
+    for _ in range(n_fields):
+        value, shift, size = 0, 0, 0
+        while True:
+            if pos >= len(payload) or size == 10:
+                return None, "malformed"
+            b = payload[pos]
+            if size == 9 and b > 1:
+                return None, "malformed"
+            value |= (b & 0x7F) << shift
+            pos, shift, size = pos + 1, shift + 7, size + 1
+            if b < 0x80:
+                break
+        if value & 1:
+            return None, "malformed"
+        length = value >> 1
+        if pos + length > len(payload):
+            return None, "malformed"
+        try:
+            out.append(payload[pos:pos + length].decode("utf-8"))
+        except UnicodeDecodeError:
+            return None, "malformed"
+        pos += length
+    if pos != len(payload):
+        return None, "malformed"
+    return out, None
+
+
+def _encode_py(fields):
+    out = b""
+    for f in fields:
+        data = f.encode("utf-8")
+        n = 2 * len(data)
+        while True:
+            if n < 0x80:
+                out += bytes([n])
+                break
+            out += bytes([(n & 0x7F) | 0x80])
+            n >>= 7
+        out += data
+    return out
+
+
+_payload = st.one_of(
+    st.none(), st.binary(max_size=30),
+    st.lists(st.text(max_size=20), min_size=5, max_size=5).map(_encode_py),
+    st.tuples(st.lists(st.text(max_size=20), min_size=5, max_size=5).map(_encode_py),
+              st.integers(0, 40), st.integers(0, 255)).map(
+        lambda t: t[0][:t[1]] + bytes([t[2]]) + t[0][t[1] + 1:] if t[0] else t[0]),
+)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(_payload, min_size=1, max_size=40))
+def test_vectorized_decoder_equals_a_plain_decoder(payloads):
+    fields, status = decode_binary_array(pa.array(payloads, pa.binary()), 5)
+    cols = [f.to_pylist() for f in fields]
+    for i, p in enumerate(payloads):
+        want_fields, want_status = _decode_one(p)
+        assert status[i].as_py() == want_status, (p, status[i])
+        got = [c[i] for c in cols]
+        assert got == (want_fields if want_fields is not None else [None] * 5), p
