@@ -164,3 +164,32 @@ def test_join_cardinalities(spark, main_values, lookup_values):
     assert sum(len(g.main_vals) for g in groups) == n_main
     assert sum(len(g.lookup_vals) for g in groups) == n_lookup
     assert len(groups) == main.select("key").union(lookup.select("key")).distinct().count()
+
+
+def _plain_split(line):
+    """Java-style split on ',': trailing empty fields dropped; the empty line is one field."""
+    if line == "":
+        return [""]
+    parts = line.split(",")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=",ak ey\t\"K1é", max_size=14), min_size=1, max_size=40))
+def test_parsing_equals_a_plain_split(spark, values):
+    df = lines(spark, values)
+    got_valid = sorted((r.line_no, r.key, r.val) for r in extract_key_value(df, keep=["line_no"]).collect())
+    got_rejected = sorted((r.line_no, r.fields) for r in rejected_lines(df).collect())
+    want_valid, want_rejected = [], []
+    for i, v in enumerate(values, start=1):
+        if v.startswith("key"):
+            continue
+        parts = _plain_split(v)
+        if len(parts) >= 5:
+            want_valid.append((i, parts[0], ",".join(parts[1:5])))
+        else:
+            want_rejected.append((i, len(parts)))
+    assert got_valid == sorted(want_valid)
+    assert got_rejected == sorted(want_rejected)
