@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spindle.operators.indicators import match_rule_table
@@ -83,3 +85,24 @@ def test_blocked_inclusive_trailing_sum_per_group_equals_brute_force(spark):
                                                              partition_by=["g"], include_current=True).collect())
     want = sorted((g, t, v, sum(v2 for g2, t2, v2 in rows if g2 == g and t - 300 <= t2 <= t)) for g, t, v in rows)
     assert got == want
+
+
+def _like(value, pattern):
+    """Plain LIKE: % any run, _ one character, everything else literal (backslash too)."""
+    import re
+    rx = "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in pattern)
+    return re.fullmatch(rx, value, flags=re.S) is not None
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet="ab%_\\.", max_size=5), min_size=1, max_size=8),
+       st.lists(st.text(alphabet="ab\\._", max_size=6), min_size=1, max_size=12),
+       st.sampled_from([200, 0]))
+def test_rule_matching_equals_plain_like(spark, patterns, values, inline):
+    rules = spark.createDataFrame([(i, "3", "action_file_name", p) for i, p in enumerate(patterns)],
+                                  "indicator_id long, event_type string, field string, pattern string")
+    events = spark.createDataFrame([(j, "3", v, "", "", "") for j, v in enumerate(values)],
+                                   "offset long, " + ", ".join(f"{f} string" for f in EVENT_FIELDS))
+    got = sorted((r.offset, r.indicator_id) for r in match_rule_table(events, rules, ["offset"], inline).collect())
+    want = sorted((j, i) for j, v in enumerate(values) for i, p in enumerate(patterns) if _like(v, p))
+    assert got == want
