@@ -193,3 +193,18 @@ def test_parsing_equals_a_plain_split(spark, values):
             want_rejected.append((i, len(parts)))
     assert got_valid == sorted(want_valid)
     assert got_rejected == sorted(want_rejected)
+
+
+def _plain_normalize(key):
+    trimmed = key.strip(" \t").lower()
+    unpadded = trimmed.lstrip("0")
+    return "0" if unpadded == "" and trimmed != "" else unpadded
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet=" \t0012aBk", max_size=8), min_size=1, max_size=50))
+def test_key_normalization_equals_its_definition(spark, keys):
+    from spindle.functions.lines import normalize_key
+    df = spark.createDataFrame([(k,) for k in keys], "key string")
+    got = [r.n for r in df.select(normalize_key("key").alias("n")).collect()]
+    assert got == [_plain_normalize(k) for k in keys]
