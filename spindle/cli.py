@@ -5,6 +5,7 @@
     filter-stream  topic stream -> indicator matches (Kafka or file-backed output)
     land           topic stream -> decoded events as Parquet folders by day
     load-topic     n copies of the template event -> topic
+    report         any named job over a folder of input tables -> Parquet
 """
 
 from __future__ import annotations
@@ -63,6 +64,12 @@ def _parser() -> argparse.ArgumentParser:
     la.add_argument("--output", required=True)
     la.add_argument("--quarantine")
 
+    rp = sub.add_parser("report", help="run a named job over a folder of input tables")
+    rp.add_argument("name", choices=sorted(_reports()))
+    rp.add_argument("--tables", required=True, help="folder holding main_text, lookup_text, action_topic, ...")
+    rp.add_argument("--output", required=True)
+    rp.add_argument("--mode", default="errorifexists")
+
     lt = sub.add_parser("load-topic", help="publish n copies of the template event")
     lt.add_argument("--n", type=int, required=True)
     lt.add_argument("--partitions", type=int)
@@ -72,6 +79,16 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _reports() -> dict:
+    """Named jobs that take ``(spark, tables_dir)`` and return a DataFrame."""
+    from spindle.plans import assets, enrichment, streams, topic
+    jobs = {}
+    for module in (enrichment, topic, assets, streams):
+        for name in getattr(module, "REPORTS", ()):
+            jobs[name] = getattr(module, name)
+    return jobs
+
+
 def _trigger(text: str) -> dict:
     return {"availableNow": True} if text == "availableNow" else {"processingTime": text}
 
@@ -113,6 +130,8 @@ def main(argv: list[str] | None = None) -> None:
         from spindle.streaming.jobs import run_to_completion, start_landing
         run_to_completion(start_landing(_source(spark, a, True), a.output, a.checkpoint, a.quarantine,
                                         _trigger(a.trigger)))
+    elif a.job == "report":
+        _reports()[a.name](spark, a.tables).write.mode(a.mode).parquet(a.output)
     elif a.job == "load-topic":
         from spindle.sources.generate import load_topic
         load_topic(spark, a.n, a.output, fmt="kafka" if a.servers else "parquet", servers=a.servers,

@@ -140,3 +140,13 @@ def hash_first_seen_across_sources(spark: SparkSession, tables_dir: str) -> Data
              .otherwise(F.lit("both")))
     return both.select("file_md5", "scan_lines", "first_scan_day", "messages", "first_message",
                        first.alias("first_source"))
+
+
+#: Jobs runnable by name from the command line (``spindle report <name>``).
+REPORTS = (
+    "scan_lines_matching_indicators",
+    "asset_activity_overview",
+    "inventory_site_moves",
+    "late_scan_observations",
+    "hash_first_seen_across_sources",
+)

@@ -279,3 +279,22 @@ def enriched_row_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (lk.join(sizes, "key", "left")
             .select("path", "line_no", "key", n.cast("bigint").alias("main_count"),
                     row_bytes.cast("bigint").alias("row_bytes")))
+
+
+#: Jobs runnable by name from the command line (``spindle report <name>``).
+REPORTS = (
+    "drop_header_lines",
+    "split_key_value",
+    "line_validation_report",
+    "cogroup_main_lookup",
+    "lookup_join_nested_rows",
+    "lookup_join_pair_rows",
+    "enrichment_key_coverage",
+    "main_keys_without_lookup",
+    "lookup_rows_without_main",
+    "duplicate_main_lines",
+    "hot_main_keys",
+    "near_miss_join_keys",
+    "lookup_key_versions",
+    "enriched_row_sizes",
+)

@@ -100,3 +100,11 @@ def filter_stream_in_runs(spark: SparkSession, source_dir: str, work: str, add_m
     src = read_topic(spark, source_dir, stream=True, files_per_trigger=1)
     J.run_to_completion(J.start_filter_stream(src, ck, output=out))
     return spark.read.parquet(out).select("key", "value")
+
+
+#: Jobs runnable by name from the command line (``spindle report <name>``).
+REPORTS = (
+    "asset_last_seen",
+    "events_per_window_by_type",
+    "matches_per_window",
+)

@@ -316,3 +316,33 @@ def window_match_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def host_match_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches completing two or more distinct matches from one asset within 10 minutes."""
     return P.host_bursts(indicator_candidates(spark, tables_dir, ["key", "value", "timestamp"], PREDICATE_FIELDS))
+
+
+#: Jobs runnable by name from the command line (``spindle report <name>``).
+REPORTS = (
+    "decode_event_payloads",
+    "corrupt_payload_quarantine",
+    "time_keyed_messages",
+    "assign_event_windows",
+    "match_indicators",
+    "indicator_near_misses",
+    "topic_partition_summary",
+    "event_field_profile",
+    "top_file_names_by_type",
+    "message_key_skew",
+    "payload_size_quantiles",
+    "approx_distinct_md5_by_type",
+    "approx_host_prevalence_by_file",
+    "rare_file_hashes",
+    "first_seen_file_hashes",
+    "matches_per_host",
+    "enrich_matches_with_lookup",
+    "ioc_table_matches",
+    "ioc_hit_counts",
+    "dedupe_redelivered_messages",
+    "late_messages",
+    "events_per_window_by_type_batch",
+    "matches_per_window_batch",
+    "window_match_spikes",
+    "host_match_bursts",
+)

@@ -60,3 +60,16 @@ def test_land_writes_every_readable_message_by_day(spark, data_dir, tmp_dir):
     landed = spark.read.parquet(out)
     assert landed.count() == readable and "day" in landed.columns
     assert spark.read.parquet(bad).count() == raw.count() - readable
+
+
+def test_report_runs_a_named_job(spark, data_dir, tmp_dir):
+    from spindle.plans.enrichment import hot_main_keys
+    out = os.path.join(tmp_dir, "hot")
+    main(["report", "hot_main_keys", "--tables", f"{data_dir}/sf0.001", "--output", out])
+    assert sorted(spark.read.parquet(out).collect()) == sorted(hot_main_keys(spark, f"{data_dir}/sf0.001").collect())
+
+
+def test_every_listed_report_is_a_job():
+    from spindle.cli import _reports
+    jobs = _reports()
+    assert len(jobs) >= 40 and all(callable(f) for f in jobs.values())
