@@ -174,7 +174,7 @@ def decode_binary_array(arr: pa.Array, n_fields: int, want: list[int] | None = N
 
 
 def _decoder(value_index: int, n_fields: int, want: list[int], names: list[str], strict: bool,
-             ident: list[int]):
+             ident: list[int], return_value: bool):
     def run(batches):
         for batch in batches:
             fields, status = decode_binary_array(batch.column(value_index), n_fields, want)
@@ -183,18 +183,21 @@ def _decoder(value_index: int, n_fields: int, want: list[int], names: list[str],
                 where = ", ".join(f"{batch.schema.names[i]}={batch.column(i)[bad].as_py()}" for i in ident)
                 raise UnreadablePayload(
                     f"unreadable payload ({status[bad].as_py()}) at {where or f'row {bad}'}")
-            cols = list(batch.columns) + fields + [status]
-            yield pa.RecordBatch.from_arrays(cols, names=list(batch.schema.names) + list(names) + [STATUS])
+            keep = [i for i in range(batch.num_columns) if return_value or i != value_index]
+            cols = [batch.column(i) for i in keep] + fields + [status]
+            yield pa.RecordBatch.from_arrays(cols, names=[batch.schema.names[i] for i in keep] + list(names)
+                                             + [STATUS])
     return run
 
 
 def decode_records(df: DataFrame, value: str = "value", fields: tuple[str, ...] = EVENT_FIELDS,
                    on_error: str = "skip", ident: tuple[str, ...] = ("partition", "offset"),
-                   select: list[str] | None = None) -> DataFrame:
+                   select: list[str] | None = None, keep_value: bool = True) -> DataFrame:
     """Add one string column per record field decoded from binary ``value``.
 
     Every field is checked; ``select`` limits the columns produced (default:
-    all ``fields``), so large fields a job does not use never leave the worker.
+    all ``fields``), so large fields a job does not use never leave the worker,
+    and with ``keep_value=False`` the payload column is not sent back either.
 
     ``on_error`` decides what happens to unreadable payloads:
 
@@ -214,12 +217,14 @@ def decode_records(df: DataFrame, value: str = "value", fields: tuple[str, ...]
         raise ValueError(f"unknown record fields {unknown}")
     names = [f for f in fields if f in select]
     want = [list(fields).index(f) for f in names]
-    out_schema = T.StructType(list(df.schema.fields)
+    passed = [f for f in df.schema.fields if keep_value or f.name != value]
+    out_schema = T.StructType(passed
                               + [T.StructField(f, T.StringType(), True) for f in names]
                               + [T.StructField(STATUS, T.StringType(), True)])
     idx = df.columns.index(value)
     ident_idx = [df.columns.index(c) for c in ident if c in df.columns]
-    out = df.mapInArrow(_decoder(idx, len(fields), want, names, on_error == "fail", ident_idx), out_schema)
+    out = df.mapInArrow(_decoder(idx, len(fields), want, names, on_error == "fail", ident_idx, keep_value),
+                        out_schema)
     if on_error == "keep":
         return out
     return out.where(F.col(STATUS).isNull()).drop(STATUS)

@@ -44,10 +44,8 @@ def decode_events(topic: DataFrame, on_error: str = "skip", keep: list[str] | No
     """
     keep = list(keep if keep is not None else ["partition", "offset"])
     cols = keep + (["value"] if "value" not in keep else [])
-    out = decode_records(topic.select(*cols), "value", EVENT_FIELDS, on_error, select=fields)
-    if "value" not in keep:
-        out = out.drop("value")
-    return out
+    return decode_records(topic.select(*cols), "value", EVENT_FIELDS, on_error, select=fields,
+                          keep_value="value" in keep)
 
 
 def _interval_us(size: str) -> int:
