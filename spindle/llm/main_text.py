@@ -119,7 +119,8 @@ def walk(page: str, drop: frozenset[int] = frozenset()) -> tuple[list[tuple[str,
         in_article_header = tag == "header" and above.main  # holds the article's title
         skip = above.skip or bool(role) or (tag in _ASIDE and not in_article_header) or key in drop
         above.children.append(style)
-        branch = not skip and tag in _BRANCHES and (bool(names) or tag != "div")
+        # Inside an article only named elements can be the site's; the others are its text.
+        branch = not skip and tag in _BRANCHES and (bool(names) or tag != "div" and not above.main)
         stack.append(_Node(tag, key, skip, above.main or tag in _MAIN, branch, len(blocks)))
     if at < len(page) and not stack[-1].skip:
         line.append(page[at:])
@@ -132,6 +133,8 @@ def walk(page: str, drop: frozenset[int] = frozenset()) -> tuple[list[tuple[str,
 def main_text(page: str | None, drop=None) -> str:
     """The page's article, one line a block; all of its remaining text if it marks no article."""
     blocks, _ = walk(page or "", frozenset(drop or ()))
+    if drop and not blocks:
+        blocks, _ = walk(page or "")
     article = [text for text, main in blocks if main]
     return "\n".join(article or [text for text, _ in blocks])
 
@@ -140,20 +143,24 @@ def unimportant_branches(pages: DataFrame, site: str = "site", page: str = "html
     """``site, branches``: keys of the branches to remove from each site's pages.
 
     A branch's importance is the entropy of its layouts and contents over the site's pages, to
-    the base of their number: 0 if all are alike, 1 if all differ.
+    the base of their number: 0 if all are alike, 1 if all differ. Pages of one site with the
+    same text count once, so that an article's copies don't make it look like a notice.
     """
 
     def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(s, *b) for s, h in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                    for b in set(walk(h or "")[1])]
-            columns = list(zip(*rows)) or [[], [], [], []]
+            rows = []
+            for name, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                blocks, found = walk(source or "")
+                copy = xxhash.xxh3_64_intdigest("\n".join(text for text, _ in blocks)) >> 1
+                rows.extend((name, copy, *branch) for branch in set(found))
+            columns = list(zip(*rows)) or [[], [], [], [], []]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.string())] + [pa.array(c, pa.int64()) for c in columns[1:]],
                 ["site", "branch", "layout", "content"])
 
     found = pages.select(F.col(site), F.col(page)) \
-        .mapInArrow(branches, "site string, branch long, layout long, content long")
+        .mapInArrow(branches, "site string, copy long, branch long, layout long, content long").distinct()
     features = found.select("site", "branch", F.inline(F.array(
         F.struct(F.lit(True).alias("is_layout"), F.col("layout").alias("feature")),
         F.struct(F.lit(False).alias("is_layout"), F.col("content").alias("feature")))))

@@ -120,12 +120,16 @@ def pack_documents(df: DataFrame, tokenizer, text: str = "text", doc_id: str = "
         "doc_tokens", "sequence_id", "offset")
 
 
+def pack_with_file(df: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``pack_documents`` with the word-level vocabulary of the tokenizer folder."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return pack_documents(df, share_tokenizer(df.sparkSession, os.path.join(folder, "word_bpe_49k.json")))
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, each piece's ids as a checksum.
 
     Columns ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
     """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    tokenizer = share_tokenizer(spark, os.path.join(folder, "word_bpe_49k.json"))
-    return pack_documents(documents(spark, tables_dir), tokenizer).select(
+    return pack_with_file(documents(spark, tables_dir), tokenizer_dir).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
