@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..plans.tables import table as read_table
@@ -18,6 +19,14 @@ def documents(spark, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``df``, picked by a hash of all their columns, so each run picks the same."""
+    key = F.xxhash64(*df.columns)
+    # Only hashes are put in order, never the rows themselves.
+    last = df.select(key.alias("key")).orderBy("key").limit(rows).agg(F.max("key")).first()[0]
+    return df.where(key <= last).limit(rows) if last is not None else df.limit(0)
+
+
 def add_columns(df: DataFrame, source: str, fields: str, compute: Callable[[pa.Array], Sequence],
                 keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``keep`` and new columns that ``compute`` derives from the column ``source``.

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .columns import add_columns, documents
+from .columns import add_columns, bounded_sample, documents
 from .words import text_bytes
 
 BUCKETS = 1 << 13  # that byte n-grams are hashed to
@@ -75,12 +75,12 @@ class LanguageModel:
 
 
 def train_languages(labelled: DataFrame, rows: int = TRAINING_ROWS, epochs: int = 60) -> LanguageModel:
-    """Fit the classifiers on at most ``rows`` rows of ``text, lang``, picked by a hash of the text.
+    """Fit the classifiers on at most ``rows`` of the rows ``doc_id, text, lang``, picked by a hash.
 
     Rows without text or language are passed over. With no rows left, every text is ``und``.
     """
-    sample = labelled.where("text is not null and lang is not null").select("text", "lang") \
-        .orderBy(F.xxhash64("text"), "lang").limit(rows).toArrow()
+    usable = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    sample = bounded_sample(usable, rows).orderBy("doc_id").select("text", "lang").toArrow()
     langs = sample["lang"].to_pylist()
     languages = sorted(set(langs))
     code = codewords(max(1, len(languages)))

@@ -10,10 +10,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..plans.tables import table
-from .columns import add_columns, documents
+from .columns import add_columns, bounded_sample, documents
 from .languages import fold
 from .words import text_bytes
 
@@ -116,13 +115,13 @@ class QualityNetwork:
 
 
 def train_quality(labelled: DataFrame, rows: int = TRAINING_ROWS) -> QualityNetwork:
-    """Fit a network on at most ``rows`` rows of ``text, quality``, picked by a hash of the text.
+    """Fit a network on at most ``rows`` of the rows ``doc_id, text, quality``, picked by a hash.
 
     Rows without a label are passed over; a null text counts as empty. With no rows the network
     gives every text 0.5.
     """
-    sample = labelled.where("quality is not null").select("text", "quality") \
-        .orderBy(F.xxhash64("text"), "quality").limit(rows).toArrow()
+    usable = labelled.where("quality is not null").select("doc_id", "text", "quality")
+    sample = bounded_sample(usable, rows).orderBy("doc_id").select("text", "quality").toArrow()
     network = QualityNetwork()
     if sample.num_rows:
         network.fit(sample["text"].combine_chunks(), sample["quality"].to_numpy().astype(np.float32))
@@ -142,7 +141,7 @@ def score_quality(df: DataFrame, network: QualityNetwork, text: str = "text", ke
 
 
 def labelled_documents(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """``text, quality`` of the labelled documents outside the held-out fold of five."""
+    """``doc_id, text, quality`` of the labelled documents outside the held-out fold of five."""
     docs = documents(spark, tables_dir) if docs is None else docs
     labels = table(spark, tables_dir, "labels").select("doc_id", "quality")
     return docs.select("doc_id", "text").where(fold("doc_id", 5) != 0).join(labels, "doc_id")

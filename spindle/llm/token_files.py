@@ -171,7 +171,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
             "start": pa.array([r[1] + first for r in rows], pa.int64()),
             "ids": pa.array([r[2].tobytes() for r in rows], pa.binary())})
 
-    spread = manifest.select("path", "first_id").repartition("path")
+    # A task for each file, which the few bytes of the manifest alone would not get.
+    spread = manifest.select("path", "first_id").repartitionByRange(max(1, manifest.count()), "first_id")
     return spread.mapInArrow(read, "doc_id long, start long, ids binary")
 
 
