@@ -157,7 +157,7 @@ def unimportant_branches(pages: DataFrame, site: str = "site", page: str = "html
             columns = list(zip(*rows)) or [[], [], [], [], []]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.string())] + [pa.array(c, pa.int64()) for c in columns[1:]],
-                ["site", "branch", "layout", "content"])
+                ["site", "copy", "branch", "layout", "content"])
 
     found = pages.select(F.col(site), F.col(page)) \
         .mapInArrow(branches, "site string, copy long, branch long, layout long, content long").distinct()

@@ -265,7 +265,7 @@ def link_vectors(df: DataFrame, vector: str = "embedding", vec_id: str = "vec_id
         return pa.table({"path": [path], "length": pa.array([vectors[0].shape[1]], pa.int32())})
 
     good.select("id", "v", F.size("v").alias("length"), F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard")) \
-        .groupBy("length", "shard").applyInArrow(lambda t: build(iter(t.select(["id", "v"]).to_batches())),
+        .repartition(shards, "length", "shard").groupBy("length", "shard").applyInArrow(lambda t: build(iter(t.select(["id", "v"]).to_batches())),
                                                  "path string, length int").write.parquet(f"{folder}/manifest")
     # One short row a shard; files of task attempts that were lost are not among them.
     graphs = [(r.path, r.length) for r in spark.read.parquet(f"{folder}/manifest").collect()]
@@ -290,7 +290,9 @@ def link_vectors(df: DataFrame, vector: str = "embedding", vec_id: str = "vec_id
                                              ["id", "n", "groups"])
 
     found = f"{folder}/found"
-    good.dropDuplicates(["id"]).mapInArrow(search, "id long, n long, groups array<long>").write.parquet(found)
+    # Searching costs far more than the few bytes of a vector suggest, hence the fixed number of tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    good.dropDuplicates(["id"]).repartition(tasks, "id").mapInArrow(search, "id long, n long, groups array<long>").write.parquet(found)
     found = spark.read.parquet(found)
     components = connected_components(found.select(F.col("id").alias("a"), F.explode("groups").alias("b")))
     return rows.select("id").join(found.select("id", "n"), "id", "left") \
