@@ -35,7 +35,6 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--input-format", default="text", choices=["text", "parquet"])
     e.add_argument("--rejects")
     e.add_argument("--mode", default="errorifexists")
-    e.add_argument("--max-row-bytes", type=int, help="stop before writing if a row would be larger")
 
     def topic_args(q, stream: bool):
         q.add_argument("--source", help="file-backed topic (Parquet file or folder)")
@@ -107,15 +106,18 @@ def main(argv: list[str] | None = None) -> None:
     if a.job == "enrich":
         from spindle.plans.enrichment import enrich_files
         enrich_files(spark, a.main, a.lookup, a.output, fmt=a.format, input_format=a.input_format,
-                     rejects=a.rejects, mode=a.mode, max_row_bytes=a.max_row_bytes)
+                     rejects=a.rejects, mode=a.mode)
     elif a.job == "filter-batch":
         from spindle.plans.topic import filtered_messages
         from spindle.operators.events import (
             INDICATOR_EVENT_TYPE, PREDICATE_FIELDS, decode_events, leading_field_may_equal)
-        from spindle.sources.topic import offset_ranges_filter, write_topic
-        src = _source(spark, a, False)
+        from spindle.sources.topic import read_topic_ranges, write_topic
         if a.ranges:
-            src = src.where(offset_ranges_filter({int(k): tuple(v) for k, v in json.loads(a.ranges).items()}))
+            ranges = {int(k): tuple(v) for k, v in json.loads(a.ranges).items()}
+            src = read_topic_ranges(spark, a.source, ranges, fmt="kafka" if a.servers else "parquet",
+                                    servers=a.servers, topic=a.topic)
+        else:
+            src = _source(spark, a, False)
         src = src.where(leading_field_may_equal(INDICATOR_EVENT_TYPE))
         decoded = decode_events(src, "skip", ["partition", "offset", "timestamp", "value"], PREDICATE_FIELDS)
         write_topic(filtered_messages(decoded, reencode=False), a.output)

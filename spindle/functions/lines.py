@@ -33,7 +33,7 @@ def is_header(value: str | Column, prefix: str = HEADER_PREFIX) -> Column:
 
 def strip_trailing_separators(value: str | Column, sep: str = SEPARATOR) -> Column:
     """The line without its run of trailing separators (trailing empty fields)."""
-    return F.regexp_replace(_col(value), re.escape(sep) + r"+\z", "")
+    return F.rtrim(_col(value), F.lit(sep))
 
 
 def split_fields(value: str | Column, sep: str = SEPARATOR) -> Column:
@@ -42,7 +42,7 @@ def split_fields(value: str | Column, sep: str = SEPARATOR) -> Column:
 
 
 def field_count(value: str | Column, sep: str = SEPARATOR) -> Column:
-    """Number of fields after trailing empty fields are dropped.
+    """Number of fields after trailing empty fields are dropped, counted without splitting.
 
     The empty line counts as one field; a line of separators only has none.
     """
@@ -50,7 +50,7 @@ def field_count(value: str | Column, sep: str = SEPARATOR) -> Column:
     stripped = strip_trailing_separators(v, sep)
     return (F.when(v == "", F.lit(1))
             .when(stripped == "", F.lit(0))
-            .otherwise(F.size(F.split(stripped, re.escape(sep), -1)))).cast("int")
+            .otherwise(F.length(stripped) - F.length(F.replace(stripped, F.lit(sep), F.lit(""))) + 1)).cast("int")
 
 
 def line_key(fields: Column) -> Column:

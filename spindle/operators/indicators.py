@@ -3,17 +3,10 @@
 A rule names an event type, one event field and a LIKE pattern (``%`` any run,
 ``_`` one character, every other character literal, backslash included).
 
-The events are read once, whatever the rules look like:
-
-* When the rule table is small (its size is checked first), every rule becomes
-  one literal predicate in a single projection; Catalyst turns most of them
-  into equality, prefix, suffix or substring tests.
-* Otherwise each event is expanded into one row per field that exact rules
-  test, plus one row carrying the wildcard matches, and a single left join on
-  ``(event_type, field, value)`` finds the exact rules. Exact rules are plain
-  equality, so any number of them (a large hash feed) is handled by the join.
-  Wildcard rules are compiled inline while there are few of them, and matched
-  with a per-pair LIKE in a second join beyond that.
+The events are read once. Wildcard rules become literal predicates in one
+projection, which Catalyst turns into prefix, suffix or substring tests. Exact
+rules are plain equality: each event has one row per field that rules can name,
+and a join on ``(event_type, field, value)`` finds them, however many there are.
 """
 
 from __future__ import annotations
@@ -22,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import EVENT_FIELDS
-from .events import has_wildcard, like_literal, like_literal_col
+from .events import has_wildcard, like_literal
 
 RULE_COLUMNS = ["indicator_id", "event_type", "field", "pattern"]
 
@@ -42,50 +35,28 @@ def _inline_ids(rules: list) -> Column:
         for r in rules]))
 
 
-def _small(df: DataFrame, limit: int) -> list | None:
-    rows = df.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
-def match_rule_table(events: DataFrame, rules: DataFrame, ident: list[str] | None = None,
-                     max_inline_rules: int = 200) -> DataFrame:
+def match_rule_table(events: DataFrame, rules: DataFrame, ident: list[str] | None = None) -> DataFrame:
     """``ident..., indicator_id`` for every event and rule that match.
 
     ``events`` holds the decoded event fields plus the ``ident`` columns (by
     default ``partition, offset``); ``rules`` holds ``indicator_id, event_type,
     field, pattern``. A rule repeated under two ids yields two rows; a rule
-    naming an unknown field matches nothing.
+    naming an unknown field matches nothing. Wildcard rules are read by the
+    driver to build their predicates; they are written by hand and few.
     """
     ident = list(ident or ["partition", "offset"])
     rules = rules.select(*RULE_COLUMNS).where(F.col("field").isin(list(EVENT_FIELDS)))
-    inline = _small(rules, max_inline_rules)
-    if inline is not None:
-        ids = _inline_ids(inline)
-        return events.select(*ident, F.explode(ids).alias("indicator_id"))
-
-    exact = rules.where(~has_wildcard(F.col("pattern")))
-    wild = rules.where(has_wildcard(F.col("pattern")))
-    wild_inline = _small(wild, max_inline_rules)
-    tested = [r[0] for r in exact.select("field").distinct().collect()]
+    exact = rules.where(~has_wildcard(F.col("pattern"))).withColumnRenamed("pattern", "fval")
+    wild = rules.where(has_wildcard(F.col("pattern"))).collect()
     carried = [c for c in ident if c != "event_type"]
-    pairs = [F.struct(F.lit(f).alias("field"), F.col(f).alias("fval")) for f in tested]
-    pairs.append(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("fval")))
-    rows = events.select(*carried, "event_type",
-                         (_inline_ids(wild_inline) if wild_inline is not None else _no_ids()).alias("_wild"),
-                         F.explode(F.array(*pairs)).alias("_fv"))
-    rows = rows.select(*carried, "event_type", "_wild", F.col("_fv.field").alias("field"),
-                       F.col("_fv.fval").alias("fval"))
-    joined = rows.join(exact.withColumnRenamed("pattern", "fval"), ["event_type", "field", "fval"], "left")
-    ids = F.concat(F.when(F.col("field").isNull(), F.col("_wild")).otherwise(_no_ids()),
-                   F.when(F.col("indicator_id").isNotNull(), F.array("indicator_id")).otherwise(_no_ids()))
-    hits = joined.select(*ident, F.explode(ids).alias("indicator_id"))
-    if wild_inline is not None:
-        return hits
-    field_rows = events.select(*carried, "event_type", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f).alias("fval")) for f in EVENT_FIELDS])).alias("_fv"))
-    field_rows = field_rows.select(*carried, "event_type", F.col("_fv.field").alias("field"),
-                                   F.col("_fv.fval").alias("fval"))
-    wild_hits = (field_rows.join(wild, ["event_type", "field"])
-                 .where(F.like(F.col("fval"), like_literal_col(F.col("pattern"))))
-                 .select(*ident, "indicator_id"))
-    return hits.unionByName(wild_hits)
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("fval"), _no_ids().alias("_wild"))
+                       for f in EVENT_FIELDS])
+    # Wildcard hits ride on a row of their own, whose value no rule and no other event shares.
+    hit = F.array(F.struct(F.lit("").alias("field"), F.xxhash64(*ident).cast("string").alias("fval"),
+                           F.col("_ids").alias("_wild")))
+    rows = (events.withColumn("_ids", _inline_ids(wild))
+            .select(*carried, "event_type",
+                    F.inline(F.when(F.size("_ids") > 0, F.concat(fields, hit)).otherwise(fields))))
+    joined = rows.join(exact, ["event_type", "field", "fval"], "left")
+    ids = F.when(F.col("indicator_id").isNotNull(), F.array("indicator_id")).otherwise(F.col("_wild"))
+    return joined.select(*ident, F.explode(ids).alias("indicator_id"))

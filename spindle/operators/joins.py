@@ -5,20 +5,16 @@
   main values with its key (empty when there are none); main keys without a
   lookup line produce nothing.
 * :func:`lookup_join_pairs` -- the flat form: one row per matching main and
-  lookup line, with hot keys spread over several tasks.
+  lookup line.
 
 Lists are sorted by code point so results do not depend on partitioning.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 
 def cogroup(main: DataFrame, lookup: DataFrame, key: str = "key", value: str = "val") -> DataFrame:
     """One row per key of either side: ``key, main_vals, lookup_vals``.
@@ -65,52 +61,9 @@ def render_enriched(key: Column, main_vals: Column, lookup_val: Column) -> Colum
     return F.concat(key, F.lit(", ["), F.array_join(main_vals, ", "), F.lit("],"), lookup_val)
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> list | None:
-    """Keys holding at least ``min_rows`` rows, or None when more than ``max_keys``.
-
-    The result is an aggregate whose size is checked before it is used, so it
-    can be broadcast safely.
-    """
-    rows = (df.groupBy(key).count().where(F.col("count") >= min_rows)
-            .select(key).limit(max_keys + 1).collect())
-    if len(rows) > max_keys:
-        return None
-    return [r[0] for r in rows]
-
-
-def salted_join(big: DataFrame, small: DataFrame, key: str, salt_by: list[str],
-                hot: list, buckets: int) -> DataFrame:
-    """Inner equi-join on ``key`` with the ``hot`` keys spread over ``buckets`` tasks.
-
-    Rows of a hot key on the big side get a salt from a hash of ``salt_by``
-    (deterministic, so a retried task sees the same salt); the small side's rows
-    for those keys are repeated once per salt value. Other keys join as usual.
-    """
-    if not hot:
-        return big.join(small, key)
-    is_hot = F.col(key).isin(hot)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*salt_by), F.lit(buckets))).otherwise(F.lit(0))
-    fan = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    b = big.withColumn("_salt", salt.cast("int"))
-    s = small.withColumn("_salt", F.explode(fan.cast("array<int>")))
-    return b.join(s, [key, "_salt"]).drop("_salt")
-
-
-def lookup_join_pairs(main: DataFrame, lookup: DataFrame, key: str = "key",
-                      salt_by: list[str] | None = None, hot_min_rows: int | None = 1_000_000,
-                      max_hot_keys: int = 10_000, buckets: int = 64) -> DataFrame:
+def lookup_join_pairs(main: DataFrame, lookup: DataFrame, key: str = "key") -> DataFrame:
     """One row per matching main and lookup line (an inner join on ``key``).
 
-    Keys with at least ``hot_min_rows`` main lines are salted over ``buckets``
-    tasks (see :func:`salted_join`); finding them costs one aggregation over
-    the main side. With ``hot_min_rows=None``, or more than ``max_hot_keys`` hot
-    keys, the plain join is used and adaptive skew handling splits hot tasks.
+    Adaptive execution splits the tasks of keys with very many lines.
     """
-    if hot_min_rows is None:
-        return main.join(lookup, key)
-    salt_by = salt_by or [c for c in main.columns if c != key]
-    hot = hot_keys(main, key, hot_min_rows, max_hot_keys)
-    if hot is None:
-        log.warning("more than %d hot keys; relying on adaptive skew join", max_hot_keys)
-        return main.join(lookup, key)
-    return salted_join(main, lookup, key, salt_by, hot, buckets)
+    return main.join(lookup, key)

@@ -42,8 +42,8 @@ def extract_key_value(df: DataFrame, value: str = "value", sep: str = L.SEPARATO
     keep = list(keep or [])
     parts = L.split_fields(value, sep)
     out = (drop_headers(df, value)
+           .where(L.field_count(value, sep) > width)
            .select(*keep, parts.alias("_fields"))
-           .where(F.size("_fields") > width)
            .select(*keep, L.line_key(F.col("_fields")).alias("key"),
                    L.line_value(F.col("_fields"), width, sep).alias("val")))
     return out

@@ -48,34 +48,18 @@ def rejected_report(main: DataFrame, lookup: DataFrame) -> DataFrame:
                                                        "value", "fields")))
 
 
-class RowTooLarge(ValueError):
-    """Raised before writing when an enrichment row would exceed the allowed size."""
-
-
-def oversized_keys(main: DataFrame, lookup: DataFrame, max_row_bytes: int) -> list:
-    """``(key, bytes)`` of rendered rows above ``max_row_bytes`` (at most 20), from per-key sums."""
-    sizes = (main.join(lookup.select("key"), "key", "left_semi").groupBy("key")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("val")).alias("b")))
-    longest = lookup.groupBy("key").agg(F.max(F.octet_length("val")).alias("lv"))
-    row = (F.octet_length("key") + 5 + F.col("b") + (F.col("n") - 1) * 2 + F.col("lv"))
-    big = sizes.join(longest, "key").select("key", row.alias("bytes")).where(F.col("bytes") > max_row_bytes)
-    return [(r["key"], r["bytes"]) for r in big.orderBy(F.col("bytes").desc()).limit(20).collect()]
-
-
 def enrich_files(spark: SparkSession, main: str, lookup: str, output: str, *, fmt: str = "parquet",
                  input_format: str = "parquet", rejects: str | None = None,
-                 mode: str = "errorifexists", max_row_bytes: int | None = None) -> str:
+                 mode: str = "errorifexists") -> str:
     """Run the enrichment from ``main`` and ``lookup`` locations into ``output``.
 
     ``fmt`` is ``parquet`` (one non-null string column ``row``) or ``text``
     (one LF-terminated line per row). Rejected lines never stop the job: when
-    ``rejects`` is given they are written there with their file and line, and a
-    per-file count is logged either way.
+    ``rejects`` is given they are written there with their file and line, and
+    counted in the log.
 
     Each row carries every scan value of its key, so one hot key makes one very
-    large row. With ``max_row_bytes`` set, row sizes are computed from per-key
-    sums first and the job stops before writing anything if a row would be
-    larger, naming the keys; rows are never cut short.
+    large row; :func:`enriched_row_sizes` tells their sizes beforehand.
     """
     if not output:
         raise ValueError("an output location is required")
@@ -83,10 +67,6 @@ def enrich_files(spark: SparkSession, main: str, lookup: str, output: str, *, fm
     lookup_df = read_lines(spark, lookup, input_format)
     main_kv_df = extract_key_value(main_df, keep=["path"])
     lookup_kv_df = extract_key_value(lookup_df, keep=["path"])
-    if max_row_bytes is not None:
-        big = oversized_keys(main_kv_df, lookup_kv_df, max_row_bytes)
-        if big:
-            raise RowTooLarge(f"enrichment rows over {max_row_bytes} bytes for keys {big}")
     rows = enriched_rows(main_kv_df, lookup_kv_df)
     if fmt == "parquet":
         write_parquet(rows, output, mode)
@@ -94,18 +74,10 @@ def enrich_files(spark: SparkSession, main: str, lookup: str, output: str, *, fm
         write_text_lines(rows, output, "row", mode)
     else:
         raise ValueError(f"unknown output format {fmt!r}")
-    bad = rejected_report(main_df, lookup_df)
     if rejects:
+        bad = rejected_report(main_df, lookup_df)
         write_parquet(bad, rejects, mode)
-        bad = spark.read.parquet(rejects)
-    per_file = bad.groupBy("input", "path").count()
-    summary = per_file.agg(F.count(F.lit(1)).alias("files"), F.sum("count").alias("lines")).first()
-    if summary["files"]:
-        log.warning("rejected %d lines in %d files%s", summary["lines"], summary["files"],
-                    f"; listed in {rejects}" if rejects else "")
-        if log.isEnabledFor(logging.DEBUG):
-            for r in per_file.orderBy(F.col("count").desc()).limit(100).collect():
-                log.debug("rejected %d lines of %s input %s", r["count"], r["input"], r["path"])
+        log.warning("rejected %d lines, listed in %s", spark.read.schema(bad.schema).parquet(rejects).count(), rejects)
     return output
 
 
@@ -178,7 +150,7 @@ def lookup_join_nested_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("lookup_path", "lookup_line_no", "key", "main_vals", "lookup_val"))
 
 
-def lookup_join_pair_rows(spark: SparkSession, tables_dir: str, hot_min_rows: int = 1_000_000) -> DataFrame:
+def lookup_join_pair_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per valid lookup line and valid main line with the same key."""
     mk = main_kv(spark, tables_dir).select(
         F.col("path").alias("main_path"), F.col("line_no").alias("main_line_no"), "key",
@@ -186,7 +158,7 @@ def lookup_join_pair_rows(spark: SparkSession, tables_dir: str, hot_min_rows: in
     lk = lookup_kv(spark, tables_dir).select(
         F.col("path").alias("lookup_path"), F.col("line_no").alias("lookup_line_no"), "key",
         F.col("val").alias("lookup_val"))
-    pairs = lookup_join_pairs(mk, lk, "key", salt_by=["main_path", "main_line_no"], hot_min_rows=hot_min_rows)
+    pairs = lookup_join_pairs(mk, lk, "key")
     return pairs.select("lookup_path", "lookup_line_no", "main_path", "main_line_no", "key", "main_val",
                         "lookup_val")
 
@@ -266,12 +238,11 @@ def lookup_key_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_row_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid lookup line: main list length and rendered row size in bytes.
 
-    Computed from per-key counts and byte sums, so a hot key costs no more than
-    any other.
+    Main lines are counted and summed per key before anything is joined, so only
+    one row per key and task is shuffled, also for a key with very many lines.
     """
     lk = lookup_kv(spark, tables_dir)
-    sizes = (main_kv(spark, tables_dir).join(lk.select("key"), "key", "left_semi")
-             .groupBy("key").agg(F.count(F.lit(1)).alias("main_count"),
+    sizes = (main_kv(spark, tables_dir).groupBy("key").agg(F.count(F.lit(1)).alias("main_count"),
                                  F.sum(F.octet_length("val")).alias("main_bytes")))
     n = F.coalesce(F.col("main_count"), F.lit(0))
     list_bytes = F.coalesce(F.col("main_bytes"), F.lit(0)) + F.greatest(n - 1, F.lit(0)) * 2

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..schemas import EVENT_COLUMNS
 from ..session import work_path
+from ..sources.lines import read_written
 from ..sources.topic import read_topic
 from ..streaming import jobs as J
 from ..streaming.upserts import read_merged
@@ -34,7 +36,7 @@ def filter_indicator_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "filter-stream")
     J.run_to_completion(J.start_filter_stream(topic_stream(spark, tables_dir), out + "/checkpoint",
                                               output=out + "/topic", quarantine=out + "/quarantine"))
-    return spark.read.parquet(out + "/topic").select("key", "value")
+    return read_written(spark, out + "/topic", "key binary, value binary")
 
 
 def stream_sql_user_query(spark: SparkSession, tables_dir: str, query: str | None = None) -> DataFrame:
@@ -51,7 +53,7 @@ def stream_sql_user_query(spark: SparkSession, tables_dir: str, query: str | Non
     J.run_to_completion(J.start_filter_stream(topic_stream(spark, tables_dir), out + "/checkpoint",
                                               output=out + "/topic", query=query, window_time="timestamp",
                                               key_time="timestamp"))
-    return spark.read.parquet(out + "/topic").select("key", "value")
+    return read_written(spark, out + "/topic", "key binary, value binary")
 
 
 def land_topic_as_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,23 +61,24 @@ def land_topic_as_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "landed")
     J.run_to_completion(J.start_landing(topic_stream(spark, tables_dir), out + "/events", out + "/checkpoint",
                                         quarantine=out + "/quarantine"))
-    return spark.read.parquet(out + "/events").select(
-        "source_partition", "source_offset", "host_key", "timestamp", "day", "event_type", "action_file_name",
-        "action_file_md5", "action_register_key_name", "action_register_data")
+    return read_written(spark, out + "/events", "source_partition int, source_offset long, host_key string, "
+                        f"timestamp timestamp, day date, {EVENT_COLUMNS}")
 
 
 def asset_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each asset's latest message, merged from the stream micro-batch by micro-batch."""
     out = work_path(spark, "last-seen")
     J.run_to_completion(J.start_last_seen(topic_stream(spark, tables_dir), out + "/table", out + "/checkpoint"))
-    return read_merged(spark, out + "/table", ["host_key"])
+    return read_merged(spark, out + "/table", ["host_key"], "host_key string, last_seen timestamp, "
+                       "last_partition int, last_offset long, messages long")
 
 
 def events_per_window_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable events per 5-second window and event type, counted by a stream."""
     out = work_path(spark, "window-counts")
     J.run_to_completion(J.start_window_counts(topic_stream(spark, tables_dir), out + "/table", out + "/checkpoint"))
-    return read_merged(spark, out + "/table", ["window_start", "window_end", "event_type"])
+    return read_merged(spark, out + "/table", ["window_start", "window_end", "event_type"],
+                       "window_start timestamp, window_end timestamp, event_type string, messages long")
 
 
 def matches_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +86,8 @@ def matches_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "match-windows")
     J.run_to_completion(J.start_match_window_counts(topic_stream(spark, tables_dir), out + "/table",
                                                     out + "/checkpoint"))
-    per_key = read_merged(spark, out + "/table", ["window_start", "window_end", "key"])
+    per_key = read_merged(spark, out + "/table", ["window_start", "window_end", "key"],
+                          "window_start timestamp, window_end timestamp, key binary, matches long")
     return J.matches_per_window_from(per_key)
 
 
@@ -99,7 +103,7 @@ def filter_stream_in_runs(spark: SparkSession, source_dir: str, work: str, add_m
     add_more()
     src = read_topic(spark, source_dir, stream=True, files_per_trigger=1)
     J.run_to_completion(J.start_filter_stream(src, ck, output=out))
-    return spark.read.parquet(out).select("key", "value")
+    return read_written(spark, out, "key binary, value binary")
 
 
 #: Jobs runnable by name from the command line (``spindle report <name>``).

@@ -22,11 +22,15 @@ from ..operators.indicators import match_rule_table
 from ..operators.positions import position_code, position_offset, position_partition
 from ..operators.ranking import top_k
 from ..operators.sequence import max_before
-from ..schemas import EVENT_FIELDS
+from ..schemas import EVENT_COLUMNS, EVENT_FIELDS
 from ..session import work_path
+from ..sources.lines import read_written
 from ..sources.topic import read_topic, read_topic_ranges, write_topic
 from .tables import lookup_kv, table, table_path
 
+#: Columns of an output topic that tells where each message came from.
+FILTERED_COLUMNS = "source_partition int, source_offset long, key binary, value binary"
+
 
 def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The action topic as a table, with Kafka's columns."""
@@ -66,7 +70,7 @@ def decode_event_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     (events(spark, tables_dir, ["partition", "offset"], on_error="keep")
      .withColumn("readable", F.col(STATUS).isNull())
      .write.partitionBy("readable").parquet(out))
-    return spark.read.parquet(out + "/readable=true").select("partition", "offset", *EVENT_FIELDS)
+    return read_written(spark, out + "/readable=true", f"partition int, offset long, {EVENT_COLUMNS}")
 
 
 def unreadable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +84,7 @@ def corrupt_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     """Unreadable messages written to a quarantine table and read back."""
     out = work_path(spark, "quarantine")
     unreadable_messages(spark, tables_dir).write.parquet(out)
-    return spark.read.parquet(out)
+    return read_written(spark, out, "partition int, offset long, host_key string, value binary, reason string")
 
 
 def decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +155,7 @@ def filter_indicator_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "filtered-topic")
     msgs = filtered_messages(indicator_candidates(spark, tables_dir, ["partition", "offset", "timestamp"]))
     write_topic(msgs, out)
-    return spark.read.parquet(out).select("source_partition", "source_offset", "key", "value")
+    return read_written(spark, out, FILTERED_COLUMNS)
 
 
 def full_offset_ranges(spark: SparkSession, tables_dir: str) -> dict[int, tuple[int, int]]:
@@ -166,7 +170,7 @@ def replay_ranges(spark: SparkSession, location: str, ranges: dict[int, tuple[in
     part = read_topic_ranges(spark, location, ranges).where(leading_field_may_equal(INDICATOR_EVENT_TYPE))
     decoded = decode_events(part, "skip", ["partition", "offset", "timestamp", "value"], PREDICATE_FIELDS)
     write_topic(filtered_messages(decoded, reencode=False), output)
-    return spark.read.parquet(output).select("source_partition", "source_offset", "key", "value")
+    return read_written(spark, output, FILTERED_COLUMNS)
 
 
 def replay_offset_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,7 +260,10 @@ def enrich_matches_with_lookup(spark: SparkSession, tables_dir: str) -> DataFram
     m = matching(indicator_candidates(spark, tables_dir, ["partition", "offset", "key"], PREDICATE_FIELDS))
     m = m.select("partition", "offset", host_key("key").alias("host_key"), "action_file_name", "action_file_md5")
     inv = lookup_kv(spark, tables_dir).select(F.col("key").alias("host_key"), F.col("val").alias("lookup_val"))
-    return m.join(inv, "host_key", "left").select(
+    # Messages without a key can match nothing; joined, they would all meet in one task.
+    joined = m.where("host_key is not null").join(inv, "host_key", "left")
+    keyless = m.where("host_key is null").withColumn("lookup_val", F.lit(None).cast("string"))
+    return joined.unionByName(keyless).select(
         "partition", "offset", "host_key", "action_file_name", "action_file_md5", "lookup_val")
 
 
@@ -269,6 +276,26 @@ def ioc_table_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_rule_table(events(spark, tables_dir), table(spark, tables_dir, "ioc_patterns"))
 
 
+def active_rule_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per event that rules in force at its time match.
+
+    A rule is in force from ``added_at`` until its ``expires_at``, if it has one. Redeliveries
+    (same key, value and time) are one event, told by its first copy's position. Returns
+    ``partition, offset, timestamp, severity, indicator_ids``.
+    """
+    rules = table(spark, tables_dir, "ioc_patterns")
+    terms = rules.select("indicator_id", "added_at").join(table(spark, tables_dir, "ioc_rule_terms"), "indicator_id", "left")
+    found = events(spark, tables_dir, ["partition", "offset", "key", "value", "timestamp"]) \
+        .withColumn("record", F.sha2("value", 256)).drop("value")
+    hits = match_rule_table(found, rules, ["partition", "offset", "key", "record", "timestamp"]).join(terms, "indicator_id") \
+        .where((F.col("added_at") <= F.col("timestamp"))
+               & (F.col("expires_at").isNull() | (F.col("timestamp") < F.col("expires_at"))))
+    return hits.groupBy("key", "record", "timestamp").agg(
+        F.min(F.struct("partition", "offset")).alias("first"), F.max("severity").alias("severity"),
+        F.sort_array(F.collect_set("indicator_id")).alias("indicator_ids")) \
+        .select("first.partition", "first.offset", "timestamp", "severity", "indicator_ids")
+
+
 def ioc_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rule: hits, distinct assets and first hit; rules without hits included."""
     rules = table(spark, tables_dir, "ioc_patterns")
@@ -310,7 +337,7 @@ def matches_per_window_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_match_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """5-second windows with two or more matches, over five times the trailing hour's average per window."""
-    return P.match_spikes(indicator_candidates(spark, tables_dir, ["timestamp"], PREDICATE_FIELDS))
+    return P.match_spikes(indicator_candidates(spark, tables_dir, ["key", "value", "timestamp"], PREDICATE_FIELDS))
 
 
 def host_match_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,9 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+#: The event fields as a list of columns.
+EVENT_COLUMNS = ", ".join(f"{f} string" for f in EVENT_FIELDS)
+
 #: Columns of a text-line table: one row per line of a file.
 LINES_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),

@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that a job wrote; no rows if the job had none to write."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_text_lines(spark: SparkSession, root: str, name_glob: str = "*", line_sep: str = "\n") -> DataFrame:
     """Every line of every file at any depth under ``root`` whose name matches ``name_glob``.
 
@@ -44,12 +52,14 @@ def read_lines(spark: SparkSession, location: str, fmt: str = "parquet") -> Data
     """Lines as ``path, line_no, value``.
 
     ``fmt='parquet'`` reads a line table; ``fmt='text'`` reads text files (a glob
-    or folder), with ``line_no`` left null since Spark does not track it.
+    or folder), with ``line_no`` left null since Spark does not track it. Their
+    lines end at LF, CRLF or CR. Spark passes over files whose names begin with
+    ``_`` or ``.``.
     """
     if fmt == "parquet":
         return spark.read.parquet(location).select("path", "line_no", "value")
     if fmt == "text":
-        return (spark.read.option("lineSep", "\n").text(location)
+        return (spark.read.text(location)
                 .select(F.col("_metadata.file_path").alias("path"),
                         F.lit(None).cast("bigint").alias("line_no"), "value"))
     raise ValueError(f"unknown line format {fmt!r}")

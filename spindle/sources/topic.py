@@ -34,20 +34,25 @@ def read_topic(spark: SparkSession, location: str | None = None, *, stream: bool
                starting_offsets: str = "earliest", ending_offsets: str | None = None,
                files_per_trigger: int | None = None, group_id: str | None = None,
                max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
-               options: dict[str, str] | None = None) -> DataFrame:
+               partitions: list[int] | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Read a topic as a table or a stream, with Kafka's columns.
 
     ``fmt='kafka'`` uses Spark's Kafka source (``servers``, ``topic``,
     ``starting_offsets``; ``ending_offsets`` for a bounded read; ``group_id``
     for a fixed consumer group, which Spark otherwise generates;
     ``max_offsets_per_trigger`` to bound each micro-batch; ``min_partitions`` to
-    split large offset ranges over more tasks than the topic has partitions). ``fmt='parquet'``
+    split large offset ranges over more tasks than the topic has partitions;
+    ``partitions`` to read only those). ``fmt='parquet'``
     reads a file-backed topic at ``location``; as a stream it starts from the
     earliest data and picks up files added later, ``files_per_trigger`` at a time.
     """
     if fmt == "kafka":
         r = (spark.readStream if stream else spark.read).format("kafka")
-        r = r.option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+        r = r.option("kafka.bootstrap.servers", servers)
+        if partitions is None:
+            r = r.option("subscribe", topic)
+        else:  # offsets for some partitions only are accepted with these assigned
+            r = r.option("assign", json.dumps({topic: sorted(int(p) for p in partitions)}))
         r = r.option("startingOffsets", starting_offsets)
         if ending_offsets and not stream:
             r = r.option("endingOffsets", ending_offsets)
@@ -94,7 +99,7 @@ def read_topic_ranges(spark: SparkSession, location: str | None, ranges: dict[in
         df = read_topic(spark, fmt="kafka", servers=servers, topic=topic,
                         starting_offsets=kafka_offsets_json(topic, {p: s for p, (s, _) in ranges.items()}),
                         ending_offsets=kafka_offsets_json(topic, {p: e for p, (_, e) in ranges.items()}),
-                        min_partitions=min_partitions)
+                        min_partitions=min_partitions, partitions=list(ranges))
         return df
     return read_topic(spark, location).where(offset_ranges_filter(ranges))
 

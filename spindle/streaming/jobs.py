@@ -220,8 +220,10 @@ def start_window_counts(source: DataFrame, table: str, checkpoint: str, window:
     events = decode_events(source, "skip", ["timestamp"], ["event_type"])
     if watermark:
         events = events.withWatermark("timestamp", watermark)
-    d = assign_windows(events, "timestamp", window)
-    agg = d.groupBy("window_start", "window_end", "event_type").agg(F.count(F.lit(1)).alias("messages"))
+    # F.window keeps the watermark on the grouping key, which a computed start would not.
+    agg = (events.groupBy(F.window("timestamp", window).alias("w"), "event_type")
+           .agg(F.count(F.lit(1)).alias("messages"))
+           .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "messages"))
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
     return _trigger(w, trigger).start()
 
@@ -266,18 +268,15 @@ def start_template_load(stream: DataFrame, checkpoint: str, *, output: str | Non
     return _trigger(w.format("parquet"), trigger).start(output)
 
 
-def start_first_seen_hashes(source: DataFrame, table: str, checkpoint: str, watermark: str | None = None,
+def start_first_seen_hashes(source: DataFrame, table: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Keep, per non-empty file hash, its first sighting and message count, merged per micro-batch.
 
-    The state holds one row per distinct hash. ``watermark`` bounds it (hashes
-    idle for longer are finalized and evicted; later sightings of them are
-    dropped); without it nothing is dropped. Read with ``read_merged(...,
+    The state holds one row per distinct hash, for as long as the stream runs:
+    a first sighting can't be known without all hashes seen. Read with ``read_merged(...,
     ["action_file_md5"])``.
     """
     d = decode_events(source, "skip", ["partition", "offset", "key", "timestamp"], ["action_file_md5"])
-    if watermark:
-        d = d.withWatermark("timestamp", watermark)
     first = F.min(F.struct("timestamp", "partition", "offset", "key")).alias("f")
     agg = (d.where(F.col("action_file_md5") != "").groupBy("action_file_md5")
            .agg(first, F.count(F.lit(1)).alias("messages"))

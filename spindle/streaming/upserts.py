@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.lines import read_written
+
 BATCH_COLUMN = "batch"
 
 
@@ -33,9 +35,13 @@ def merger(table: str):
     return run
 
 
-def read_merged(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The latest row per key: the one written by the highest batch id."""
-    log = spark.read.parquet(table)
+def read_merged(spark: SparkSession, table: str, keys: list[str], schema: str | None = None) -> DataFrame:
+    """The latest row per key: the one written by the highest batch id.
+
+    With ``schema`` (the columns that the stream writes) a stream that has written nothing
+    yet gives no rows instead of an error.
+    """
+    log = read_written(spark, table, f"{schema}, {BATCH_COLUMN} long") if schema else spark.read.parquet(table)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col("_row." + c).alias(c) for c in values])

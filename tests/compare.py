@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("main_text", "lookup_text", "action_topic", "ioc_patterns")
+TABLES = ("main_text", "lookup_text", "action_topic", "ioc_patterns", "ioc_rule_terms", "inventory_days")
 
 
 def duck(tables_dir: str):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from spindle.plans import deltas
 from spindle.plans import enrichment as E
 from spindle.plans.reference_sql import sql_text
 
@@ -24,6 +25,7 @@ JOBS = {
     "lookup_key_versions": E.lookup_key_versions,
     "enriched_row_sizes": E.enriched_row_sizes,
     "enriched_rows": E.enrich_main_with_lookup,
+    "enrichment_delta": deltas.enrichment_delta,
 }
 
 
@@ -39,11 +41,3 @@ def test_text_output_equals_parquet_output(spark, data_dir):
     a = sorted(r.row for r in E.enrich_main_with_lookup_text(spark, tables).collect())
     b = sorted(r.row for r in E.enrich_main_with_lookup(spark, tables).collect())
     assert a == b
-
-
-def test_salted_pairs_equal_plain_pairs(spark, data_dir):
-    """Forcing every key with 20+ lines onto the salted path changes nothing."""
-    tables = f"{data_dir}/sf0.001"
-    salted = E.lookup_join_pair_rows(spark, tables, hot_min_rows=20)
-    plain = E.lookup_join_pair_rows(spark, tables)
-    assert sorted(salted.collect()) == sorted(plain.collect())

@@ -39,11 +39,11 @@ def brute(main_rows, lookup_rows):
     return m
 
 
-def test_salted_pairs_are_exact(spark, hot_inputs):
+def test_pairs_are_exact(spark, hot_inputs):
     main, lookup = hot_inputs
     mk = main.select(F.col("path").alias("mp"), F.col("line_no").alias("ml"), "key", F.col("val").alias("mv"))
     lk = lookup.select(F.col("path").alias("lp"), F.col("line_no").alias("ll"), "key", F.col("val").alias("lv"))
-    got = Counter(tuple(r) for r in lookup_join_pairs(mk, lk, "key", ["mp", "ml"], hot_min_rows=500, buckets=16)
+    got = Counter(tuple(r) for r in lookup_join_pairs(mk, lk, "key")
                   .select("key", "ml", "ll").collect())
     by_key = brute(main.collect(), [])
     want = Counter((r.key, m.line_no, r.line_no) for r in lookup.collect() for m in by_key.get(r.key, []))
@@ -75,10 +75,11 @@ def test_row_sizes_and_coverage_are_exact(spark, tmp_dir):
     assert (top.key, top.main_lines) == ("hot", 1000) and abs(top.share - 1000 / 3000) < 1e-12
 
 
-def test_pairs_without_hot_key_detection_are_the_same(spark, hot_inputs):
-    main, lookup = hot_inputs
-    salted = lookup_join_pairs(main, lookup.withColumnRenamed("val", "lv").withColumnRenamed("path", "lp")
-                               .withColumnRenamed("line_no", "ll"), "key", ["path", "line_no"], hot_min_rows=500)
-    plain = lookup_join_pairs(main, lookup.withColumnRenamed("val", "lv").withColumnRenamed("path", "lp")
-                              .withColumnRenamed("line_no", "ll"), "key", hot_min_rows=None)
-    assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
+def test_row_sizes_count_scan_lines_before_shuffling_them(spark, data_dir):
+    from spindle.plans.enrichment import enriched_row_sizes
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = enriched_row_sizes(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "partial_count" in plan and plan.count("Join") == 1

@@ -56,6 +56,7 @@ def test_bounded_range_read_options():
                       min_partitions=64)
     opts = options(log)
     assert opts["minPartitions"] == "64"
+    assert opts["assign"] == '{"t": [0, 3]}' and "subscribe" not in opts
     assert opts["startingOffsets"] == kafka_offsets_json("t", {0: 10, 3: 5}) == '{"t": {"0": 10, "3": 5}}'
     assert opts["endingOffsets"] == '{"t": {"0": 20, "3": 6}}'
     assert ("read", ()) in log

@@ -133,20 +133,16 @@ def test_parquet_row_column_is_required(spark, tmp_dir):
     assert spark.read.parquet(out).where(F.col("row").isNull()).count() == 0
 
 
-def test_oversized_rows_stop_the_job_before_writing(spark, data_dir, tmp_dir):
-    from spindle.plans.enrichment import RowTooLarge, enriched_row_sizes, oversized_keys
-    tables = f"{data_dir}/sf0.001"
-    sizes = {r.key: r.row_bytes for r in enriched_row_sizes(spark, tables).collect()}
-    hot_key, hot_bytes = max(sizes.items(), key=lambda kv: kv[1])
-    main = extract_key_value(spark.read.parquet(f"{tables}/main_text.parquet"))
-    lookup = extract_key_value(spark.read.parquet(f"{tables}/lookup_text.parquet"))
-    assert [k for k, _ in oversized_keys(main, lookup, hot_bytes - 1)][0] == hot_key
-    assert oversized_keys(main, lookup, hot_bytes) == []
-    out = os.path.join(tmp_dir, "rows")
-    with pytest.raises(RowTooLarge):
-        enrich_files(spark, f"{tables}/main_text.parquet", f"{tables}/lookup_text.parquet", out,
-                     max_row_bytes=hot_bytes - 1)
-    assert not os.path.exists(out)
+def test_any_line_end_gives_the_same_lines(spark, tmp_dir):
+    from spindle.sources.lines import read_lines
+    text = "1,a,b,c,d\n1,a,b,c,\n\nkey,x,y,z,w\n2,e,f,g,h\n"  # made up for the test
+    found = []
+    for name, end in (("lf", "\n"), ("crlf", "\r\n"), ("cr", "\r")):
+        with open(os.path.join(tmp_dir, name + ".txt"), "wb") as f:
+            f.write(text.replace("\n", end).encode())
+        df = read_lines(spark, os.path.join(tmp_dir, name + ".txt"), "text")
+        found.append((sorted(r.val for r in extract_key_value(df).collect()), rejected_lines(df).count()))
+    assert found == [(["a,b,c,d", "e,f,g,h"], 2)] * 3
 
 
 _field = st.sampled_from(["", "a", "b", "key", "1", "01", " 1", "x y"])

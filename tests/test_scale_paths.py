@@ -1,14 +1,12 @@
-"""The hot-key and chunked code paths give the same rows as the plain ones."""
+"""Operators that spread or cut their work give the same rows as plain versions."""
 
 import random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spindle.operators.indicators import match_rule_table
-from spindle.operators.joins import salted_join
 from spindle.operators.ranking import top_k_per_group
 from spindle.operators.sequence import max_before
 from spindle.schemas import EVENT_FIELDS
@@ -24,14 +22,6 @@ def test_chunked_max_before_equals_brute_force(spark):
         assert got[(p, o)] == (max(earlier) if earlier else None)
 
 
-def test_salted_join_equals_plain_join(spark):
-    big = spark.createDataFrame([("hot" if i % 3 else f"k{i % 7}", i) for i in range(300)], "key string, i long")
-    small = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("k1", "c"), ("k9", "d")], "key string, s string")
-    plain = sorted(big.join(small, "key").collect())
-    salted = sorted(salted_join(big, small, "key", ["i"], ["hot"], 8).select("key", "i", "s").collect())
-    assert salted == plain
-
-
 def test_spread_top_k_equals_plain_top_k(spark):
     rnd = random.Random(3)
     rows = [("g" + str(rnd.randint(0, 2)), "n" + str(i), rnd.randint(1, 20)) for i in range(400)]
@@ -58,11 +48,10 @@ EVENTS = [
 EXPECTED = {(1, 1), (1, 2), (1, 6), (2, 3), (3, 4), (3, 5), (4, 5), (6, 8)}
 
 
-@pytest.mark.parametrize("inline", [200, 5, 0])
-def test_rule_matching_paths(spark, inline):
+def test_rule_matching(spark):
     events = spark.createDataFrame(EVENTS, "offset long, " + ", ".join(f"{f} string" for f in EVENT_FIELDS))
     rules = spark.createDataFrame(RULES, "indicator_id long, event_type string, field string, pattern string")
-    got = {(r.offset, r.indicator_id) for r in match_rule_table(events, rules, ["offset"], inline).collect()}
+    got = {(r.offset, r.indicator_id) for r in match_rule_table(events, rules, ["offset"]).collect()}
     assert got == EXPECTED
 
 
@@ -96,13 +85,12 @@ def _like(value, pattern):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.text(alphabet="ab%_\\.", max_size=5), min_size=1, max_size=8),
-       st.lists(st.text(alphabet="ab\\._", max_size=6), min_size=1, max_size=12),
-       st.sampled_from([200, 0]))
-def test_rule_matching_equals_plain_like(spark, patterns, values, inline):
+       st.lists(st.text(alphabet="ab\\._", max_size=6), min_size=1, max_size=12))
+def test_rule_matching_equals_plain_like(spark, patterns, values):
     rules = spark.createDataFrame([(i, "3", "action_file_name", p) for i, p in enumerate(patterns)],
                                   "indicator_id long, event_type string, field string, pattern string")
     events = spark.createDataFrame([(j, "3", v, "", "", "") for j, v in enumerate(values)],
                                    "offset long, " + ", ".join(f"{f} string" for f in EVENT_FIELDS))
-    got = sorted((r.offset, r.indicator_id) for r in match_rule_table(events, rules, ["offset"], inline).collect())
+    got = sorted((r.offset, r.indicator_id) for r in match_rule_table(events, rules, ["offset"]).collect())
     want = sorted((j, i) for j, v in enumerate(values) for i, p in enumerate(patterns) if _like(v, p))
     assert got == want

@@ -124,3 +124,33 @@ def test_window_counts_with_a_generous_watermark_equal_batch(spark, data_dir, tm
                                               watermark="30 days"))
     got = read_merged(spark, tmp_dir + "/t", ["window_start", "window_end", "event_type"])
     assert spark_rows(got) == spark_rows(T.events_per_window_by_type_batch(spark, tables))
+
+
+def test_a_watermark_evicts_old_windows(spark, data_dir, tmp_dir):
+    query = J.start_window_counts(S.topic_stream(spark, f"{data_dir}/sf0.001"), tmp_dir + "/t", tmp_dir + "/ck",
+                                  watermark="10 minutes")
+    J.run_to_completion(query)
+    assert sum(p["stateOperators"][0]["numRowsRemoved"] for p in query.recentProgress if p["stateOperators"]) > 0
+
+
+def test_a_topic_without_readable_messages_gives_no_rows(spark, data_dir, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from spindle.plans import topic as T
+    topic = spark.read.parquet(f"{data_dir}/sf0.001/action_topic.parquet").limit(20)
+    topic.withColumn("value", F.lit(None).cast("binary")).withColumn("key", F.lit(None).cast("binary")) \
+        .write.parquet(tmp_dir + "/action_topic.parquet")
+    for job in (S.matches_per_window, S.events_per_window_by_type, S.land_topic_as_parquet, S.asset_last_seen,
+                S.filter_indicator_stream, T.decode_event_payloads, T.filter_indicator_batch):
+        assert job(spark, tmp_dir).collect() == [], job.__name__
+
+
+def test_a_match_delivered_twice_is_no_spike(spark):
+    import datetime as dt
+
+    from spindle.operators.profiles import match_spikes
+    event = (b"1", b"x", dt.datetime(2026, 11, 3, 12), "3", "bad.exe", "")
+    schema = "key binary, value binary, timestamp timestamp, event_type string, action_file_name string, action_file_md5 string"
+    assert match_spikes(spark.createDataFrame([event, event], schema)).count() == 0
+    other = (b"2", b"y", *event[2:])
+    assert match_spikes(spark.createDataFrame([event, event, other], schema)).first().matches == 2

@@ -28,6 +28,7 @@ JOBS = {
     "matches_per_host": ("matches_per_host", T.matches_per_host),
     "enrich_matches_with_lookup": ("enrich_matches_with_lookup", T.enrich_matches_with_lookup),
     "ioc_table_matches": ("ioc_table_matches", T.ioc_table_matches),
+    "active_rule_alerts": ("active_rule_alerts", T.active_rule_alerts),
     "ioc_hit_counts": ("ioc_hit_counts", T.ioc_hit_counts),
     "dedupe_redelivered_messages": ("dedupe_redelivered_messages", T.dedupe_redelivered_messages),
     "late_messages": ("late_messages", T.late_messages),
