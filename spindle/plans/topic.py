@@ -8,6 +8,7 @@ are carried through the decoder.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from ..operators.sequence import max_before
 from ..schemas import EVENT_COLUMNS, EVENT_FIELDS
 from ..session import work_path
 from ..sources.lines import read_written
-from ..sources.topic import read_topic, read_topic_ranges, write_topic
+from ..sources.topic import TOPIC_COLUMNS, read_topic, read_topic_ranges, write_topic
 from .tables import lookup_kv, table, table_path
 
 #: Columns of an output topic that tells where each message came from.
@@ -93,6 +94,27 @@ def decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", *EVENT_FIELDS)
 
 
+def decode_strict_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show that a strict decode stops at unreadable payloads and passes readable ones unchanged.
+
+    The whole topic is decoded strictly first. That run has to fail if any payload is unreadable, and
+    to succeed otherwise; anything else is an error. The result is a strict decode of the readable messages.
+    """
+    has_unreadable = bool(unreadable_messages(spark, tables_dir).take(1))
+    try:
+        decode_strict(spark, tables_dir).write.format("noop").mode("overwrite").save()
+        failed = False
+    except PySparkException as e:
+        if "unreadable payload" not in str(e):
+            raise
+        failed = True
+    if failed != has_unreadable:
+        raise RuntimeError(f"strict decode {'failed' if failed else 'passed'}; unreadable payloads: {has_unreadable}")
+    readable = events(spark, tables_dir, TOPIC_COLUMNS, on_error="keep", fields=[]).where(F.col(STATUS).isNull())
+    return decode_events(readable.select(*TOPIC_COLUMNS), "fail", ["partition", "offset"]).select(
+        "partition", "offset", *EVENT_FIELDS)
+
+
 def encode_event_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable messages re-encoded: ``partition, offset, payload``."""
     return with_encoded_event(events(spark, tables_dir), "payload").select("partition", "offset", "payload")

@@ -10,6 +10,7 @@ from .compare import assert_same, duck
 
 JOBS = {
     "decode_event_payloads": ("decode_event_payloads", T.decode_event_payloads),
+    "decode_strict_failure": ("decode_event_payloads", T.decode_strict_failure),
     "unreadable_messages": ("unreadable_messages", T.corrupt_payload_quarantine),
     "encode_event_payloads": ("encoded_event_payloads", T.encode_event_payloads),
     "time_keyed_messages": ("time_keyed_messages", T.time_keyed_messages),
