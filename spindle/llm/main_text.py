@@ -23,6 +23,7 @@ from .columns import add_columns
 
 MIN_PAGES = 5  # of a site that hold a branch, before its statistics count
 LEAST_IMPORTANCE = 0.2
+SPREAD = 64  # tasks that the pages of one site can go to
 LAYOUT_SHARE = 0.1  # of a branch's importance; the rest is its content's
 
 #: Elements without a closing tag.
@@ -182,8 +183,11 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html", ke
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
     sited = pages.select(*[F.col(c) for c in keep], F.col(page).alias("_html"), host.alias("_site"))
-    removed = unimportant_branches(sited, "_site", "_html").withColumnRenamed("site", "_site")
-    ready = sited.join(removed, "_site", "left").withColumn("_page", F.struct("_html", "branches"))
+    # A large site's pages are spread over many tasks, each with a copy of the site's short list.
+    removed = unimportant_branches(sited, "_site", "_html").select(
+        F.col("site").alias("_site"), "branches", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
+    ready = sited.withColumn("_part", F.pmod(F.xxhash64("_html"), F.lit(SPREAD)).cast("int")) \
+        .join(removed, ["_site", "_part"], "left").withColumn("_page", F.struct("_html", "branches"))
 
     def compute(rows: pa.Array):
         texts = [main_text(r["_html"], r["branches"]) for r in rows.to_pylist()]
