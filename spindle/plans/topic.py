@@ -247,14 +247,14 @@ def payload_size_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
                     F.col("_q")[1].cast("bigint").alias("p99_bytes")))
 
 
-def approx_distinct_md5_by_type(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Messages and an HyperLogLog++ estimate of distinct non-empty hashes per event type."""
-    return P.distinct_hashes_by_type(events(spark, tables_dir, keep=[], fields=["event_type", "action_file_md5"]), rsd)
+def approx_distinct_md5_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and a HyperLogLog estimate of distinct non-empty hashes per event type."""
+    return P.distinct_hashes_by_type(events(spark, tables_dir, keep=[], fields=["event_type", "action_file_md5"]))
 
 
-def approx_host_prevalence_by_file(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_host_prevalence_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and an estimate of distinct sending assets per non-empty file name."""
-    return P.host_prevalence_by_file(events(spark, tables_dir, keep=["key"], fields=["action_file_name"]), "key", rsd)
+    return P.host_prevalence_by_file(events(spark, tables_dir, keep=["key"], fields=["action_file_name"]), "key")
 
 
 # --------------------------------------------------------------------------

@@ -53,7 +53,7 @@ def test_strict_decode_fails_on_the_topic(spark, data_dir):
         T.decode_strict(spark, f"{data_dir}/sf0.001").collect()
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_estimates_within_five_percent(spark, data_dir, scale):
     tables = f"{data_dir}/{scale}"
     con = duck(tables)
@@ -66,7 +66,7 @@ def test_distinct_estimates_within_five_percent(spark, data_dir, scale):
         assert abs(got[k] - v) <= 0.05 * v, (k, got[k], v)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_host_prevalence_within_five_percent(spark, data_dir, scale):
     tables = f"{data_dir}/{scale}"
     exact = {r.action_file_name: (r.m, r.h) for r in (
