@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.events import (
-    INDICATOR_EVENT_TYPE, PREDICATE_FIELDS, decode_events, host_key, indicator_predicate, leading_field_may_equal)
+    INDICATOR_EVENT_TYPE, PREDICATE_FIELDS, decode_events, host_key, indicator_predicate, leading_field_may_equal,
+    with_encoded_event)
 from ..operators.indicators import match_rule_table
+from ..session import work_path
+from ..sources.lines import read_written
+from ..sources.topic import write_topic
 from .tables import lookup_kv, main_kv, table
 from .topic import topic
 
@@ -26,6 +30,19 @@ def scan_file_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("").alias("action_register_data"), F.get(parts, 3).alias("seen_on"))
 
 
+def load_scans_into_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid scan line published to a topic table as a file event keyed by its asset.
+
+    The messages are those an agent would send, so the stream filter finds files on disk too.
+    Each keeps the ``path`` and ``line_no`` that it came from.
+    """
+    out = work_path(spark, "scan-topic")
+    messages = with_encoded_event(scan_file_events(spark, tables_dir), "payload")
+    write_topic(messages.select("path", "line_no", F.col("key").cast("binary").alias("key"),
+                                F.col("payload").alias("value")), out)
+    return read_written(spark, out, "path string, line_no long, key binary, value binary")
+
+
 def scan_lines_matching_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scan lines that an indicator rule matches, with the asset's inventory lines.
 
@@ -144,6 +161,7 @@ def hash_first_seen_across_sources(spark: SparkSession, tables_dir: str) -> Data
 
 #: Jobs runnable by name from the command line (``spindle report <name>``).
 REPORTS = (
+    "load_scans_into_topic",
     "scan_lines_matching_indicators",
     "asset_activity_overview",
     "inventory_site_moves",

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ..functions import lines as L
 from ..operators.joins import cogroup, lookup_join_nested, lookup_join_pairs, render_enriched
-from ..operators.lines import drop_headers, extract_key_value, rejected_lines, line_status
+from ..operators.lines import drop_headers, extract_key_value, line_status, rejected_lines, with_line_fields
 from ..session import work_path
-from ..sources.lines import read_lines, read_text_rows, write_parquet, write_text_lines
+from ..sources.delivered import read_delivered_lines
+from ..sources.lines import read_lines, read_text_rows, read_written, write_parquet, write_text_lines
 from ..schemas import ROW_SCHEMA
 from .tables import lookup_kv, lookup_lines, main_kv, main_lines
 
@@ -81,6 +82,21 @@ def enrich_files(spark: SparkSession, main: str, lookup: str, output: str, *, fm
     return output
 
 
+def ingest_files(spark: SparkSession, root: str, output: str, name_glob: str = "*.txt") -> DataFrame:
+    """Read delivered text files under ``root`` into ``path, key, val``, one row per valid line.
+
+    Any file name and any line ends will do. The lines are read and parsed once, and written to ``output``: rejected
+    ones, with their file, go to the folder ``rejected=true``.
+    """
+    lines = with_line_fields(drop_headers(read_delivered_lines(spark, root, name_glob)))
+    rejected = F.col("fields") <= L.VALUE_WIDTH
+    (lines.select("path", F.when(~rejected, F.col("key")).alias("key"), F.when(~rejected, F.col("val")).alias("val"),
+                  F.when(rejected, F.col("value")).alias("line"), rejected.alias("rejected"))
+     .write.partitionBy("rejected").parquet(output))
+    written = read_written(spark, output, "path string, key string, val string, line string, rejected boolean")
+    return written.where("not rejected").select("path", "key", "val")
+
+
 def enrich_main_with_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enrichment written as Parquet, read back as ``row``."""
     out = work_path(spark, "enriched")

@@ -367,6 +367,11 @@ def host_match_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.host_bursts(indicator_candidates(spark, tables_dir, ["key", "value", "timestamp"], PREDICATE_FIELDS))
 
 
+def registry_changes_after_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry changes on an asset within 10 minutes after an indicator match there."""
+    return P.registry_changes_after_match(events(spark, tables_dir, ["partition", "offset", "key", "value", "timestamp"]))
+
+
 #: Jobs runnable by name from the command line (``spindle report <name>``).
 REPORTS = (
     "decode_event_payloads",
@@ -394,4 +399,5 @@ REPORTS = (
     "matches_per_window_batch",
     "window_match_spikes",
     "host_match_bursts",
+    "registry_changes_after_match",
 )

@@ -364,3 +364,30 @@ def start_match_enrichment(source: DataFrame, inventory: DataFrame, output: str,
         "partition", "offset", "host_key", "action_file_name", "action_file_md5", "lookup_val")
     w = enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(w, trigger).start(output)
+
+
+def start_as_of_enrichment(source: DataFrame, lists: DataFrame, days: DataFrame, output: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Stream every event with the inventory lines that its asset had on the event's own day.
+
+    ``days`` holds the deliveries (``as_of, next_as_of``), one small row each; ``lists`` their lines per
+    asset (``as_of, key, inventory``). In force is the latest delivery up to the event's UTC day;
+    older ones never fill in. An asset without lines there, or an event without a key, gets an empty list.
+
+    The topic is read and decoded once: unreadable messages go to the folder ``readable=false`` of
+    ``output``, with their position, value and reason, and events to ``readable=true``.
+    """
+    decoded = decode_events(source, "keep", ["partition", "offset", "key", "value", "timestamp"])
+    day = utc_day("timestamp")
+    in_force = (F.col("as_of") <= day) & (F.col("next_as_of").isNull() | (day < F.col("next_as_of")))
+    dated = (decoded.withColumn("host_key", host_key("key"))
+             .join(F.broadcast(days.select("as_of", "next_as_of")), in_force, "left"))
+    readable = F.col(STATUS).isNull()
+    enriched = (dated.join(lists.withColumnRenamed("key", "host_key"), ["as_of", "host_key"], "left")
+                .select("partition", "offset", "host_key", "timestamp", *EVENT_FIELDS,
+                        F.coalesce("inventory", F.array().cast("array<string>")).alias("inventory"),
+                        F.when(~readable, F.col("value")).alias("value"), F.col(STATUS).alias("reason"),
+                        readable.alias("readable")))
+    w = (enriched.writeStream.format("parquet").partitionBy("readable")
+         .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _trigger(w, trigger).start(output)

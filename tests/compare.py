@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("main_text", "lookup_text", "action_topic", "ioc_patterns", "ioc_rule_terms", "inventory_days")
+TABLES = ("main_text", "lookup_text", "action_topic", "ioc_patterns", "ioc_rule_terms", "inventory_days",
+          "delivered_files")
 
 
 def duck(tables_dir: str):

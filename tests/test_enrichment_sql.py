@@ -2,7 +2,7 @@
 
 import pytest
 
-from spindle.plans import deltas
+from spindle.plans import assets, deltas, inventory
 from spindle.plans import enrichment as E
 from spindle.plans.reference_sql import sql_text
 
@@ -26,6 +26,8 @@ JOBS = {
     "enriched_row_sizes": E.enriched_row_sizes,
     "enriched_rows": E.enrich_main_with_lookup,
     "enrichment_delta": deltas.enrichment_delta,
+    "inventory_history": inventory.inventory_history,
+    "scan_messages": assets.load_scans_into_topic,
 }
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from spindle.plans import inventory
 from spindle.plans import topic as T
 from spindle.plans.reference_sql import sql_text
 
@@ -37,6 +38,8 @@ JOBS = {
     "matches_per_window": ("matches_per_window", T.matches_per_window_batch),
     "window_match_spikes": ("window_match_spikes", T.window_match_spikes),
     "host_match_bursts": ("host_match_bursts", T.host_match_bursts),
+    "registry_changes_after_match": ("registry_changes_after_match", T.registry_changes_after_match),
+    "enrich_events_as_of": ("enrich_events_as_of", inventory.enrich_events_as_of),
 }
 
 
