@@ -92,14 +92,15 @@ def matches_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_stream_in_runs(spark: SparkSession, source_dir: str, work: str, add_more) -> DataFrame:
-    """Run the streaming filter, stop it, let ``add_more()`` add input, and resume.
+    """Run the streaming filter, stop it with input left, let ``add_more()`` add some, and resume.
 
     Both runs share one checkpoint; the second starts from the offsets the
     first committed. Returns the output topic after both runs.
     """
     ck, out = work + "/checkpoint", work + "/topic"
     src = read_topic(spark, source_dir, stream=True, files_per_trigger=1)
-    J.run_to_completion(J.start_filter_stream(src, ck, output=out))
+    # Far apart, the triggers leave the files after the first one to the second run.
+    J.stop_after_first_batch(J.start_filter_stream(src, ck, output=out, trigger={"processingTime": "1 hour"}))
     add_more()
     src = read_topic(spark, source_dir, stream=True, files_per_trigger=1)
     J.run_to_completion(J.start_filter_stream(src, ck, output=out))

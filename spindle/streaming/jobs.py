@@ -16,6 +16,9 @@ from ..operators.profiles import rule_totals
 from ..schemas import EVENT_FIELDS
 from .upserts import merge_batch, merger
 
+#: Tasks over which a stream spreads the events of one asset and day where it joins the inventory.
+ASSET_SLICES = 16
+
 
 def utc_day(ts: str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
@@ -26,6 +29,13 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def _start_merging(changes: DataFrame, table: str, keys: list[str], checkpoint: str,
+                   trigger: dict | None) -> StreamingQuery:
+    """Merge each micro-batch's changed rows of a running aggregate into ``table``."""
+    w = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return _trigger(w.foreachBatch(merger(table, keys)), trigger).start()
+
+
 def start_quarantine(source: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                      name: str | None = None) -> StreamingQuery:
     """Stream unreadable messages (``partition, offset, host_key, value, reason``) to Parquet."""
@@ -203,8 +213,7 @@ def start_last_seen(source: DataFrame, table: str, checkpoint: str, trigger: dic
            .select("host_key", F.col("_last.timestamp").alias("last_seen"),
                    F.col("_last.partition").alias("last_partition"), F.col("_last.offset").alias("last_offset"),
                    "messages"))
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
-    return _trigger(w, trigger).start()
+    return _start_merging(agg, table, ["host_key"], checkpoint, trigger)
 
 
 def start_window_counts(source: DataFrame, table: str, checkpoint: str, window: str = WINDOW,
@@ -224,8 +233,7 @@ def start_window_counts(source: DataFrame, table: str, checkpoint: str, window:
     agg = (events.groupBy(F.window("timestamp", window).alias("w"), "event_type")
            .agg(F.count(F.lit(1)).alias("messages"))
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "messages"))
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
-    return _trigger(w, trigger).start()
+    return _start_merging(agg, table, ["window_start", "window_end", "event_type"], checkpoint, trigger)
 
 
 def start_match_window_counts(source: DataFrame, table: str, checkpoint: str, window: str = WINDOW,
@@ -239,8 +247,7 @@ def start_match_window_counts(source: DataFrame, table: str, checkpoint: str, wi
     d = decode_events(candidates, "skip", ["key", "timestamp"], PREDICATE_FIELDS).where(indicator_predicate())
     d = assign_windows(d, "timestamp", window)
     agg = d.groupBy("window_start", "window_end", "key").agg(F.count(F.lit(1)).alias("matches"))
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
-    return _trigger(w, trigger).start()
+    return _start_merging(agg, table, ["window_start", "window_end", "key"], checkpoint, trigger)
 
 
 def matches_per_window_from(per_key: DataFrame) -> DataFrame:
@@ -257,6 +264,16 @@ def run_to_completion(queries: list[StreamingQuery] | StreamingQuery) -> None:
             raise q.exception()
 
 
+def stop_after_first_batch(queries: list[StreamingQuery]) -> None:
+    """Stop running queries once each has finished a micro-batch; re-raise a failure."""
+    for q in queries:
+        while q.isActive and not q.recentProgress:
+            q.awaitTermination(0.1)
+        q.stop()
+        if q.exception():
+            raise q.exception()
+
+
 def start_template_load(stream: DataFrame, checkpoint: str, *, output: str | None = None, sink: str = "parquet",
                         servers: str | None = None, topic: str | None = None,
                         trigger: dict | None = None) -> StreamingQuery:
@@ -283,8 +300,7 @@ def start_first_seen_hashes(source: DataFrame, table: str, checkpoint: str,
            .select("action_file_md5", F.col("f.timestamp").alias("first_seen"),
                    F.col("f.partition").alias("first_partition"), F.col("f.offset").alias("first_offset"),
                    host_key("f.key").alias("first_host"), "messages"))
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
-    return _trigger(w, trigger).start()
+    return _start_merging(agg, table, ["action_file_md5"], checkpoint, trigger)
 
 
 def start_dedupe(source: DataFrame, table: str, checkpoint: str, watermark: str | None = None,
@@ -300,8 +316,7 @@ def start_dedupe(source: DataFrame, table: str, checkpoint: str, watermark: str
         d = d.withWatermark("timestamp", watermark)
     agg = d.groupBy("key", "value", "timestamp").agg(F.min(position_code()).alias("first_position"),
                                                        F.count(F.lit(1)).alias("copies"))
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
-    return _trigger(w, trigger).start()
+    return _start_merging(agg, table, ["key", "value", "timestamp"], checkpoint, trigger)
 
 
 def start_partition_summary(source: DataFrame, table: str, checkpoint: str,
@@ -321,8 +336,7 @@ def start_partition_summary(source: DataFrame, table: str, checkpoint: str,
            .select("partition", "messages", "min_offset", "max_offset",
                    (F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages")).alias("gaps"),
                    "min_timestamp", "max_timestamp", "unreadable"))
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
-    return _trigger(w, trigger).start()
+    return _start_merging(agg, table, ["partition"], checkpoint, trigger)
 
 
 def start_rule_hits(source: DataFrame, rules: DataFrame, table: str, checkpoint: str,
@@ -336,8 +350,7 @@ def start_rule_hits(source: DataFrame, rules: DataFrame, table: str, checkpoint:
     events = decode_events(source, "skip", ["partition", "offset", "key", "timestamp"])
     hits = match_rule_table(events, rules, ident=["partition", "offset", "key", "timestamp"])
     agg = hits.groupBy("indicator_id", "key").agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("t"))
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merger(table))
-    return _trigger(w, trigger).start()
+    return _start_merging(agg, table, ["indicator_id", "key"], checkpoint, trigger)
 
 
 def rule_hits_from(per_host: DataFrame, rules: DataFrame) -> DataFrame:
@@ -373,6 +386,7 @@ def start_as_of_enrichment(source: DataFrame, lists: DataFrame, days: DataFrame,
     ``days`` holds the deliveries (``as_of, next_as_of``), one small row each; ``lists`` their lines per
     asset (``as_of, key, inventory``). In force is the latest delivery up to the event's UTC day;
     older ones never fill in. An asset without lines there, or an event without a key, gets an empty list.
+    Events of one asset are spread over ``ASSET_SLICES`` tasks, each with a copy of the asset's list.
 
     The topic is read and decoded once: unreadable messages go to the folder ``readable=false`` of
     ``output``, with their position, value and reason, and events to ``readable=true``.
@@ -381,9 +395,12 @@ def start_as_of_enrichment(source: DataFrame, lists: DataFrame, days: DataFrame,
     day = utc_day("timestamp")
     in_force = (F.col("as_of") <= day) & (F.col("next_as_of").isNull() | (day < F.col("next_as_of")))
     dated = (decoded.withColumn("host_key", host_key("key"))
+             .withColumn("slice", F.pmod("offset", F.lit(ASSET_SLICES)).cast("int"))
              .join(F.broadcast(days.select("as_of", "next_as_of")), in_force, "left"))
     readable = F.col(STATUS).isNull()
-    enriched = (dated.join(lists.withColumnRenamed("key", "host_key"), ["as_of", "host_key"], "left")
+    sliced = (lists.withColumnRenamed("key", "host_key")
+              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(ASSET_SLICES - 1)))))
+    enriched = (dated.join(sliced, ["as_of", "host_key", "slice"], "left")
                 .select("partition", "offset", "host_key", "timestamp", *EVENT_FIELDS,
                         F.coalesce("inventory", F.array().cast("array<string>")).alias("inventory"),
                         F.when(~readable, F.col("value")).alias("value"), F.col(STATUS).alias("reason"),

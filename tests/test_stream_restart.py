@@ -138,3 +138,34 @@ def test_partition_summary_survives_restart(spark, tmp_dir):
         "partition", "messages", "min_offset", "max_offset", "gaps", "min_timestamp", "max_timestamp",
         "unreadable").collect()}
     assert got == want
+
+
+def test_snapshots_bound_what_readers_read(spark, tmp_dir):
+    from spindle.streaming.upserts import merger
+    table = tmp_dir + "/table"
+    merge = merger(table, ["k"], snapshot_every=3)
+    for batch in range(8):  # each batch changes key 0 and one other
+        rows = [(0, batch), (batch + 1, batch)]
+        merge(spark.createDataFrame(rows, "k int, v int"), batch)
+    merge(spark.createDataFrame(rows, "k int, v int"), 7)  # run again after a failure
+    got = read_merged(spark, table, ["k"])
+    assert sorted(map(tuple, got.collect())) == [(0, 7)] + [(i + 1, i) for i in range(8)]
+    folders = {os.path.dirname(f).removeprefix("file://").split("/table/")[1] for f in got.inputFiles()}
+    assert folders == {"_snapshots/batch=5", "batch=6", "batch=7"}
+
+
+def test_filter_stopped_with_input_left_publishes_each_match_once(spark, tmp_dir):
+    from spindle.plans.streams import filter_stream_in_runs
+    source = tmp_dir + "/source"
+    made_up_topic(spark, 0, 300).repartition(4).write.parquet(source)
+    published = []
+
+    def add_more():
+        published.append(spark.read.parquet(tmp_dir + "/run/topic").count())
+        made_up_topic(spark, 300, 400).repartition(2).write.mode("append").parquet(source)
+
+    got = filter_stream_in_runs(spark, source, tmp_dir + "/run", add_more)
+    matches = [bytes(r.value) for r, f in decoded(made_up_topic(spark, 0, 400).collect()) if f[0] == "3" and f[1] == "bad.exe"]
+    assert sorted(bytes(r.value) for r in got.collect()) == sorted(matches)
+    early = sum(1 for r, f in decoded(made_up_topic(spark, 0, 300).collect()) if f[0] == "3" and f[1] == "bad.exe")
+    assert 0 < published[0] < early
