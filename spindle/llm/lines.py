@@ -1,7 +1,7 @@
 """Removal of boilerplate lines: lines that different documents of many sites share.
 
-A HyperLogLog sketch of its sites is kept for each distinct line and merged by aggregation.
-Where the estimate is close to the threshold, the sites are counted exactly.
+HyperLogLog sketches of its sites and of the texts that hold it are kept for each distinct line
+and merged by aggregation. Where an estimate is close to the threshold, both are counted exactly.
 """
 
 from __future__ import annotations
@@ -29,15 +29,16 @@ def _lines(df: DataFrame, text: str, doc_id: str, site: str) -> DataFrame:
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes of the lines on ``min_sites`` sites or more, and where each stands first.
 
-    Exact copies of a document count as one document, on the site that comes first.
+    As many different texts must hold the line, so that one copied document isn't boilerplate.
     """
-    spread = lines.groupBy("line", "copy").agg(F.min("site").alias("site"), F.min(F.struct("doc_id", "line_no")).alias("first"))
-    counted = spread.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"), F.min("first").alias("first")) \
-        .select("line", "first", F.hll_sketch_estimate("sites").alias("sites")) \
-        .where(F.col("sites") >= min_sites * (1 - CLOSE))
-    sure = F.col("sites") > min_sites * (1 + CLOSE)
-    exact = spread.join(counted.where(~sure).select("line"), "line", "left_semi") \
-        .groupBy("line").agg(F.count_distinct("site").alias("exact")).where(F.col("exact") >= min_sites)
+    shared = F.least(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)),
+                     F.hll_sketch_estimate(F.hll_sketch_agg("copy", SKETCH_BITS)))
+    counted = lines.groupBy("line").agg(shared.alias("shared"), F.min(F.struct("doc_id", "line_no")).alias("first")) \
+        .where(F.col("shared") >= min_sites * (1 - CLOSE))
+    sure = F.col("shared") > min_sites * (1 + CLOSE)
+    exact = lines.join(counted.where(~sure).select("line"), "line", "left_semi") \
+        .groupBy("line").agg(F.least(F.count_distinct("site"), F.count_distinct("copy")).alias("exact")) \
+        .where(F.col("exact") >= min_sites)
     return counted.where(sure).select("line", "first") \
         .unionByName(counted.where(~sure).join(exact, "line", "left_semi").select("line", "first"))
 

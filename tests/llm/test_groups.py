@@ -57,6 +57,15 @@ def test_lines_of_many_sites_stay_once(spark):
                    6: ("", 0), 7: ("\n", 0)}
 
 
+@pytest.mark.parametrize("sites", [3, 40])  # counted exactly, and by sketches alone
+def test_a_site_with_copies_of_every_text_hides_no_other_site(spark, sites):
+    texts = [(f"shared\n{k}", site) for k in range(sites) for site in ("a", f"site{k}")]
+    texts += [("one text", f"site{k}") for k in range(sites)]
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in remove_boilerplate(rows, min_sites=3).collect()}
+    assert got == {i: t if i == 0 else t.removeprefix("shared\n") for i, (t, _) in enumerate(texts)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(300, 16))
