@@ -32,7 +32,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset(("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
                      "s samp small span strike strong sub sup time tt u var wbr").split())
 #: Elements that never hold main text.
-_ASIDE = frozenset(("aside button dialog footer form head header iframe menu nav noscript object script select "
+_ASIDE = frozenset(("aside button dialog footer head header iframe menu nav noscript object script select "
                     "style svg template textarea").split())
 #: Words in a class, id or role that name a part of the page other than the article.
 _ASIDE_WORDS = frozenset((
@@ -42,6 +42,8 @@ _ASIDE_WORDS = frozenset((
     "sponsored subscribe toolbar widget").split())
 #: Elements that can be the article itself, or parts of it, whatever their class says.
 _MAIN = frozenset(("article", "main"))
+_WHOLE = _MAIN | {"html", "body"}  # never an aside by a word in their class
+NEARLY_ALL = 0.9  # of a page's text
 _BRANCHES = frozenset("aside dl div footer header nav ol section table ul".split())
 
 _TOKEN = re.compile(
@@ -64,17 +66,52 @@ class _Node:
         self.branch, self.children, self.text_from = branch, [], text_from
 
 
-def walk(page: str, drop: frozenset[int] = frozenset()) -> tuple[list[tuple[str, bool]], list[tuple[int, int, int]]]:
-    """Text blocks of a page, each with whether it is in an article, and its branches.
+def _held(page: str) -> dict[int, tuple[bool, bool, bool]]:
+    """Whether each element, by where its tag begins, holds a main element, an article, and nearly all text."""
+    found: dict[int, tuple[int, int, int]] = {}
+    text = mains = articles = hidden = at = 0
+    stack = [("", 0, 0, 0, 0)]
+
+    def close(depth: int) -> None:
+        nonlocal hidden
+        for tag, start, *before in stack[depth:]:
+            found[start] = (mains - before[0], articles - before[1], text - before[2])
+            hidden -= tag in _ASIDE
+        del stack[depth:]
+
+    for token in _TOKEN.finditer(page):
+        if not hidden:
+            text += len(page[at: token.start()].strip())
+        at = token.end()
+        tag = (token[3] or "").lower()
+        if not tag or tag in _INLINE or tag in _VOID:
+            continue
+        if token[2]:
+            if depth := next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0):
+                close(depth)
+            continue
+        if tag in ("p", "li") and stack[-1][0] == tag:
+            close(len(stack) - 1)
+        stack.append((tag, token.start(), mains, articles, text))
+        mains, articles, hidden = mains + (tag == "main"), articles + (tag == "article"), hidden + (tag in _ASIDE)
+    if not hidden:
+        text += len(page[at:].strip())
+    close(1)
+    return {start: (m > 0, a > 0, n > 0 and n >= NEARLY_ALL * text) for start, (m, a, n) in found.items()}
+
+
+def walk(page: str, drop: frozenset[int] = frozenset()) -> tuple[list[tuple[str, int]], list[tuple[int, int, int]]]:
+    """Text blocks of a page, each with the number of its article or 0, and its branches.
 
     A branch is an element that could be removed: its key on the site's style tree, and
     hashes of its layout and of its content. Branches in ``drop`` give no text.
     """
-    blocks: list[tuple[str, bool]] = []
+    blocks: list[tuple[str, int]] = []
     branches: list[tuple[int, int, int]] = []
     line: list[str] = []
-    top = _Node("", 0, False, False, False, 0)
+    top = _Node("", 0, False, 0, False, 0)
     stack = [top]
+    held: dict[int, tuple[bool, bool, bool]] = {}
 
     def end_block() -> None:
         if line:
@@ -82,6 +119,17 @@ def walk(page: str, drop: frozenset[int] = frozenset()) -> tuple[list[tuple[str,
                 blocks.append((text, stack[-1].main))
             line.clear()
 
+    def is_aside(tag: str, names: str, start: int) -> bool:
+        """Whether a form, or an element with a telling name, is a part beside the article and not around it."""
+        if tag in _WHOLE or tag != "form" and _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)):
+            return False
+        if not held:
+            held.update(_held(page))
+        main, article, nearly_all = held[start]
+        # "has-sidebar" only mentions a part. Comments and teasers can be articles too, in a list with a plain name.
+        mentioned = _ASIDE_WORDS.isdisjoint(names.split())
+        return not main and mentioned + article + nearly_all < 2
+
     def close(node: _Node) -> None:
         if node.branch:
             layout = xxhash.xxh3_64_intdigest(" ".join(node.children)) >> 1
@@ -116,13 +164,13 @@ def walk(page: str, drop: frozenset[int] = frozenset()) -> tuple[list[tuple[str,
         above, names = stack[-1], _names(token[4])
         style = f"{tag}.{names}" if names else tag
         key = xxhash.xxh3_64_intdigest(f"{above.key}/{style}") >> 1
-        role = set(re.split(r"[^a-z]+", names)) & _ASIDE_WORDS if names else ()
         in_article_header = tag == "header" and above.main  # holds the article's title
-        skip = above.skip or bool(role) or (tag in _ASIDE and not in_article_header) or key in drop
+        skip = above.skip or (tag in _ASIDE and not in_article_header) or key in drop \
+            or is_aside(tag, names, token.start())
         above.children.append(style)
         # Inside an article only named elements can be the site's; the others are its text.
         branch = not skip and tag in _BRANCHES and (bool(names) or tag != "div" and not above.main)
-        stack.append(_Node(tag, key, skip, above.main or tag in _MAIN, branch, len(blocks)))
+        stack.append(_Node(tag, key, skip, above.main or (token.end() if tag in _MAIN else 0), branch, len(blocks)))
     if at < len(page) and not stack[-1].skip:
         line.append(page[at:])
     end_block()

@@ -1,5 +1,7 @@
 """Learned models by their accuracy on held-out rows, main text by example, and the whole pipeline."""
 
+import pytest
+
 import corpus_pipeline
 from spindle.llm import languages, main_text, quality
 from spindle.plans.tables import table
@@ -57,6 +59,20 @@ def test_main_text_of_pages(spark):
     assert [got[i] for i in range(9, 13)] == ["", "", "plain < text", "One\nTwo"]
 
 
+# Made-up pages whose names of roles only mention a part, or stand around the article.
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><p>{}</p><div class=sidebar>menu</div>",
+    "<article class='post no-comments'><p>{}</p></article><div class=comments><article>me too</article></div>",
+    "<body><form id=f><div class=post><p>{}</p></div><div class=search>find</div></form>",
+    "<div class=search><main><p>{}</p></main></div><p>Top",
+    "<a>Skip</a><div class='page with-header'><div>{}</div><div class=comments>me too</div></div>",
+    "<div class=widget><article>{}</article></div>",
+])
+def test_what_holds_the_article_is_no_aside(page):
+    article = "Fish and chips are served until the last guest has left the harbour, and not a minute longer."
+    assert main_text.main_text(page.format(article)).removeprefix("Skip\n") == article
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     docs = table(spark, tables, "documents")
