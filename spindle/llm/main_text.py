@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -180,12 +181,20 @@ def walk(page: str, drop: frozenset[int] = frozenset()) -> tuple[list[tuple[str,
 
 
 def main_text(page: str | None, drop=None) -> str:
-    """The page's article, one line a block; all of its remaining text if it marks no article."""
+    """The page's article, one line a block.
+
+    All remaining text if the page marks no article, or if more text stands outside than in the
+    longest one: then the marked ones can be teasers beside an article that isn't marked.
+    """
     blocks, _ = walk(page or "", frozenset(drop or ()))
     if drop and not blocks:
         blocks, _ = walk(page or "")
-    article = [text for text, main in blocks if main]
-    return "\n".join(article or [text for text, _ in blocks])
+    sizes = Counter()
+    for text, article in blocks:
+        sizes[article] += len(text)
+    outside = sizes.pop(0, 0)
+    marked_only = sizes and outside <= max(sizes.values())
+    return "\n".join(text for text, article in blocks if article or not marked_only)
 
 
 def unimportant_branches(pages: DataFrame, site: str = "site", page: str = "html") -> DataFrame:

@@ -73,6 +73,13 @@ def test_what_holds_the_article_is_no_aside(page):
     assert main_text.main_text(page.format(article)).removeprefix("Skip\n") == article
 
 
+def test_teasers_do_not_replace_an_unmarked_article():
+    teasers = "".join(f"<article><h3>Teaser {k}</h3></article>" for k in range(9))
+    post = "Fish and chips are served until the last guest has left the harbour."
+    assert post in main_text.main_text(f"<div class=post><p>{post}</p></div>{teasers}").split("\n")
+    assert main_text.main_text(f"<article><p>{post}</p></article><div>More</div>") == post
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     docs = table(spark, tables, "documents")
