@@ -1,6 +1,6 @@
 """Links between vectors of high cosine, found by small-world graphs.
 
-The vectors are dealt to shards. Each shard's graph has layers: all vectors in the lowest, a
+Equal vectors are merged to one that counts for all. These are dealt to shards. Each shard's graph has layers: all vectors in the lowest, a
 sixteenth of each layer in the next. A search walks from the top layer down, keeping a beam
 of the nearest vectors seen, and then follows every link inside the wanted cosine. Each shard
 audits its own graph with vectors made to lie just inside that cosine of known ones, and
@@ -24,7 +24,8 @@ from ..session import work_path
 from .components import connected_components
 
 COSINE = 0.9
-SHARDS = 8  # a shard's vectors and links, some 500 bytes each, must fit in a task's memory
+SHARDS = 8  # at least, for small tables
+SHARD_VECTORS = 50_000  # with their links some 500 bytes each, and QUERIES bytes while searched, in a task's memory
 LINKS = 24  # of a vector in each layer
 CANDIDATES = 48  # that a new vector's links are chosen from
 LAYER_SHARE = 16
@@ -32,6 +33,7 @@ INSERTED = 256  # vectors put into a graph at a time
 BEAM = 48  # to begin with
 AUDITED, AUDIT_RECALL = 300, 0.99
 QUERIES = 1024  # searched at a time
+FOLLOWED = 250_000  # pairs inside the cosine whose links are followed at a time
 _SLACK = 1e-4  # cosines are searched in single and checked in double precision
 
 
@@ -44,16 +46,17 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 class Graph:
     """A navigable small-world graph over unit vectors; ``groups`` names each vector's group of links."""
 
-    def __init__(self, ids: np.ndarray, exact: np.ndarray):
-        self.ids, self.exact, self.vectors = ids, exact, exact.astype(np.float32)
+    def __init__(self, ids: np.ndarray, copies: np.ndarray, exact: np.ndarray):
+        self.ids, self.copies = ids, copies
+        self.exact, self.vectors = exact, exact.astype(np.float32)
         self.layers: list[np.ndarray] = []
         self.start, self.beam = 0, BEAM
         self.groups = ids
 
     @classmethod
-    def build(cls, ids: np.ndarray, exact: np.ndarray, cosine: float) -> Graph:
+    def build(cls, ids: np.ndarray, copies: np.ndarray, exact: np.ndarray, cosine: float) -> Graph:
         order = np.random.default_rng(1).permutation(len(ids))  # the first are the upper layers
-        graph = cls(ids[order], exact[order])
+        graph = cls(ids[order], copies[order], exact[order])
         sizes = [len(ids)]
         while sizes[-1] > 4 * LAYER_SHARE:
             sizes.append(sizes[-1] // LAYER_SHARE)
@@ -166,8 +169,8 @@ class Graph:
             while at < len(hits):  # all that can be reached inside the cosine, however many
                 fresh = np.concatenate(hits[at:])
                 at = len(hits)
-                if len(fresh):
-                    look(neighbours(*np.divmod(fresh, count)))
+                for k in range(0, len(fresh), FOLLOWED):
+                    look(neighbours(*np.divmod(fresh[k: k + FOLLOWED], count)))
         order = np.argsort(-near, axis=1)
         return (np.take_along_axis(ids, order, 1), np.take_along_axis(near, order, 1),
                 np.concatenate(hits) if hits else np.empty(0, np.int64))
@@ -212,7 +215,7 @@ class Graph:
 
     def save(self, path: str) -> None:
         out = io.BytesIO()
-        np.savez(out, ids=self.ids, exact=self.exact, groups=self.groups, beam=self.beam,
+        np.savez(out, ids=self.ids, copies=self.copies, exact=self.exact, groups=self.groups, beam=self.beam,
                  **{f"layer{k}": layer for k, layer in enumerate(self.layers)})
         store, where = fs.FileSystem.from_uri(path)
         with store.open_output_stream(where) as f:
@@ -223,57 +226,69 @@ class Graph:
         store, where = fs.FileSystem.from_uri(path)
         with store.open_input_file(where) as f:
             saved = np.load(io.BytesIO(f.read()))
-        graph = cls(saved["ids"], saved["exact"])
+        graph = cls(saved["ids"], saved["copies"], saved["exact"])
         graph.groups, graph.beam = saved["groups"], int(saved["beam"])
         graph.layers = [saved[f"layer{k}"] for k in range(sum(n.startswith("layer") for n in saved.files))]
         return graph
 
 
-def _stacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors, column 0 and 1, of each length that occurs in a batch."""
+def _stacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, numbers of copies and vectors, in columns 0 to 2, of each length that occurs in a batch."""
     for batch in batches:
-        lists = batch.column(1)
+        lists = batch.column(2)
         lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy(zero_copy_only=False)
-        starts, ids = np.cumsum(lengths) - lengths, batch.column(0).to_numpy()
+        starts, ids, copies = np.cumsum(lengths) - lengths, batch.column(0).to_numpy(), batch.column(1).to_numpy()
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
-            yield ids[rows], values[starts[rows][:, None] + np.arange(length)]
+            yield ids[rows], copies[rows], values[starts[rows][:, None] + np.arange(length)]
 
 
 def link_vectors(df: DataFrame, vector: str = "embedding", vec_id: str = "vec_id", cosine: float = COSINE,
-                 shards: int = SHARDS) -> DataFrame:
+                 shards: int | None = None) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``df``.
 
     ``n_links`` counts the other vectors of at least that cosine, ``component_id`` is the smallest
     id that links lead to, and ``kept`` marks the vector that has it. Vectors that are null, empty
     or zero, or hold a null or a number that isn't finite, link with nothing, nor do vectors of
-    different lengths. Rows with equal ids are one vector.
+    different lengths. Rows with equal ids are one vector. Without ``shards``, their number
+    follows from that of different vectors.
     """
     spark = df.sparkSession
     rows = df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     good = rows.where(F.col("id").isNotNull() & finite)
     folder = work_path(spark, "vector-graphs")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # Two different hashes, 96 bits, stand for a vector.
+    keyed = good.select("id", "v", F.struct(F.xxhash64("v").alias("a"), F.hash("v").alias("b")).alias("key"))
+    members = written(keyed.groupBy("id").agg(F.min("key").alias("key")), "members")
+    merged = written(members.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+                     .join(keyed.select("key", "v").dropDuplicates(["key"]), "key"), "merged")
+    shards = shards or max(SHARDS, -(-merged.count() // SHARD_VECTORS))
     at = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/graphs")
     at.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(at)
 
     def build(groups: Iterator[pa.RecordBatch]) -> pa.Table:
-        ids, vectors = zip(*_stacked(groups))
+        ids, copies, vectors = map(np.concatenate, zip(*_stacked(groups)))
         path = f"{folder}/graphs/{uuid.uuid4().hex}.npz"
-        ids, first = np.unique(np.concatenate(ids), return_index=True)
-        Graph.build(ids, unit(np.concatenate(vectors)[first]), cosine).save(path)
-        return pa.table({"path": [path], "length": pa.array([vectors[0].shape[1]], pa.int32())})
+        order = np.argsort(ids)
+        Graph.build(ids[order], copies[order], unit(vectors[order]), cosine).save(path)
+        return pa.table({"path": [path], "length": pa.array([vectors.shape[1]], pa.int32())})
 
-    good.select("id", "v", F.size("v").alias("length"), F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard")) \
-        .repartition(shards, "length", "shard").groupBy("length", "shard").applyInArrow(lambda t: build(iter(t.select(["id", "v"]).to_batches())),
+    merged.select("id", "copies", "v", F.size("v").alias("length"), F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard")) \
+        .repartition(shards, "length", "shard").groupBy("length", "shard").applyInArrow(lambda t: build(iter(t.select(["id", "copies", "v"]).to_batches())),
                                                  "path string, length int").write.parquet(f"{folder}/manifest")
     # One short row a shard; files of task attempts that were lost are not among them.
     graphs = [(r.path, r.length) for r in spark.read.parquet(f"{folder}/manifest").collect()]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, vectors in _stacked(batches):
+        for ids, copies, vectors in _stacked(batches):
             exact = unit(vectors)
-            counts, groups = np.zeros(len(ids), np.int64), [set() for _ in ids]
+            counts, groups = copies - 1, [set() for _ in ids]
             for path, length in graphs:
                 if length != vectors.shape[1]:
                     continue
@@ -282,21 +297,22 @@ def link_vectors(df: DataFrame, vector: str = "embedding", vec_id: str = "vec_id
                     q, v = graph.links_of(exact[lo: lo + QUERIES], cosine)
                     q = q + lo
                     others = graph.ids[v] != ids[q]
-                    counts += np.bincount(q[others], minlength=len(ids))
+                    counts += np.bincount(q[others], graph.copies[v[others]], len(ids)).astype(np.int64)
                     for i, group in np.unique(np.stack([q, graph.groups[v]]), axis=1).T.tolist():
                         groups[i].add(group)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts),
                                               pa.array([list(g) for g in groups], pa.list_(pa.int64()))],
                                              ["id", "n", "groups"])
 
-    found = f"{folder}/found"
     # Searching costs far more than the few bytes of a vector suggest, hence the fixed number of tasks.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    good.dropDuplicates(["id"]).repartition(tasks, "id").mapInArrow(search, "id long, n long, groups array<long>").write.parquet(found)
-    found = spark.read.parquet(found)
+    found = written(merged.select("id", "copies", "v").repartition(tasks, "id")
+                    .mapInArrow(search, "id long, n long, groups array<long>"), "found")
     components = connected_components(found.select(F.col("id").alias("a"), F.explode("groups").alias("b")))
-    return rows.select("id").join(found.select("id", "n"), "id", "left") \
+    of_key = merged.select("key", "id").join(found.select("id", "n"), "id") \
         .join(components, F.col("id") == F.col("node"), "left") \
+        .select("key", "n", F.coalesce("component", "id").alias("component"))
+    return rows.select("id").join(members, "id", "left").join(of_key, "key", "left") \
         .select(F.col("id").alias("vec_id"), F.coalesce("n", F.lit(0)).alias("n_links"),
                 F.coalesce("component", "id").alias("component_id"),
                 (F.coalesce("component", "id") == F.col("id")).alias("kept"))

@@ -7,6 +7,8 @@ import re
 import numpy as np
 import pytest
 
+from spindle.llm import vectors
+from spindle.llm.components import connected_components
 from spindle.llm.fingerprints import add_fingerprint, near_fingerprints
 from spindle.llm.jaccard import similar_groups
 from spindle.llm.lines import remove_boilerplate
@@ -83,6 +85,19 @@ def test_vector_links_equal_brute_force(spark):
     assert got == {i: (counts[i], group[i], group[i] == i) for i in range(len(vectors))} and len(linked) > 100
 
 
+def test_equal_vectors_are_searched_once(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(vectors, "SHARD_VECTORS", 5)
+    monkeypatch.setattr(vectors, "connected_components", lambda links: built.append(links.select("a").distinct().count())
+                        or connected_components(links))
+    corners = np.eye(60).tolist()
+    rows = [(i, corners[0] if i < 3000 else corners[i - 3000]) for i in range(3060)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(df).collect()}
+    assert built == [60]
+    assert got == {i: (3000, 0, i == 0) if i <= 3000 else (0, i, True) for i in range(3060)}
+
+
 def test_block_tables_find_all_near_fingerprints(spark):
     rng = random.Random(8)
     values = {rng.getrandbits(256) for _ in range(40)}
