@@ -4,7 +4,8 @@ Equal vectors are merged to one that counts for all. These are dealt to shards.
 sixteenth of each layer in the next. A search walks from the top layer down, keeping a beam
 of the nearest vectors seen, and then follows every link inside the wanted cosine. Each shard
 audits its own graph with vectors made to lie just inside that cosine of known ones, and
-widens its beam until almost all of them are found. Every vector is looked up in every shard.
+widens its beam until almost all of them are found; if none is wide enough, it compares all its
+vectors. Every vector is looked up in every shard.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ BEAM = 48  # to begin with
 AUDITED, AUDIT_RECALL = 300, 0.99
 QUERIES = 1024  # searched at a time
 FOLLOWED = 250_000  # pairs inside the cosine whose links are followed at a time
+COMPARED = 8192  # vectors at a time, where a graph isn't enough
 _SLACK = 1e-4  # cosines are searched in single and checked in double precision
 
 
@@ -177,8 +179,13 @@ class Graph:
 
     def links_of(self, exact: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of query and vector whose cosine, in double precision, is ``cosine`` or more."""
-        _, _, keys = self.search(exact.astype(np.float32), self.beam, cosine - _SLACK)
-        q, v = np.divmod(keys, len(self.vectors))
+        queries, count = exact.astype(np.float32), len(self.vectors)
+        if self.beam < count:
+            q, v = np.divmod(self.search(queries, self.beam, cosine - _SLACK)[2], count)
+        else:
+            parts = [(q, v + at) for at in range(0, count, COMPARED)
+                     for q, v in [np.nonzero(queries @ self.vectors[at: at + COMPARED].T >= cosine - _SLACK)]]
+            q, v = map(np.concatenate, zip(*parts))
         good = np.concatenate([np.einsum("ij,ij->i", exact[q[k: k + 100_000]], self.exact[v[k: k + 100_000]]) >= cosine
                                for k in range(0, len(q), 100_000)] or [np.empty(0, bool)])
         return q[good], v[good]

@@ -98,6 +98,14 @@ def test_equal_vectors_are_searched_once(spark, monkeypatch):
     assert got == {i: (3000, 0, i == 0) if i <= 3000 else (0, i, True) for i in range(3060)}
 
 
+def test_vectors_that_no_link_reaches_are_found(monkeypatch):
+    monkeypatch.setattr(vectors.Graph, "_choose", lambda *_: None)  # a graph without links
+    exact = vectors.unit(np.repeat(np.random.default_rng(3).normal(size=(100, 16)), 2, axis=0))
+    graph = vectors.Graph.build(np.arange(200), np.ones(200, np.int64), exact, 0.9)
+    q, v = graph.links_of(exact, 0.9)
+    assert set(zip(q.tolist(), graph.ids[v].tolist())) == set(zip(*(x.tolist() for x in np.nonzero(exact @ exact.T >= 0.9))))
+
+
 def test_block_tables_find_all_near_fingerprints(spark):
     rng = random.Random(8)
     values = {rng.getrandbits(256) for _ in range(40)}
