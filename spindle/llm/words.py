@@ -1,7 +1,7 @@
 """Vectorised hashes of words and word n-grams over Arrow string columns.
 
 A word is a maximal run of bytes other than ASCII white space (space, and the
-control characters 0x09 to 0x0D); ASCII capitals count as lower case. All work is
+control characters 0x09 to 0x0D); ASCII capitals count as lower case unless told otherwise. All work is
 numpy over the column's own byte buffer, so no Python string is made per word.
 """
 
@@ -16,7 +16,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A"): ord("Z") + 1] += 32
-_BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)[_FOLD]
+_BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
+_FOLDED_CODES = _BYTE_CODES[_FOLD]
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
@@ -56,12 +57,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]: bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, row after row, and the index of each row's first word (plus the end)."""
-    data, bounds = text_bytes(texts)
+def word_spans(data: np.ndarray, bounds: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends; ``space`` tells for each byte value whether it parts words."""
     if len(data) == 0:
-        return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-    inner = ~_SPACE[data]
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    inner = ~space[data]
     begins = inner.copy()
     begins[1:] &= ~inner[:-1]
     cuts = bounds[(bounds > 0) & (bounds < len(data))]
@@ -69,7 +69,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = inner.copy()
     ends[:-1] &= ~inner[1:]
     ends[cuts - 1] = inner[cuts - 1]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Hash of the bytes from each ``first`` to its ``last``; with ``fold``, ASCII capitals count as lower case."""
+    codes = _FOLDED_CODES if fold else _BYTE_CODES
     out = np.empty(len(first), np.uint64)
     at = 0
     while at < len(first):
@@ -77,10 +82,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lo, hi = first[at], last[to - 1]
         power, inverse = _base_powers(int(hi - lo))
         total = np.zeros(hi - lo + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data[lo:hi]] * power[: hi - lo], out=total[1:])
+        np.cumsum(codes[data[lo:hi]] * power[: hi - lo], out=total[1:])
         out[at:to] = (total[last[at:to] - lo] - total[first[at:to] - lo]) * inverse[first[at:to] - lo]
         at = to
-    return mix(out), np.searchsorted(first, bounds)
+    return mix(out)
+
+
+def word_hashes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, row after row, and the index of each row's first word (plus the end)."""
+    data, bounds = text_bytes(texts)
+    first, last = word_spans(data, bounds)
+    return span_hashes(data, first, last, fold), np.searchsorted(first, bounds)
 
 
 def ngram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
