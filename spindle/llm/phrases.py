@@ -29,8 +29,8 @@ LEAST = 30  # occurrences of a phrase
 KEPT = 2000  # phrases of each language
 SUBSUMED = 80  # percent of a phrase's occurrences that lie inside one longer phrase
 UNKNOWN = "und"
-SLICE_BYTES = 1 << 23  # of text whose graph is built at once
-BUCKET_BYTES = 1 << 25  # of text for each task that adds up counts
+SLICE_BYTES = 1 << 22  # of text whose graph is built at once
+BUCKET_BYTES = 1 << 23  # of text for each task that adds up counts
 FILTER_BITS = 27  # binary logarithm of the bits that tell which runs can be frequent: 16 MB, whatever the corpus
 
 _BREAKS = np.zeros(256, bool)
@@ -130,6 +130,15 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, list[str]
             at = to
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second ones: sorted ids and small counts shrink so."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(blocks: list[bytes], kind) -> np.ndarray:
+    return np.concatenate([np.frombuffer(b, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for b in blocks])
+
+
 def run_counts(texts: DataFrame, least: int) -> DataFrame:
     """``id, f`` of the runs that occur ``least`` times or more in the rows ``lang, text``.
 
@@ -147,14 +156,14 @@ def run_counts(texts: DataFrame, least: int) -> DataFrame:
                 filled = [k for k in range(buckets) if ends[k] < ends[k + 1]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(filled, pa.int32()),
-                     *[pa.array([x[ends[k]: ends[k + 1]].tobytes() for k in filled], pa.binary()) for x in (ids, n)]],
+                     *[pa.array([_planes(x[ends[k]: ends[k + 1]]) for k in filled], pa.binary()) for x in (ids, n)]],
                     names=["bucket", "ids", "n"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = [(i, n) for b in batches for i, n in zip(b.column(1).to_pylist(), b.column(2).to_pylist())]
         if blocks:
-            ids = np.frombuffer(b"".join(i for i, _ in blocks), np.uint64)
-            n = np.frombuffer(b"".join(n for _, n in blocks), np.int64)
+            ids, n = _from_planes([i for i, _ in blocks], np.uint64), _from_planes([n for _, n in blocks], np.int64)
+            blocks.clear()
             order = np.argsort(ids)
             ids = ids[order]
             starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
