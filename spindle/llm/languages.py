@@ -8,18 +8,22 @@ far is flagged as ambiguous.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .columns import add_columns, bounded_sample, documents
+from ..operators.ranking import top_k_per_group
+from .columns import add_columns, documents
 from .words import text_bytes
 
 BUCKETS = 1 << 13  # that byte n-grams are hashed to
 GRAM = 3  # bytes an n-gram
-BITS = 15  # of a codeword
-TRAINING_ROWS = 4000  # at most, over all languages
+BITS = 15  # of a codeword at least; more languages take longer ones
+TRAINING_ROWS = 4000  # over all languages; each has the same share of them
+LEAST_ROWS = 20  # of each language, however many there are
 AMBIGUOUS = 0.6  # a score below this is flagged
 UNKNOWN = "und"
 
@@ -41,11 +45,12 @@ def gram_shares(texts: pa.Array) -> np.ndarray:
 
 def codewords(classes: int) -> np.ndarray:
     """A row of +1 and -1 for each class, chosen so that the nearest two differ in many bits."""
+    bits = max(BITS, 6 * math.ceil(math.log2(max(2, classes))))
     best, best_distance = None, -1
     for seed in range(200):
         rng = np.random.default_rng(seed)
-        code = rng.choice([-1.0, 1.0], (classes, BITS))
-        apart = (BITS - code @ code.T) / 2 + BITS * np.eye(classes)
+        code = rng.choice([-1.0, 1.0], (classes, bits))
+        apart = (bits - code @ code.T) / 2 + bits * np.eye(classes)
         useful = (np.abs(code.sum(axis=0)) < classes).all() if classes > 1 else True
         if useful and apart.min() > best_distance:
             best, best_distance = code, apart.min()
@@ -74,24 +79,37 @@ class LanguageModel:
                 np.where(lettered, score, 0.0), ~lettered | (score < AMBIGUOUS))
 
 
+def _language_sample(labelled: DataFrame, rows: int):
+    """``text, lang`` of some rows of every language, picked by a hash, at least ``LEAST_ROWS`` where there are as many."""
+    usable = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    each = max(LEAST_ROWS, rows // max(1, usable.select("lang").distinct().count()))
+    key = F.xxhash64("doc_id", "text")
+    # Only hashes are ranked, never the texts.
+    last = top_k_per_group(usable.select("lang", key.alias("key")), ["lang"], [F.asc("key")], each, spread_by="key") \
+        .groupBy("lang").agg(F.max("key").alias("last"))
+    picked = usable.withColumn("key", key).join(F.broadcast(last), "lang").where("key <= last")
+    return picked.dropDuplicates(["lang", "key"]).orderBy("doc_id", "key").select("text", "lang").toArrow()
+
+
 def train_languages(labelled: DataFrame, rows: int = TRAINING_ROWS, epochs: int = 60) -> LanguageModel:
-    """Fit the classifiers on at most ``rows`` of the rows ``doc_id, text, lang``, picked by a hash.
+    """Fit the classifiers on about ``rows`` of the rows ``doc_id, text, lang``, as many of each language.
 
-    Rows without text or language are passed over. With no rows left, every text is ``und``.
+    Every language of the table can be predicted, however rare. Rows without text or language are
+    passed over. With no rows left, every text is ``und``.
     """
-    usable = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    sample = bounded_sample(usable, rows).orderBy("doc_id").select("text", "lang").toArrow()
+    sample = _language_sample(labelled, rows)
     langs = sample["lang"].to_pylist()
     languages = sorted(set(langs))
     code = codewords(max(1, len(languages)))
     if not languages:
         return LanguageModel([], code, np.zeros((BUCKETS, BITS)), np.zeros(BITS))
+    bits = code.shape[1]
     target = code[[languages.index(x) for x in langs]].astype(np.float32)
     x = gram_shares(sample["text"])
     # Each language counts alike, however many rows it has.
     weight = np.array([len(langs) / len(languages) / langs.count(k) for k in languages], np.float32)
     weight = weight[[languages.index(k) for k in langs]][:, None]
-    weights, bias = np.zeros((BUCKETS, BITS), np.float32), np.zeros(BITS, np.float32)
+    weights, bias = np.zeros((BUCKETS, bits), np.float32), np.zeros(bits, np.float32)
     speed = np.zeros_like(weights)
     for _ in range(epochs):
         pull = weight * target / (1 + np.exp(target * (x @ weights + bias))) / len(x)

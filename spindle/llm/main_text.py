@@ -41,16 +41,23 @@ _ASIDE_WORDS = frozenset((
     "cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice "
     "notices popup promo promoted related replies reply search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget").split())
+#: Of these, the ones that also count at the head of a longer name inside an article, as in "comment-list".
+_NEVER_ARTICLE = frozenset(("ad ads advert adverts advertisement advertising comment comments cookie cookies disqus "
+                            "newsletter promo promoted sponsor sponsored").split())
+_ADVERTS = frozenset("ad ads advert adverts advertisement advertising promo promoted sponsor sponsored".split())
+#: Elements of an article that are its text, whatever their class says.
+_TEXT = frozenset("blockquote figcaption figure h1 h2 h3 h4 h5 h6 header li p pre".split())
 #: Elements that can be the article itself, or parts of it, whatever their class says.
 _MAIN = frozenset(("article", "main"))
 _WHOLE = _MAIN | {"html", "body"}  # never an aside by a word in their class
 NEARLY_ALL = 0.9  # of a page's text
+_PRIME, _BASE = (1 << 61) - 1, 0x9E3779B97F4A7C1
 _BRANCHES = frozenset("aside dl div footer header nav ol section table ul".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>"  # quotes open after "=" only
     r"|<[!?/a-zA-Z][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -71,13 +78,14 @@ def _held(page: str) -> dict[int, tuple[bool, bool, bool]]:
     """Whether each element, by where its tag begins, holds a main element, an article, and nearly all text."""
     found: dict[int, tuple[int, int, int]] = {}
     text = mains = articles = hidden = at = 0
-    stack = [("", 0, 0, 0, 0)]
+    stack, open_tags = [("", 0, 0, 0, 0)], Counter()
 
     def close(depth: int) -> None:
         nonlocal hidden
         for tag, start, *before in stack[depth:]:
             found[start] = (mains - before[0], articles - before[1], text - before[2])
             hidden -= tag in _ASIDE
+            open_tags[tag] -= 1
         del stack[depth:]
 
     for token in _TOKEN.finditer(page):
@@ -88,12 +96,13 @@ def _held(page: str) -> dict[int, tuple[bool, bool, bool]]:
         if not tag or tag in _INLINE or tag in _VOID:
             continue
         if token[2]:
-            if depth := next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0):
-                close(depth)
+            if open_tags[tag]:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
             continue
         if tag in ("p", "li") and stack[-1][0] == tag:
             close(len(stack) - 1)
         stack.append((tag, token.start(), mains, articles, text))
+        open_tags[tag] += 1
         mains, articles, hidden = mains + (tag == "main"), articles + (tag == "article"), hidden + (tag in _ASIDE)
     if not hidden:
         text += len(page[at:].strip())
@@ -111,19 +120,28 @@ def walk(page: str, drop: frozenset[int] = frozenset()) -> tuple[list[tuple[str,
     branches: list[tuple[int, int, int]] = []
     line: list[str] = []
     top = _Node("", 0, False, 0, False, 0)
-    stack = [top]
+    stack, open_tags = [top], Counter()
+    sums = [0]  # checksum of all blocks up to each, from which that of any stretch follows
     held: dict[int, tuple[bool, bool, bool]] = {}
 
     def end_block() -> None:
         if line:
             if text := " ".join(html.unescape("".join(line)).split()):
                 blocks.append((text, stack[-1].main))
+                sums.append((sums[-1] * _BASE + xxhash.xxh3_64_intdigest(text)) % _PRIME)
             line.clear()
 
-    def is_aside(tag: str, names: str, start: int) -> bool:
-        """Whether a form, or an element with a telling name, is a part beside the article and not around it."""
+    def is_aside(tag: str, names: str, start: int, inside: bool) -> bool:
+        """Whether a form, or an element with a telling name, is a part beside the article and not around it.
+
+        Inside an article most names tell of its own parts, such as "post-header", so there only whole ones count.
+        """
         if tag in _WHOLE or tag != "form" and _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)):
             return False
+        if inside and tag != "form":
+            whole = names.split()
+            heads = {re.split(r"[^a-z]+", name)[0] for name in whole}
+            return tag not in _TEXT and not (_ASIDE_WORDS.isdisjoint(whole) and _NEVER_ARTICLE.isdisjoint(heads))
         if not held:
             held.update(_held(page))
         main, article, nearly_all = held[start]
@@ -132,9 +150,10 @@ def walk(page: str, drop: frozenset[int] = frozenset()) -> tuple[list[tuple[str,
         return not main and mentioned + article + nearly_all < 2
 
     def close(node: _Node) -> None:
+        open_tags[node.tag] -= 1
         if node.branch:
             layout = xxhash.xxh3_64_intdigest(" ".join(node.children)) >> 1
-            content = xxhash.xxh3_64_intdigest("\n".join(t for t, _ in blocks[node.text_from:])) >> 1
+            content = (sums[-1] - sums[node.text_from] * pow(_BASE, len(blocks) - node.text_from, _PRIME)) % _PRIME
             branches.append((node.key, layout, content))
 
     at = 0
@@ -146,17 +165,23 @@ def walk(page: str, drop: frozenset[int] = frozenset()) -> tuple[list[tuple[str,
         if not tag:
             continue
         if tag in _INLINE:
-            # Inline elements count only where their class names a role.
+            # Inline elements are part of the line, but for adverts and what those hold.
             if tag == "br":
                 line.append(" ")
+            elif token[2]:
+                if stack[-1].tag == tag:
+                    close(stack.pop())
+            elif tag not in _VOID and (stack[-1].tag == tag or not _ADVERTS.isdisjoint(_names(token[4]).split())):
+                stack.append(_Node(tag, stack[-1].key, True, stack[-1].main, False, len(blocks)))
+                open_tags[tag] += 1
             continue
         end_block()
         if token[2]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            if depth:
-                for node in reversed(stack[depth:]):
-                    close(node)
-                del stack[depth:]
+            while open_tags[tag]:
+                node = stack.pop()
+                close(node)
+                if node.tag == tag:
+                    break
             continue
         if tag in _VOID:
             continue
@@ -167,11 +192,12 @@ def walk(page: str, drop: frozenset[int] = frozenset()) -> tuple[list[tuple[str,
         key = xxhash.xxh3_64_intdigest(f"{above.key}/{style}") >> 1
         in_article_header = tag == "header" and above.main  # holds the article's title
         skip = above.skip or (tag in _ASIDE and not in_article_header) or key in drop \
-            or is_aside(tag, names, token.start())
+            or is_aside(tag, names, token.start(), above.main > 0)
         above.children.append(style)
         # Inside an article only named elements can be the site's; the others are its text.
         branch = not skip and tag in _BRANCHES and (bool(names) or tag != "div" and not above.main)
         stack.append(_Node(tag, key, skip, above.main or (token.end() if tag in _MAIN else 0), branch, len(blocks)))
+        open_tags[tag] += 1
     if at < len(page) and not stack[-1].skip:
         line.append(page[at:])
     end_block()
@@ -236,7 +262,9 @@ def unimportant_branches(pages: DataFrame, site: str = "site", page: str = "html
 def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html", keep=("page_id", "url")) -> DataFrame:
     """``keep``, ``text`` and ``n_chars`` of each whole page; a null or empty page has the text ``''``.
 
-    Pages whose address names no host form a site of their own. Repeated pages are kept.
+    Pages whose address names no host form a site of their own. Repeated pages are kept. A site's style tree
+    says something only about branches that ``MIN_PAGES`` of its pages hold; smaller sites are read by their
+    elements' names alone.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
     sited = pages.select(*[F.col(c) for c in keep], F.col(page).alias("_html"), host.alias("_site"))

@@ -1,8 +1,8 @@
 """Text quality by a small convolutional network over bytes, trained and run in numpy.
 
 Bytes are embedded, and learned filters slide over chunks of ``CHUNK`` bytes that overlap by
-half and cover the whole text. Each filter keeps its highest and its mean response; a
-logistic layer combines them into the probability that a text is good.
+half and cover the whole text. Each filter keeps its highest response; a logistic layer
+combines them into the probability that a text is good.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..plans.tables import table
 from .columns import add_columns, bounded_sample, documents
@@ -114,14 +115,16 @@ class QualityNetwork:
         return grads
 
 
-def train_quality(labelled: DataFrame, rows: int = TRAINING_ROWS) -> QualityNetwork:
-    """Fit a network on at most ``rows`` of the rows ``doc_id, text, quality``, picked by a hash.
+def train_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityNetwork:
+    """Fit a network on at most ``rows`` documents with a label, picked by a hash of their ids.
 
-    Rows without a label are passed over; a null text counts as empty. With no rows the network
-    gives every text 0.5.
+    ``docs`` holds ``doc_id, text`` and ``labels`` holds ``doc_id, quality``. Texts are read for the picked ids
+    only. Null labels are passed over; a null text counts as empty. With no rows the network gives every text 0.5.
     """
-    usable = labelled.where("quality is not null").select("doc_id", "text", "quality")
-    sample = bounded_sample(usable, rows).orderBy("doc_id").select("text", "quality").toArrow()
+    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality")) \
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
+    picked = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, rows)), "doc_id")
+    sample = picked.dropDuplicates(["doc_id"]).orderBy("doc_id").select("text", "quality").toArrow()
     network = QualityNetwork()
     if sample.num_rows:
         network.fit(sample["text"].combine_chunks(), sample["quality"].to_numpy().astype(np.float32))
@@ -140,15 +143,13 @@ def score_quality(df: DataFrame, network: QualityNetwork, text: str = "text", ke
     return add_columns(df, text, f"`{prefix}score` double, `{prefix}predicted` int", compute, keep)
 
 
-def labelled_documents(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """``doc_id, text, quality`` of the labelled documents outside the held-out fold of five."""
-    docs = documents(spark, tables_dir) if docs is None else docs
-    labels = table(spark, tables_dir, "labels").select("doc_id", "quality")
-    return docs.select("doc_id", "text").where(fold("doc_id", 5) != 0).join(labels, "doc_id")
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, quality`` of the labelled documents outside the held-out fold of five."""
+    return table(spark, tables_dir, "labels").select("doc_id", "quality").where(fold("doc_id", 5) != 0)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality. Columns ``doc_id, held_out, score, predicted``."""
-    network = train_quality(labelled_documents(spark, tables_dir))
-    return score_quality(documents(spark, tables_dir), network) \
+    docs = documents(spark, tables_dir)
+    return score_quality(docs, train_quality(docs, training_labels(spark, tables_dir))) \
         .select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")

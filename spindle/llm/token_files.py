@@ -32,6 +32,7 @@ MAGIC = b"TOKBITS1"
 HEADER = struct.Struct("<8sIIQQ")  # magic, bits an id, ids a block, documents, ids
 BLOCK = 4096  # ids; a multiple of 8
 FILE_IDS = 8_000_000  # a file is closed once it holds as many
+NO_ID = -(1 << 63)  # stands in a file for a document without an id; such documents come first
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -106,7 +107,7 @@ def write_token_files(df: DataFrame, folder: str, tokenizer, text: str = "text",
     """Encode whole texts and write them below ``folder``, in ascending order of ``doc_id``.
 
     Each document ends with the end id; a null or empty text is that id alone. Rows with equal
-    ids are kept, next to each other. Returns the manifest: ``path, n_docs, n_ids`` and
+    ids are kept, next to each other, and rows without an id come first. Returns the manifest: ``path, n_docs, n_ids`` and
     ``first_id``, the number of ids in all files before.
     """
     spark = df.sparkSession
@@ -140,8 +141,8 @@ def write_token_files(df: DataFrame, folder: str, tokenizer, text: str = "text",
         if ids:
             yield close_file()
 
-    ordered = df.select(df[doc_id].cast("long").alias("id"), df[text].alias("text")) \
-        .where("id is not null").repartitionByRange("id").sortWithinPartitions("id")
+    ordered = df.select(F.coalesce(df[doc_id].cast("long"), F.lit(NO_ID)).alias("id"), df[text].alias("text")) \
+        .repartitionByRange("id").sortWithinPartitions("id")
     ordered.mapInArrow(write, "part int, number int, path string, n_docs long, n_ids long") \
         .write.parquet(manifest)
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
@@ -167,7 +168,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
 
     def as_batch(rows, first) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({
-            "doc_id": pa.array([r[0] for r in rows], pa.int64()),
+            "doc_id": pa.array([None if r[0] == NO_ID else r[0] for r in rows], pa.int64()),
             "start": pa.array([r[1] + first for r in rows], pa.int64()),
             "ids": pa.array([r[2].tobytes() for r in rows], pa.binary())})
 

@@ -1,7 +1,7 @@
 """Links between vectors of high cosine, found by small-world graphs.
 
-Equal vectors are merged to one that counts for all. These are dealt to shards. Each shard's graph has layers: all vectors in the lowest, a
-sixteenth of each layer in the next. A search walks from the top layer down, keeping a beam
+Equal vectors are merged to one that counts for all. These are dealt to shards. Each shard's
+graph has layers: all vectors in the lowest, a sixteenth of each layer in the next. A search walks from the top layer down, keeping a beam
 of the nearest vectors seen, and then follows every link inside the wanted cosine. Each shard
 audits its own graph with vectors made to lie just inside that cosine of known ones, and
 widens its beam until almost all of them are found; if none is wide enough, it compares all its
@@ -239,6 +239,19 @@ class Graph:
         return graph
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``rows`` or more, but for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if size:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _stacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, numbers of copies and vectors, in columns 0 to 2, of each length that occurs in a batch."""
     for batch in batches:
@@ -287,13 +300,14 @@ def link_vectors(df: DataFrame, vector: str = "embedding", vec_id: str = "vec_id
         return pa.table({"path": [path], "length": pa.array([vectors.shape[1]], pa.int32())})
 
     merged.select("id", "copies", "v", F.size("v").alias("length"), F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard")) \
-        .repartition(shards, "length", "shard").groupBy("length", "shard").applyInArrow(lambda t: build(iter(t.select(["id", "copies", "v"]).to_batches())),
+        .repartitionByRange(shards, "length", "shard").groupBy("length", "shard").applyInArrow(lambda t: build(iter(t.select(["id", "copies", "v"]).to_batches())),
                                                  "path string, length int").write.parquet(f"{folder}/manifest")
     # One short row a shard; files of task attempts that were lost are not among them.
     graphs = [(r.path, r.length) for r in spark.read.parquet(f"{folder}/manifest").collect()]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, copies, vectors in _stacked(batches):
+        # Each graph is loaded once for as many vectors as it holds itself.
+        for ids, copies, vectors in _stacked(_gathered(batches, SHARD_VECTORS)):
             exact = unit(vectors)
             counts, groups = copies - 1, [set() for _ in ids]
             for path, length in graphs:

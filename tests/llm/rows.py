@@ -15,7 +15,7 @@ def odd_texts() -> list[str | None]:
     near = long.split(" ")
     near[30] = "changed"
     return [None, "", "   \n ", "one", "Two words", long, long, " ".join(near), long.upper(), text(2, 60),
-            text(3, 20_000), "x" * 5000, "日本語 テキスト\n\n\nnaïve  café é", "a\x1cb\tc \n", "<|endoftext|> isn't it's", "12 345,6"]
+            text(3, 20_000), "x" * 5000, "日本語 テキスト\n\n\nnaïve  café é", "a\x1cb\tc \n", "<|endoftext|> isn't it's a<|startoftext|>b", "12 345,6"]
 
 
 def documents(spark, texts=None):

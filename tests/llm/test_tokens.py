@@ -18,7 +18,6 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 
 def word_ids():
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [END_ID] for t in odd_texts()]
 
 
@@ -63,6 +62,12 @@ def test_token_files_give_every_document_back(spark, tmp_dir, tokenizer):
     assert file.read(3, 9).tolist() == sum(word_ids(), [])[3:9]
 
 
+def test_documents_without_an_id_come_first(spark, tmp_dir, tokenizer):
+    rows = spark.createDataFrame([(2, "b"), (None, "a"), (2, "c"), (None, None)], "doc_id long, text string")
+    got = token_files.read_token_files(token_files.write_token_files(rows, tmp_dir + "/ids", tokenizer)).orderBy("start").collect()
+    assert [r.doc_id for r in got] == [None, None, 2, 2]
+
+
 def test_packed_sequences_hold_every_token_once(spark, tokenizer):
     rows = packing.pack_documents(documents(spark), tokenizer, length=256).collect()
     ids, sequences = word_ids(), {}
