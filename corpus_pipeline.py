@@ -4,8 +4,8 @@ Each stage takes all documents that the stage before it kept, and its result is
 the next one begins, so a run can lose machines without starting over. All but the last return
 the columns of ``documents``.
 
-Null, empty and repeated rows pass through every stage without special care: a document
-without a letter leaves at the first stage, and of documents with the same text one stays.
+Null, empty and repeated rows need no special care: a document without a letter leaves at the
+first stage, and of documents with the same text one stays, whatever their ids.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from spindle.llm.jaccard import similar_groups
 from spindle.llm.languages import identify_languages, train_languages
 from spindle.llm.lines import remove_boilerplate
 from spindle.llm.packing import pack_with_file
-from spindle.llm.quality import labelled_documents, score_quality, train_quality
+from spindle.llm.quality import score_quality, train_quality, training_labels
 from spindle.session import work_path
 
 PREFIX = "_found_"  # before the names of columns that only a stage's own decision needs
@@ -32,7 +32,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality network accepts."""
-    network = train_quality(labelled_documents(spark, tables_dir, docs))
+    network = train_quality(docs, training_labels(spark, tables_dir))
     found = score_quality(docs, network, keep=docs.columns, prefix=PREFIX)
     return found.where(F.col(f"{PREFIX}predicted") == 1).select(docs.columns)
 
@@ -45,9 +45,18 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word runs: the one of smallest id."""
-    firsts = similar_groups(docs, n=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group that shares four fifths of its five-word runs.
+
+    Documents are told apart by a checksum of id and text, since ids can be missing or repeat.
+    """
+    name = f"{PREFIX}row"
+    rows = docs.withColumn(name, F.xxhash64("doc_id", "text"))
+    firsts = similar_groups(rows, n=5, percent=80, doc_id=name).where("doc_id = component_id") \
+        .select(F.col("doc_id").alias(name)).distinct()
+    kept = rows.join(firsts, name, "left_semi")
+    repeated = rows.groupBy(name).count().where("count > 1").select(name)
+    once = kept.join(repeated, name, "left_anti")
+    return once.unionByName(kept.join(repeated, name, "left_semi").dropDuplicates([name])).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
