@@ -48,7 +48,10 @@ def _parser() -> argparse.ArgumentParser:
     fb = sub.add_parser("filter-batch", help="one-shot indicator filter over the topic")
     topic_args(fb, False)
     fb.add_argument("--ranges", help='JSON {"partition": [start, end], ...}; default: everything')
-    fb.add_argument("--output", required=True)
+    target = fb.add_mutually_exclusive_group(required=True)
+    target.add_argument("--output", help="file-backed output topic folder")
+    target.add_argument("--output-servers", help="Kafka bootstrap servers to publish to")
+    fb.add_argument("--output-topic", default="endpoint-actions-matched")
 
     fs = sub.add_parser("filter-stream", help="streaming indicator filter")
     topic_args(fs, True)
@@ -120,7 +123,8 @@ def main(argv: list[str] | None = None) -> None:
             src = _source(spark, a, False)
         src = src.where(leading_field_may_equal(INDICATOR_EVENT_TYPE))
         decoded = decode_events(src, "skip", ["partition", "offset", "timestamp", "value"], PREDICATE_FIELDS)
-        write_topic(filtered_messages(decoded, reencode=False), a.output)
+        kafka = {"fmt": "kafka", "servers": a.output_servers, "topic": a.output_topic} if a.output_servers else {}
+        write_topic(filtered_messages(decoded, reencode=False), a.output, **kafka)
     elif a.job == "filter-stream":
         from spindle.streaming.jobs import run_to_completion, start_filter_stream
         sink = "parquet" if a.output else "kafka"

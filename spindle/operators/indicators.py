@@ -3,36 +3,39 @@
 A rule names an event type, one event field and a LIKE pattern (``%`` any run,
 ``_`` one character, every other character literal, backslash included).
 
-The events are read once. Wildcard rules become literal predicates in one
-projection, which Catalyst turns into prefix, suffix or substring tests. Exact
-rules are plain equality: each event has one row per field that rules can name,
-and a join on ``(event_type, field, value)`` finds them, however many there are.
+The events are read once. Wildcard rules are looked up in an index of their fixed parts, which each
+task builds for itself. Exact rules can be far more, so they are joined by value; an event takes part in the join only with
+fields whose values some rule can name, so nearly all events are gone before any shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..schemas import EVENT_FIELDS
-from .events import has_wildcard, like_literal
-
-RULE_COLUMNS = ["indicator_id", "event_type", "field", "pattern"]
+from . import bits
+from .events import has_wildcard
+from .patterns import PatternIndex
 
+for _module in (sys.modules[__name__], bits):
+    cloudpickle.register_pickle_by_value(_module)
 
-def _no_ids() -> Column:
-    return F.array().cast("array<bigint>")
+RULE_COLUMNS = ["indicator_id", "event_type", "field", "pattern"]
+#: Wildcard rules are held by every task; a table with more of them is refused.
+MOST_WILDCARD_RULES = 1_000_000
+FILTER_BITS = 26  # binary logarithm of the bits that tell which values exact rules can name: 8 MB
 
 
-def _inline_ids(rules: list) -> Column:
-    """Array of the ids of ``rules`` whose predicate holds on the current row."""
-    if not rules:
-        return _no_ids()
-    return F.flatten(F.array(*[
-        F.when((F.col("event_type") == F.lit(r["event_type"]))
-               & F.col(r["field"]).like(like_literal(r["pattern"])),
-               F.array(F.lit(r["indicator_id"]).cast("bigint"))).otherwise(_no_ids())
-        for r in rules]))
+def _rule_hash(event_type, field, value):
+    return F.xxhash64(event_type, field, value)
 
 
 def match_rule_table(events: DataFrame, rules: DataFrame, ident: list[str] | None = None) -> DataFrame:
@@ -41,22 +44,53 @@ def match_rule_table(events: DataFrame, rules: DataFrame, ident: list[str] | Non
     ``events`` holds the decoded event fields plus the ``ident`` columns (by
     default ``partition, offset``); ``rules`` holds ``indicator_id, event_type,
     field, pattern``. A rule repeated under two ids yields two rows; a rule
-    naming an unknown field matches nothing. Wildcard rules are read by the
-    driver to build their predicates; they are written by hand and few.
+    naming an unknown field, or with a null, matches nothing. More than
+    ``MOST_WILDCARD_RULES`` wildcard rules raise an error; exact rules have no limit.
     """
     ident = list(ident or ["partition", "offset"])
     rules = rules.select(*RULE_COLUMNS).where(F.col("field").isin(list(EVENT_FIELDS)))
-    exact = rules.where(~has_wildcard(F.col("pattern"))).withColumnRenamed("pattern", "fval")
-    wild = rules.where(has_wildcard(F.col("pattern"))).collect()
-    carried = [c for c in ident if c != "event_type"]
-    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("fval"), _no_ids().alias("_wild"))
-                       for f in EVENT_FIELDS])
-    # Wildcard hits ride on a row of their own, whose value no rule and no other event shares.
-    hit = F.array(F.struct(F.lit("").alias("field"), F.xxhash64(*ident).cast("string").alias("fval"),
-                           F.col("_ids").alias("_wild")))
-    rows = (events.withColumn("_ids", _inline_ids(wild))
-            .select(*carried, "event_type",
-                    F.inline(F.when(F.size("_ids") > 0, F.concat(fields, hit)).otherwise(fields))))
-    joined = rows.join(exact, ["event_type", "field", "fval"], "left")
-    ids = F.when(F.col("indicator_id").isNotNull(), F.array("indicator_id")).otherwise(F.col("_wild"))
-    return joined.select(*ident, F.explode(ids).alias("indicator_id"))
+    exact = rules.where(~has_wildcard(F.col("pattern"))).select(
+        "indicator_id", F.col("event_type").alias("_type"), F.col("field").alias("_field"), F.col("pattern").alias("_value"))
+    wild = rules.where(has_wildcard(F.col("pattern")) & F.col("event_type").isNotNull()).limit(MOST_WILDCARD_RULES + 1).toArrow()
+    if wild.num_rows > MOST_WILDCARD_RULES:
+        raise ValueError(f"more than {MOST_WILDCARD_RULES} wildcard rules")
+    context = events.sparkSession.sparkContext
+    patterns = context.broadcast((wild["indicator_id"].to_pylist(), list(zip(*[wild[c].to_pylist() for c in RULE_COLUMNS[1:]]))))
+    named = context.broadcast(bits.hash_bits(
+        exact.select(_rule_hash("_type", "_field", "_value").alias("h")), "h", FILTER_BITS))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each wildcard hit, with its rule, and for each value that an exact rule can name."""
+        ids, index = patterns.value[0], PatternIndex(patterns.value[1])
+        for batch in batches:
+            types = batch.column(len(ident)).to_pylist()
+            for k, field in enumerate(EVENT_FIELDS):
+                values = batch.column(len(ident) + 1 + k)
+                rows = np.flatnonzero(bits.may_hold(named.value, batch.column(len(ident) + 1 + len(EVENT_FIELDS) + k).to_numpy()))
+                found_rows, found_ids = [], []
+                if ids:
+                    coded = values.dictionary_encode()
+                    hits = [index.matches(field, v) if v is not None else {} for v in coded.dictionary.to_pylist()]
+                    codes = coded.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+                    for row in np.flatnonzero(np.array([*map(bool, hits), False])[codes]).tolist():
+                        for number in hits[codes[row]].get(types[row], ()):
+                            found_rows.append(row)
+                            found_ids.append(ids[number])
+                for at, rule in ((rows, None), (found_rows, found_ids)):
+                    if len(at):
+                        part = batch.take(pa.array(at, pa.int64()))
+                        # A hit has nothing to be joined with; its own number keeps hits from meeting in one task.
+                        keys = [part.column(len(ident)), pa.array([field] * len(at)), part.column(len(ident) + 1 + k)] \
+                            if rule is None else [pa.array([""] * len(at))] * 2 + [pa.array(map(str, at))]
+                        yield pa.RecordBatch.from_arrays(
+                            [*part.columns[: len(ident)], *keys, pa.array(rule or [None] * len(at), pa.int64())], names=schema.names)
+
+    columns = [F.col(c).alias(f"_ident{k}") for k, c in enumerate(ident)]
+    hashes = [_rule_hash("event_type", F.lit(f), f).alias(f"_hash_{f}") for f in EVENT_FIELDS]
+    read = events.select(*columns, F.col("event_type"), *[F.col(f).alias(f"_{f}") for f in EVENT_FIELDS], *hashes)
+    schema = StructType([*read.schema.fields[: len(ident)], *[StructField(c, StringType()) for c in ("_type", "_field", "_value")],
+                         StructField("_hit", LongType())])
+    joined = read.mapInArrow(find, schema).join(exact, ["_type", "_field", "_value"], "left")
+    matched = F.coalesce("_hit", "indicator_id")
+    return joined.where(matched.isNotNull()).select(
+        *[F.col(f"_ident{k}").alias(c) for k, c in enumerate(ident)], matched.alias("indicator_id"))

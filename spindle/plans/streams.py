@@ -36,7 +36,7 @@ def filter_indicator_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "filter-stream")
     J.run_to_completion(J.start_filter_stream(topic_stream(spark, tables_dir), out + "/checkpoint",
                                               output=out + "/topic", quarantine=out + "/quarantine"))
-    return read_written(spark, out + "/topic", "key binary, value binary")
+    return read_written(spark, out + "/topic", "key binary, value binary").select("key", "value")
 
 
 def stream_sql_user_query(spark: SparkSession, tables_dir: str, query: str | None = None) -> DataFrame:

@@ -44,7 +44,8 @@ def read_topic(spark: SparkSession, location: str | None = None, *, stream: bool
     split large offset ranges over more tasks than the topic has partitions;
     ``partitions`` to read only those). ``fmt='parquet'``
     reads a file-backed topic at ``location``; as a stream it starts from the
-    earliest data and picks up files added later, ``files_per_trigger`` at a time.
+    earliest data and picks up files added later, ``files_per_trigger`` at a time. Of the Kafka arguments
+    it takes ``partitions`` and, for a table, offsets in Kafka's JSON form; any other raises an error.
     """
     if fmt == "kafka":
         r = (spark.readStream if stream else spark.read).format("kafka")
@@ -67,12 +68,34 @@ def read_topic(spark: SparkSession, location: str | None = None, *, stream: bool
         return r.load().select(*TOPIC_COLUMNS)
     if fmt != "parquet":
         raise ValueError(f"unknown topic format {fmt!r}")
-    if stream:
-        r = spark.readStream.schema(TOPIC_SCHEMA)
-        if files_per_trigger:
-            r = r.option("maxFilesPerTrigger", str(files_per_trigger))
-        return _file_topic_reader(r, location).select(*TOPIC_COLUMNS)
-    return _file_topic_reader(spark.read.schema(TOPIC_SCHEMA), location).select(*TOPIC_COLUMNS)
+    unused = {"servers": servers, "topic": topic, "group_id": group_id, "options": options,
+              "max_offsets_per_trigger": max_offsets_per_trigger, "min_partitions": min_partitions}
+    if given := [name for name, value in unused.items() if value]:
+        raise ValueError(f"a file-backed topic takes no {', '.join(given)}")
+    r = (spark.readStream if stream else spark.read).schema(TOPIC_SCHEMA)
+    if files_per_trigger and stream:
+        r = r.option("maxFilesPerTrigger", str(files_per_trigger))
+    df = _file_topic_reader(r, location).select(*TOPIC_COLUMNS)
+    if partitions is not None:
+        df = df.where(F.col("partition").isin([int(p) for p in partitions]))
+    for offsets, is_start in ((starting_offsets, True), (ending_offsets, False)):
+        if offsets not in (None, "earliest" if is_start else "latest"):
+            df = df.where(_within_offsets(offsets, is_start, stream))
+    return df
+
+
+def _within_offsets(offsets: str, is_start: bool, stream: bool):
+    """Predicate for offsets in Kafka's JSON form; -2 is the earliest and -1 the latest, partitions not named are whole."""
+    if stream or not offsets.lstrip().startswith("{"):
+        raise ValueError("a file-backed topic takes offsets for a table only, in Kafka's JSON form")
+    (bounds,) = json.loads(offsets).values()
+    keep = F.lit(True)
+    for p, o in bounds.items():
+        own = F.col("partition") == int(p)
+        everything = o == (-2 if is_start else -1)
+        inside = F.lit(everything) if o < 0 else F.col("offset") >= o if is_start else F.col("offset") < o
+        keep = keep & (~own | inside)
+    return keep
 
 
 def offset_ranges_filter(ranges: dict[int, tuple[int, int]]):

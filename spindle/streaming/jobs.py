@@ -90,7 +90,7 @@ def start_filter_stream(source: DataFrame, checkpoint: str, *, output: str | Non
                         sink: str = "parquet", servers: str | None = None, topic: str | None = None,
                         query: str = DEFAULT_QUERY, window: str = WINDOW, window_time: str | None = None,
                         key_time: str | None = None, quarantine: str | None = None,
-                        trigger: dict | None = None, per_batch: bool = False,
+                        trigger: dict | None = None, per_batch: bool | None = None,
                         output_mode: str = "append") -> list[StreamingQuery]:
     """Start the indicator filter: decode, window, filter, re-encode, publish.
 
@@ -99,24 +99,27 @@ def start_filter_stream(source: DataFrame, checkpoint: str, *, output: str | Non
     once). With ``quarantine`` given, unreadable messages are written there with
     their partition, offset and reason. Checkpoints live under ``checkpoint``.
 
-    By default the query runs as Structured Streaming SQL (with ``output_mode``)
-    and the quarantine as a second streaming query over the same source; the
-    two run in parallel and each decodes the payloads. With ``per_batch`` one
-    streaming query reads and decodes each micro-batch once, persists it and
-    applies ``query`` to it, writing the output and the quarantine under
-    ``batch=<id>`` folders that a re-run of the batch replaces. That reads the
-    source once, which pays off where reading a micro-batch twice is costly (a
-    remote broker), but persisting decoded batches costs more than decoding
-    twice from files. It suits queries that look at one event at a time, not
-    ones that aggregate across micro-batches.
+    With ``per_batch`` one streaming query reads and decodes each micro-batch once. Matches and unreadable
+    messages are kept in memory or on disk while both are written, under ``batch=<id>`` folders
+    that a re-run of the batch replaces. This is the default where the indicator predicate is
+    the query and unreadable messages are set aside, since few rows are left to keep then. Any other ``query`` is applied to the
+    whole kept batch; it must look at one event at a time.
+
+    Otherwise the query runs as Structured Streaming SQL (with ``output_mode``), and a quarantine as a
+    second streaming query over the same source, which reads and decodes it again.
     """
     if sink not in ("kafka", "parquet"):
         raise ValueError(f"unknown sink {sink!r}")
     messages = filtered_stream(source, query, window, window_time, key_time)
+    if per_batch is None:
+        per_batch = quarantine is not None and query == DEFAULT_QUERY and output_mode == "append"
     if per_batch:
         decoded = decode_events(source, "keep", ["partition", "offset", "key", "value", "timestamp"])
         key = time_key(key_time) if key_time else None
 
+        if query == DEFAULT_QUERY:
+            decoded = decoded.where(F.col(STATUS).isNotNull() | indicator_predicate())
+
         def run(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:

@@ -67,3 +67,33 @@ def test_batch_write_options():
     write_topic(Recorder(log), fmt="kafka", servers="b:9092", topic="out")
     assert ("select", ("key", "value")) in log and ("format", ("kafka",)) in log and ("save", ()) in log
     assert options(log) == {"kafka.bootstrap.servers": "b:9092", "topic": "out"}
+
+
+def test_a_file_backed_topic_obeys_partitions_and_offsets(spark, data_dir):
+    import pytest
+
+    location = f"{data_dir}/sf0.001/action_topic.parquet"
+    rows = {(r.partition, r.offset) for r in read_topic(spark, location).collect()}
+    p = min(p for p, _ in rows)
+    offsets = sorted(o for q, o in rows if q == p)
+    got = read_topic(spark, location, partitions=[p], starting_offsets=kafka_offsets_json("t", {p: offsets[3]}),
+                     ending_offsets=kafka_offsets_json("t", {p: offsets[9]})).collect()
+    assert sorted(r.offset for r in got) == offsets[3:9]
+    open_ends = read_topic(spark, location, starting_offsets='{"t": {"%d": -2}}' % p, ending_offsets='{"t": {"%d": -1}}' % p)
+    assert {(r.partition, r.offset) for r in open_ends.collect()} == rows
+    for wrong in ({"servers": "b:9092"}, {"group_id": "g"}, {"starting_offsets": "latest"},
+                  {"stream": True, "starting_offsets": kafka_offsets_json("t", {0: 1})}):
+        with pytest.raises(ValueError):
+            read_topic(spark, location, **wrong)
+
+
+def test_the_one_shot_filter_can_publish_to_kafka(monkeypatch, spark, data_dir):
+    from spindle import cli
+    from spindle.sources import topic
+
+    published = []
+    monkeypatch.setattr(topic, "write_topic", lambda df, location=None, **kw: published.append((df.columns, location, kw)))
+    cli.main(["filter-batch", "--source", f"{data_dir}/sf0.001/action_topic.parquet", "--output-servers", "b:9092"])
+    (columns, location, kw), = published
+    assert {"key", "value"} <= set(columns) and location is None
+    assert kw == {"fmt": "kafka", "servers": "b:9092", "topic": "endpoint-actions-matched"}

@@ -1,6 +1,7 @@
 """Operators that spread or cut their work give the same rows as plain versions."""
 
 import random
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -94,3 +95,36 @@ def test_rule_matching_equals_plain_like(spark, patterns, values):
     got = sorted((r.offset, r.indicator_id) for r in match_rule_table(events, rules, ["offset"]).collect())
     want = sorted((j, i) for j, v in enumerate(values) for i, p in enumerate(patterns) if _like(v, p))
     assert got == want
+
+
+def test_many_wildcard_rules_give_the_rows_of_like(spark):
+    # Made-up names; every tenth rule has several wildcards.
+    rnd = random.Random(11)
+    letters = "abcdefgh"
+    def word(n):
+        return "".join(rnd.choice(letters) for _ in range(n))
+    patterns = [f"{word(2)}%{word(2)}_%" if i % 10 == 0 else f"%{word(6)}" if i % 2 else f"{word(5)}_{word(1)}%" for i in range(50_000)]
+    patterns += ["%", "_", "%a_", ""]
+    values = [word(rnd.randrange(12)) for _ in range(40)]
+    rules = spark.createDataFrame([(i, "3", "action_file_name", p) for i, p in enumerate(patterns)],
+                                  "indicator_id long, event_type string, field string, pattern string")
+    events = spark.createDataFrame([(j, "3", v, "", "", "") for j, v in enumerate(values)],
+                                   "offset long, " + ", ".join(f"{f} string" for f in EVENT_FIELDS))
+    found = match_rule_table(events, rules, ["offset"])
+    got = sorted((r.offset, r.indicator_id) for r in found.collect())
+    compiled = [re.compile("".join(".*" if c == "%" else "." if c == "_" else c for c in p)) for p in patterns]
+    assert got == sorted((j, i) for j, v in enumerate(values) for i, p in enumerate(compiled) if p.fullmatch(v))
+    assert len(found._jdf.queryExecution().toString()) < 20_000 and len(got) > 100
+
+
+def test_exact_rules_need_no_broadcast_and_no_common_key(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = spark.range(3000).selectExpr("id AS offset", "'3' AS event_type", "if(id < 5, 'bad.exe', concat('f', id)) AS action_file_name",
+                                              "'' AS action_file_md5", "'' AS action_register_key_name", "'' AS action_register_data")
+        rules = spark.createDataFrame([(1, "3", "action_file_name", "bad.exe"), (2, "3", "action_file_name", "%.exe")],
+                                      "indicator_id long, event_type string, field string, pattern string")
+        found = match_rule_table(events, rules, ["offset"])
+        assert sorted((r.offset, r.indicator_id) for r in found.collect()) == [(i, k) for i in range(5) for k in (1, 2)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -83,6 +83,14 @@ def test_per_batch_and_streaming_sql_modes_agree(spark, data_dir, tmp_dir):
     assert outs[True][1] == want_bad
 
 
+def test_the_filter_reads_each_message_once(spark, data_dir, tmp_dir):
+    tables = f"{data_dir}/sf0.001"
+    started = J.start_filter_stream(S.topic_stream(spark, tables), tmp_dir + "/ck", output=tmp_dir + "/topic", quarantine=tmp_dir + "/bad")
+    J.run_to_completion(started)
+    (query,) = started
+    assert sum(p.numInputRows for p in query.recentProgress) == spark.read.parquet(f"{tables}/action_topic.parquet").count()
+
+
 def test_rule_matching_over_a_stream_equals_the_table(spark, data_dir, tmp_dir):
     from spindle.operators.events import decode_events
     from spindle.operators.indicators import match_rule_table
