@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.bits import hash_bits, may_hold
 from ..operators.ranking import top_k_per_group
 from ..session import work_path
 from .columns import documents
@@ -83,15 +84,10 @@ class Runs:
             yield ids[starts], flow
 
     def paths(self, frequent: np.ndarray) -> Iterator[tuple[int, str]]:
-        """Row and words of texts that together hold each run which ``frequent`` admits.
-
-        ``frequent`` holds a bit for each value of an id's last bits.
-        """
+        """Row and words of texts that together hold each run whose id is among the ``frequent`` bits."""
         longest = np.zeros(len(self.first), np.int8)
         for k in range(1, LONGEST + 1):
-            low = self.ids[k] & np.uint64((1 << FILTER_BITS) - 1)
-            admitted = frequent[(low >> np.uint64(3)).astype(np.int64)] >> (low & np.uint64(7)).astype(np.uint8) & 1
-            longest[(admitted == 1) & (self.reach >= k) & (longest == k - 1)] = k
+            longest[may_hold(frequent, self.ids[k]) & (self.reach >= k) & (longest == k - 1)] = k
         for k in range(1, LONGEST):  # runs that nothing longer holds, each where it stands first
             at = np.flatnonzero(longest >= k)
             at = at[np.unique(self.ids[k][at], return_index=True)[1]]
@@ -175,18 +171,6 @@ def run_counts(texts: DataFrame, least: int) -> DataFrame:
         .repartitionById(buckets, "bucket").mapInArrow(add, "id long, f long")
 
 
-def _frequent_bits(counts: DataFrame) -> np.ndarray:
-    """A bit for each value of an id's last bits; their number is fixed, so the driver can hold them."""
-    low = F.col("id").bitwiseAND((1 << FILTER_BITS) - 1)
-    size = 1 << 15  # bits a row
-    rows = counts.select(F.floor(low / size).alias("at"), (low % size).alias("bit")) \
-        .groupBy("at").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow()
-    out = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for at, bits in zip(rows["at"].to_pylist(), rows["bits"].to_pylist()):
-        out[at * size // 8: (at + 1) * size // 8] = np.frombuffer(bits, np.uint8)
-    return out
-
-
 def phrase_counts(df: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST) -> DataFrame:
     """``lang, phrase, words, f`` for each run of up to four words that occurs ``least`` times or more.
 
@@ -198,7 +182,7 @@ def phrase_counts(df: DataFrame, text: str = "text", lang: str = "lang", least:
     path = work_path(spark, "run-counts")
     run_counts(texts, least).write.parquet(path)
     counts = spark.read.parquet(path)
-    bits = spark.sparkContext.broadcast(_frequent_bits(counts))
+    bits = spark.sparkContext.broadcast(hash_bits(counts, "id", FILTER_BITS))
 
     def read_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs, langs in _slices(batches):
