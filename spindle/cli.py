@@ -83,9 +83,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _reports() -> dict:
     """Named jobs that take ``(spark, tables_dir)`` and return a DataFrame."""
-    from spindle.plans import assets, enrichment, inventory, streams, topic
+    from spindle.plans import assets, enrichment, hunting, inventory, streams, topic
     jobs = {}
-    for module in (enrichment, topic, assets, streams, inventory):
+    for module in (enrichment, topic, assets, streams, inventory, hunting):
         for name in getattr(module, "REPORTS", ()):
             jobs[name] = getattr(module, name)
     return jobs

@@ -73,3 +73,14 @@ def normalize_key(key: str | Column) -> Column:
     trimmed = F.lower(F.regexp_replace(_col(key), r"\A[ \t]+|[ \t]+\z", ""))
     unpadded = F.regexp_replace(trimmed, r"^0+", "")
     return F.when((unpadded == "") & (trimmed != ""), F.lit("0")).otherwise(unpadded)
+
+
+def iso_date(text: str | Column) -> Column:
+    """A text that is exactly a calendar date ``yyyy-MM-dd`` as a date; null for anything else."""
+    t = _col(text)
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")).cast("date"))
+
+
+def fold_ascii(text: str | Column) -> Column:
+    """The text with A-Z in lower case and every other character as it is."""
+    return F.translate(_col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.lines import iso_date
 from ..operators.events import (
     INDICATOR_EVENT_TYPE, PREDICATE_FIELDS, decode_events, host_key, indicator_predicate, leading_field_may_equal,
     with_encoded_event)
@@ -100,11 +101,6 @@ def inventory_site_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.size("sites") >= 2))
 
 
-def _iso_date(text):
-    """A ``yyyy-MM-dd`` text as a date; null for anything else."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
-
-
 def late_scan_observations(spark: SparkSession, tables_dir: str, max_lag_days: int = 7) -> DataFrame:
     """Scan lines observed more than ``max_lag_days`` before the day of their scan file.
 
@@ -114,9 +110,9 @@ def late_scan_observations(spark: SparkSession, tables_dir: str, max_lag_days: i
     """
     parts = F.split(F.col("val"), ",", -1)
     seen_text = F.regexp_replace(F.get(parts, 3), r"\A[ \t]+|[ \t]+\z", "")
-    file_day = _iso_date(F.regexp_extract(F.col("path"), r"(?:^|/)scans/([^/]+)/", 1))
+    file_day = iso_date(F.regexp_extract(F.col("path"), r"(?:^|/)scans/([^/]+)/", 1))
     lines = main_kv(spark, tables_dir).select("path", "line_no", "key", file_day.alias("file_day"),
-                                               _iso_date(seen_text).alias("seen_on"))
+                                               iso_date(seen_text).alias("seen_on"))
     lag = F.datediff("file_day", "seen_on")
     return lines.where(lag > max_lag_days).select("path", "line_no", "key", "file_day", "seen_on",
                                                   lag.cast("int").alias("lag_days"))
@@ -139,7 +135,7 @@ def hash_first_seen_across_sources(spark: SparkSession, tables_dir: str) -> Data
     no_day = F.lit(None).cast("date")
     zero = F.lit(0).cast("bigint")
     scans = (main_kv(spark, tables_dir)
-             .select(F.get(parts, 1).alias("file_md5"), _iso_date(seen_text).alias("d"))
+             .select(F.get(parts, 1).alias("file_md5"), iso_date(seen_text).alias("d"))
              .where(F.col("file_md5") != "")
              .select("file_md5", F.lit(1).cast("bigint").alias("s"), F.col("d"), zero.alias("m"), no_ts.alias("t")))
     msgs = (decode_events(topic(spark, tables_dir), "skip", ["timestamp"], ["action_file_md5"])

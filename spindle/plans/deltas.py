@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.lines import iso_date
 from ..operators.joins import render_enriched
 from ..operators.lines import extract_key_value
 from .tables import main_kv, table
@@ -15,13 +16,15 @@ def enrichment_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each day's run joins its scan lines with the latest inventory delivered by then. The lines of
     each key are first compared by count and checksum, which need no list; rows are built only
-    for keys whose lines differ. Returns ``day, key, change, rows``.
+    for keys whose lines differ. Files outside a ``scans/<day>/`` folder belong to no run. Returns
+    ``day, key, change, rows``.
     """
+    day_of_path = iso_date(F.regexp_extract("path", r"^scans/([^/]+)/", 1))
     main = main_kv(spark, tables_dir).select(
-        F.to_date(F.regexp_extract("path", r"^scans/([^/]+)/", 1)).alias("day"), "key", "val")
+        day_of_path.alias("day"), "key", "val").where("day is not null")
     inventory = extract_key_value(table(spark, tables_dir, "inventory_days"), keep=["as_of"])
     days = table(spark, tables_dir, "main_text").select(
-        F.to_date(F.regexp_extract("path", r"^scans/([^/]+)/", 1)).alias("day")).distinct()
+        day_of_path.alias("day")).where("day is not null").distinct()
     delivered = table(spark, tables_dir, "inventory_days").select("as_of").distinct()
     # One row a day: its number among the runs, and the inventory in force.
     runs = days.join(delivered, F.col("as_of") <= F.col("day"), "left").groupBy("day").agg(F.max("as_of").alias("as_of")) \

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -219,6 +219,35 @@ def start_last_seen(source: DataFrame, table: str, checkpoint: str, trigger: dic
     return _start_merging(agg, table, ["host_key"], checkpoint, trigger)
 
 
+#: Longest pause between an asset's messages that is no silence.
+LONGEST_PAUSE = 12 * 3_600_000_000
+
+
+def start_signs_of_life(source: DataFrame, table: str, checkpoint: str, pause: int = LONGEST_PAUSE,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep each asset's first and last message time in every block of ``pause`` microseconds, merged into ``table``.
+
+    Any message counts, readable or not; those without a key are kept under a null ``host_key``. No
+    pause within a block can be too long, so :func:`silences_from` finds all silences from these few
+    rows. A late message changes its own block only. Read with ``read_merged(..., ["host_key", "block"])``.
+    """
+    block = F.floor(F.unix_micros("timestamp") / F.lit(pause)).alias("block")
+    agg = source.groupBy(host_key("key").alias("host_key"), block).agg(
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    return _start_merging(agg, table, ["host_key", "block"], checkpoint, trigger)
+
+
+def silences_from(signs: DataFrame, pause: int = LONGEST_PAUSE) -> DataFrame:
+    """``host_key, silent_from, silent_until`` for each pause longer than ``pause``; the last is null while it lasts."""
+    latest = signs.agg(F.max("last_seen").alias("latest"))
+    following = F.lead("first_seen").over(Window.partitionBy("host_key").orderBy("block"))
+    until = F.coalesce("silent_until", "latest")
+    return (signs.where("host_key is not null")
+            .select("host_key", F.col("last_seen").alias("silent_from"), following.alias("silent_until")).crossJoin(latest)
+            .where(F.unix_micros(until) - F.unix_micros("silent_from") > pause)
+            .select("host_key", "silent_from", "silent_until"))
+
+
 def start_window_counts(source: DataFrame, table: str, checkpoint: str, window: str = WINDOW,
                         trigger: dict | None = None, watermark: str | None = None) -> StreamingQuery:
     """Running count of readable events per window and event type.
