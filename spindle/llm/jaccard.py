@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from .columns import add_columns, documents
-from .components import connected_components
+from ..operators.components import connected_components
 from .words import mix, ngram_hashes
 
 COUNTERS = 1 << 20  # for the n-grams' frequencies, whatever the corpus

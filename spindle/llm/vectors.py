@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..plans.tables import table
 from ..session import work_path
-from .components import connected_components
+from ..operators.components import connected_components
 
 COSINE = 0.9
 SHARDS = 8  # at least, for small tables

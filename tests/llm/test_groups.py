@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from spindle.llm import vectors
-from spindle.llm.components import connected_components
+from spindle.operators.components import connected_components
 from spindle.llm.fingerprints import add_fingerprint, near_fingerprints
 from spindle.llm.jaccard import similar_groups
 from spindle.llm.lines import remove_boilerplate
