@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from .columns import add_columns, documents
+from ..operators.bits import hash_bits, may_hold
 from ..operators.components import connected_components
 from .words import mix, ngram_hashes
 
 COUNTERS = 1 << 20  # for the n-grams' frequencies, whatever the corpus
 COUNTER_BLOCK = 1 << 14
+ID_BITS = 27  # binary logarithm of the bits that tell whose texts a comparison needs: 16 MB
 MAPS = 8  # words of 64 bits in a set's bitmap
 _MAP_NAMES = [f"m{k}" for k in range(MAPS)]
 
@@ -47,16 +49,18 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(44)).astype(np.int64)
 
 
-def _occurrences(df: DataFrame, hashes) -> np.ndarray:
-    """How often each counter occurs in all rows, by ``hashes``, which gives arrays of 64-bit hashes for a batch.
+def ngram_frequencies(df: DataFrame, text: str, n: int) -> np.ndarray:
+    """In how many documents the n-grams of each counter occur, over all documents.
 
     The counters are of fixed number, whatever the table's size, and are summed on the executors.
+    N-grams that share a counter are taken for equally frequent, which can cost comparisons but
+    no pair.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int32)
         for batch in batches:
-            for found in hashes(batch):
+            for found in _sets(batch.column(0), n):
                 np.add.at(total, _counter(found), 1)
         yield from as_blocks({b: total[b * COUNTER_BLOCK: (b + 1) * COUNTER_BLOCK]
                               for b in range(COUNTERS // COUNTER_BLOCK)})
@@ -75,37 +79,26 @@ def _occurrences(df: DataFrame, hashes) -> np.ndarray:
                                          ["block", "counts"])
 
     fields = "block int, counts binary"
-    parts = df.mapInArrow(count, fields).repartition("block").mapInArrow(add, fields).toArrow()
+    parts = df.select(text).mapInArrow(count, fields).repartition("block").mapInArrow(add, fields).toArrow()
     out = np.zeros(COUNTERS, np.int32)
     for block, counts in zip(parts["block"].to_pylist(), parts["counts"].to_pylist()):
         out[block * COUNTER_BLOCK: (block + 1) * COUNTER_BLOCK] = np.frombuffer(counts, np.int32)
     return out
 
 
-def ngram_frequencies(df: DataFrame, text: str, n: int) -> np.ndarray:
-    """In how many documents the n-grams of each counter occur, over all documents.
-
-    N-grams that share a counter are taken for equally frequent, which can cost comparisons but
-    no pair.
-    """
-    return _occurrences(df.select(text), lambda batch: _sets(batch.column(0), n))
-
-
 def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
     """``texts`` without most rows whose id is not in the column ``id`` of ``ids``.
 
     What is left still has to be joined, but texts that no pair needs are not shuffled.
     """
-    def hashed(column: pa.Array) -> np.ndarray:
-        return mix(column.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
-
-    wanted = ids.sparkSession.sparkContext.broadcast(_occurrences(ids, lambda batch: [hashed(batch.column(0))]) > 0)
+    key = F.xxhash64("id").alias("key")
+    wanted = ids.sparkSession.sparkContext.broadcast(hash_bits(ids.select(key), "key", ID_BITS))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(wanted.value[_counter(hashed(batch.column(0)))], pa.bool_()))
+            yield batch.select([0, 1]).filter(pa.array(may_hold(wanted.value, batch.column(2).to_numpy())))
 
-    return texts.where("id is not null").select("id", "text").mapInArrow(keep, "id long, text string")
+    return texts.where("id is not null").select("id", "text", key).mapInArrow(keep, "id long, text string")
 
 
 def _differences(size_a: Column, size_b: Column, percent: int) -> Column:
@@ -221,7 +214,8 @@ def similar_groups(df: DataFrame, n: int = 5, percent: int = 80, text: str = "te
 
     first = entries.where("id != hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")) \
         .distinct().alias("p")
-    links = written(_verified(written(admitted(first), "pairs"), source, n, percent), "links")
+    compared = written(admitted(first), "pairs")
+    links = written(_verified(compared, source, n, percent), "links")
     groups = connected_components(links)
 
     grouped = entries.drop("hub").join(groups, F.col("id") == F.col("node"), "left") \
@@ -233,7 +227,7 @@ def similar_groups(df: DataFrame, n: int = 5, percent: int = 80, text: str = "te
     others = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.id") > F.col("b.id"))
                     & (F.col("a.component") != F.col("b.component")) & _lengths_allow("a", "b", percent)
                     & _positions_allow("a", "b", percent) & _bitmaps_allow("a", "b", percent)) \
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
     more = written(_verified(written(others, "pairs"), source, n, percent), "links")
     groups = connected_components(links.unionByName(more))
     return members.join(groups, F.col("head") == F.col("node"), "left") \

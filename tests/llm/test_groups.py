@@ -5,14 +5,16 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from spindle.llm import vectors
+from spindle.llm import jaccard, vectors
 from spindle.operators.components import connected_components
-from spindle.llm.fingerprints import add_fingerprint, near_fingerprints
+from spindle.llm.fingerprints import add_fingerprint, fingerprints, near_fingerprints
 from spindle.llm.jaccard import similar_groups
 from spindle.llm.lines import remove_boilerplate
 from spindle.llm.vectors import link_vectors
+from spindle.llm.words import mix, ngram_hashes
 
 from .rows import documents, odd_texts, text
 
@@ -47,8 +49,52 @@ def test_groups_equal_brute_force(spark, n, percent):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)} and len(linked) > 20
 
 
-def test_groups_of_an_empty_table(spark):
-    assert similar_groups(documents(spark).limit(0)).count() == 0
+def test_empty_tables(spark):
+    none = documents(spark).limit(0)
+    assert similar_groups(none).count() == remove_boilerplate(none).count() == add_fingerprint(none).count() == 0
+    assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_no_pair_is_verified_twice(spark, monkeypatch):
+    verified, plain = [], jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: verified.extend(map(tuple, pairs.collect())) or plain(pairs, *rest))
+    rng = random.Random(9)
+    base = text(7, 60).split(" ")
+    texts = [" ".join(rng.choice(["x", "y", w]) if rng.random() < 0.06 else w for w in base) for _ in range(60)]
+    similar_groups(documents(spark, texts)).collect()
+    assert len(verified) == len(set(verified)) > 10
+
+
+def test_boilerplate_equals_brute_force(spark):
+    rng = random.Random(12)
+    rows = [(i, "\n".join(rng.choice(["a", " b", "c\t", "d", "", "e" * 9]) + rng.choice(["", "", str(rng.randrange(9))])
+                          for _ in range(rng.randrange(7))) if i % 9 else None, f"site{rng.randrange(9)}") for i in range(150)]
+    places = {}
+    for i, value, site in rows:
+        for k, line in enumerate((value or "").split("\n")):
+            if line.strip(" \t\r"):
+                places.setdefault(line.strip(" \t\r"), []).append((i, k, site, value))
+    common = {line for line, at in places.items() if min(len({p[2] for p in at}), len({p[3] for p in at})) >= 5}
+    gone = {p[:2] for line in common for p in places[line] if p[:2] != min(q[:2] for q in places[line])}
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_boilerplate(df, min_sites=5).collect()}
+    assert got == {i: (value and "\n".join(line for k, line in enumerate(value.split("\n")) if (i, k) not in gone),
+                       sum(g[0] == i for g in gone)) for i, value, _ in rows}
+    assert common and len(common) < len(places)
+
+
+def test_fingerprint_bits_are_the_votes_of_all_terms():
+    value = text(5, 90) + " " + text(5, 30)
+    terms, _ = ngram_hashes(pa.array([value]), 5)
+    votes = [0] * 256
+    for term in terms:
+        for lane in range(4):
+            salt = np.uint64((lane + 1) * 0xA24BAED4963EE407 % 2**64)
+            for byte, bits in enumerate(int(mix(np.array([term ^ salt]))[0]).to_bytes(8, "little")):
+                for k in range(8):
+                    votes[64 * lane + 8 * byte + k] += 1 if bits >> 7 - k & 1 else -1
+    want = "".join("1" if v >= 0 else "0" for v in votes)
+    assert fingerprints(pa.array([value])) == [f"{int(want, 2):064x}"]
 
 
 def test_lines_of_many_sites_stay_once(spark):

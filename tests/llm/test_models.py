@@ -61,6 +61,13 @@ def test_codewords_of_many_languages_lie_apart():
     assert (apart + 99 * np.eye(200)).min() >= 5
 
 
+def test_models_and_pages_of_empty_tables(spark):
+    none = documents(spark).limit(0)
+    assert quality.score_quality(none, quality.QualityNetwork()).count() == 0
+    assert languages.identify_languages(none, languages.train_languages(documents(spark))).count() == 0
+    assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_a_long_text_is_scored_to_its_end(spark):
     network = quality.QualityNetwork()
     network.p["out"][:] = 1
