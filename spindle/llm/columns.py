@@ -15,6 +15,24 @@ from ..plans.tables import table as read_table
 SLICE_ROWS = 1000
 
 
+_kept: dict = {}
+_asked = False
+
+
+def kept_in_worker(key, make: Callable):
+    """What ``make`` gives, kept for the next tasks of this Python worker that ask for the same key.
+
+    A task of :func:`add_columns` that asks for nothing drops it, so a tokenizer doesn't fill the
+    memory of the operators that come after it.
+    """
+    global _asked
+    _asked = True
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def documents(spark, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
@@ -27,6 +45,17 @@ def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
     return df.where(key <= last).limit(rows) if last is not None else df.limit(0)
 
 
+def _begin_task() -> None:
+    global _asked
+    _asked = False
+
+
+def _drop_unasked() -> None:
+    if _kept and not _asked:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def add_columns(df: DataFrame, source: str, fields: str, compute: Callable[[pa.Array], Sequence],
                 keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``keep`` and new columns that ``compute`` derives from the column ``source``.
@@ -42,12 +71,14 @@ def add_columns(df: DataFrame, source: str, fields: str, compute: Callable[[pa.A
     names = new.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _begin_task()
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
                 columns = [part.column(read.index(c)) for c in kept]
                 columns += [x if isinstance(x, pa.Array) else pa.array(x)
                             for x in compute(part.column(read.index(source)))]
+                _drop_unasked()
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, *names])
 
     return df.select(*[df[f"`{c}`"] for c in read]).mapInArrow(run, schema)

@@ -23,6 +23,7 @@ BUCKETS = 1 << 13  # that byte n-grams are hashed to
 GRAM = 3  # bytes an n-gram
 BITS = 15  # of a codeword at least; more languages take longer ones
 TRAINING_ROWS = 4000  # over all languages; each has the same share of them
+TEXTS_AT_ONCE = 100  # whose n-grams are held in memory, 32 KB each
 LEAST_ROWS = 20  # of each language, however many there are
 AMBIGUOUS = 0.6  # a score below this is flagged
 UNKNOWN = "und"
@@ -68,7 +69,8 @@ class LanguageModel:
         """
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
-        margins = gram_shares(texts) @ self.weights + self.bias
+        margins = [gram_shares(texts.slice(at, TEXTS_AT_ONCE)) @ self.weights for at in range(0, len(texts), TEXTS_AT_ONCE)]
+        margins = np.concatenate([np.empty((0, len(self.bias))), *margins]) + self.bias
         # The logistic loss of each bit, if the codeword were right; its sum is the distance.
         losses = np.logaddexp(0, -margins[:, None, :] * self.code[None]).sum(axis=2)
         chances = np.exp(losses.min(axis=1, keepdims=True) - losses)

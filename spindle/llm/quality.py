@@ -23,7 +23,7 @@ WIDTH = 8  # numbers that stand for a byte
 FILTERS = 24
 TRAINING_ROWS = 4000  # at most
 ACCEPTED = 0.3  # a text with this score or more is good
-SEGMENT = 1 << 18  # half chunks whose responses are computed at once
+SEGMENT = 1 << 16  # half chunks whose responses are computed at once, in some 40 MB
 
 
 class QualityNetwork:

@@ -15,9 +15,11 @@ from tokenizers import Tokenizer
 
 from pyspark.sql import SparkSession
 
+from .columns import kept_in_worker
+
 #: The id put after every document.
 END_ID = 1
-REMEMBERED = 800_000
+REMEMBERED = 300_000  # chunks and words, some 250 bytes each
 _PUNCTUATION = ".,;:!?|#$%&*()-\""
 _WORDS_A_CALL = 2000
 
@@ -92,9 +94,6 @@ class WordEncoder:
         return out
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
 def share_tokenizer(spark: SparkSession, path: str):
     """Send a tokenizer file to the executors; its size is that of the vocabulary."""
     with open(path, encoding="utf-8") as f:
@@ -103,8 +102,4 @@ def share_tokenizer(spark: SparkSession, path: str):
 
 def shared_encoder(shared) -> WordEncoder:
     """The encoder of a shared tokenizer file, built once in each worker."""
-    key = hash(shared.value)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(shared.value)
-    return _encoders[key]
+    return kept_in_worker(hash(shared.value), lambda: WordEncoder(shared.value))
