@@ -19,7 +19,7 @@ from .columns import kept_in_worker
 
 #: The id put after every document.
 END_ID = 1
-REMEMBERED = 300_000  # chunks and words, some 250 bytes each
+REMEMBERED = 500_000  # chunks and words, some 250 bytes each
 _PUNCTUATION = ".,;:!?|#$%&*()-\""
 _WORDS_A_CALL = 2000
 
