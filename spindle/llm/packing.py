@@ -49,17 +49,13 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def _projection(size: int) -> np.ndarray:
-    """Row for each token id: the coordinates, in [-1, 1], of the bucket that it is hashed to."""
-    directions = np.random.default_rng(5).uniform(-1, 1, (BUCKETS, DIMENSIONS))
-    return directions[np.arange(size, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(54)]
-
-
 def curve_places(tokens: list[np.ndarray], size: int) -> np.ndarray:
-    """Place on the curve of each document, from the mean of its projected tokens."""
-    table = _projection(size)
-    means = np.array([table[ids].mean(axis=0) for ids in tokens]).reshape(-1, DIMENSIONS)
-    return hilbert_keys(((means + 1) / 2 * ((1 << CURVE_BITS) - 1)).astype(np.int64), CURVE_BITS)
+    """Place on the curve of each document, from the mean direction of its tokens' buckets."""
+    directions = np.random.default_rng(5).uniform(-1, 1, (BUCKETS, DIMENSIONS))
+    bucket = (np.arange(size, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(54)).astype(np.int16)
+    means = np.array([np.bincount(bucket[ids], minlength=BUCKETS) @ directions / len(ids) for ids in tokens])
+    points = (means.reshape(-1, DIMENSIONS) + 1) / 2 * ((1 << CURVE_BITS) - 1)
+    return hilbert_keys(points.astype(np.int64), CURVE_BITS)
 
 
 def pack_documents(df: DataFrame, tokenizer, text: str = "text", doc_id: str = "doc_id",

@@ -8,6 +8,8 @@ normalizer and splitter treat every run between spaces by itself.
 from __future__ import annotations
 
 import os
+import re
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,26 @@ from .columns import kept_in_worker
 
 #: The id put after every document.
 END_ID = 1
-REMEMBERED = 500_000  # chunks and words, some 250 bytes each
-_PUNCTUATION = ".,;:!?|#$%&*()-\""
+REMEMBERED = 4_000_000  # characters of words, with their ids in some 100 MB
+TEXTS_AT_ONCE = 2_000_000  # characters
 _WORDS_A_CALL = 2000
+_WORDS_A_TEXT = 30  # longer texts take the library more time a word
+#: A mark right after a letter or digit: the tokenizer always cuts between the two. Only the
+#: capital i with a dot differs, since a part of its lower case is no letter.
+_MARK = re.compile(r"[.,;:!?](?<=[^\W_İ].)")
+
+
+def split_words(text: str) -> list[str]:
+    """Parts of a text that are encoded each by itself, in lower case where that gives the same ids.
+
+    The tokenizer composes characters first and lowers them one by one, so texts where
+    ``str.lower`` could differ stay as they are, as do those that may spell a special token.
+    """
+    if "Σ" not in text and "<|" not in text and is_normalized("NFC", text):
+        lower = text.lower()
+        if is_normalized("NFC", lower):
+            text = lower
+    return _MARK.sub(r" \g<0>", text.replace("\n", " ")).split(" ")
 
 
 class WordEncoder:
@@ -32,42 +51,31 @@ class WordEncoder:
         self.size = max(vocabulary.values()) + 1
         self.ends_word = np.zeros(self.size, bool)
         self.ends_word[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        self.chunks: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.remembered = 0
 
-    def _library(self, texts: list[str]) -> list[np.ndarray]:
+    def _library(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4") for e in found]
-
-    def _learn_words(self, words: list[str]) -> None:
-        """Encode words of letters only, many in one call; each ends with an end-of-word token."""
-        for at in range(0, len(words), _WORDS_A_CALL):
-            part = words[at: at + _WORDS_A_CALL]
-            ids = self._library([" ".join(part)])[0]
-            cuts = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(cuts) == len(part):
-                raw, ends = ids.tobytes(), (cuts * 4).tolist()
-                self.words.update(zip(part, [raw[a:b] for a, b in zip([0, *ends], ends)]))
-            else:
-                self.words.update(zip(part, (x.tobytes() for x in self._library(part))))
-
-    def _learn(self, chunks: set[str]) -> None:
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        parted, whole = [], []
-        for chunk in chunks:
-            body = chunk.rstrip(_PUNCTUATION)
-            if body.isalpha() and "Σ" not in body:  # capital sigma: its lower case depends on its place
-                parted.append((chunk, body.lower(), chunk[len(body):]))
-            else:
-                whole.append(chunk)
-        tails = {t for _, _, t in parted if t} - self.words.keys()
-        self.words.update(zip(tails, (x.tobytes() for x in self._library(list(tails)))))
-        self._learn_words(list({b for _, b, _ in parted} - self.words.keys()))
-        self.words[""] = b""
-        for chunk, body, tail in parted:
-            self.chunks[chunk] = self.words[body] + self.words[tail]
-        self.chunks.update(zip(whole, (x.tobytes() for x in self._library(whole))))
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters only, found in one call; each ends with an end-of-word token."""
+        texts = [" ".join(words[at: at + _WORDS_A_TEXT]) for at in range(0, len(words), _WORDS_A_TEXT)]
+        raw = b"".join(self._library(texts))
+        ends = ((np.flatnonzero(self.ends_word[np.frombuffer(raw, "<u4")]) + 1) * 4).tolist()
+        if len(ends) != len(words):
+            return self._library(words)
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _learn(self, words: set[str]) -> None:
+        letters, others = [], []
+        for word in words:
+            (letters if word.isalpha() and "Σ" not in word else others).append(word)
+        for kind, encode in ((letters, self._encode_words), (others, self._library)):
+            for at in range(0, len(kind), _WORDS_A_CALL):
+                part = kind[at: at + _WORDS_A_CALL]
+                self.words.update(zip(part, encode(part)))
+        self.remembered += sum(map(len, words))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Packed little-endian unsigned 32-bit ids of each text, without an end id; null is empty."""
@@ -76,18 +84,21 @@ class WordEncoder:
         size = 0
 
         def flush() -> None:
-            if len(self.chunks) > REMEMBERED:
-                self.chunks.clear()
-            if new := set().union(*held).difference(self.chunks):
+            wanted = set().union(*held)
+            if self.remembered > REMEMBERED:  # the words in use now are the frequent ones
+                self.words = {w: self.words[w] for w in wanted & self.words.keys()}
+                self.remembered = sum(map(len, self.words))
+            if new := wanted.difference(self.words):
                 self._learn(new)
-            get = self.chunks.__getitem__
-            out.extend(b"".join(map(get, chunks)) for chunks in held)
+            get = self.words.__getitem__
+            out.extend(b"".join(map(get, words)) for words in held)
             held.clear()
 
-        for text in texts.to_pylist():
-            held.append((text or "").replace("\n", " ").split(" "))
-            size += len(text or "")
-            if size > 2_000_000:
+        for text in texts:
+            text = text.as_py() or ""
+            held.append(split_words(text))
+            size += len(text)
+            if size > TEXTS_AT_ONCE:
                 flush()
                 size = 0
         flush()

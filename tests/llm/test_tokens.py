@@ -4,11 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from spindle.llm import byte_bpe, packing, token_files
+from spindle.llm import byte_bpe, packing, token_files, word_tokens
 from spindle.llm.word_tokens import END_ID, share_tokenizer
 
 from .rows import documents, odd_texts
@@ -43,6 +44,20 @@ def test_every_key_has_a_slot_of_its_own():
         assert sorted(map(hashed.slot, keys)) == list(range(n)) == sorted(hashed.slots.tolist())
 
 
+def test_words_by_themselves_give_the_ids_of_whole_texts(monkeypatch):
+    # Made-up mixtures of marks, contractions, combining characters, odd capitals and special tokens.
+    parts = list("abZ09 .,;:!?'\n\t_-(<>|²½ΣσİıÅéÉ中\u0338\u0323\u0307\u037e\x1c\u3000") + \
+        ["'s", "'LL", "A\u030a", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "The", "...", "e.g.", "\u1112\u1161"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(20_000)]
+    monkeypatch.setattr(word_tokens, "REMEMBERED", 1000)
+    monkeypatch.setattr(word_tokens, "TEXTS_AT_ONCE", 5000)
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = word_tokens.WordEncoder(f.read())
+    want = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == [e.ids for e in want]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_bits_round_trip(bits):
     ids = np.array([random.Random(bits).randrange(1 << bits) for _ in range(1003)], "<u4")
