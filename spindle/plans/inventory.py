@@ -47,18 +47,17 @@ def inventory_lists(inventory: DataFrame) -> DataFrame:
 def enrich_events_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every readable event with the inventory lines its asset had on the event's day.
 
-    The lists are written once, so that micro-batches join them without parsing the inventories again.
+    The lists are written once, by delivery, so that each micro-batch reads only those of its own days.
     """
     out = work_path(spark, "events-as-of")
     inventory = table(spark, tables_dir, "inventory_days")
-    inventory_lists(inventory).write.parquet(out + "/inventory")
-    lists = read_written(spark, out + "/inventory", "as_of date, key string, inventory array<string>")
+    inventory_lists(inventory).hint("rebalance", F.col("as_of")).write.partitionBy("as_of").parquet(out + "/inventory")
+    lists = read_written(spark, out + "/inventory", "key string, inventory array<string>, as_of date")
     J.run_to_completion(J.start_as_of_enrichment(
-        topic_stream(spark, tables_dir), lists, delivery_days(inventory), out + "/events", out + "/checkpoint"))
-    columns = f"partition int, offset long, host_key string, timestamp timestamp, {EVENT_COLUMNS}"
-    written = read_written(spark, out + "/events", f"{columns}, inventory array<string>, value binary, "
-                           "reason string, readable boolean")
-    return written.where("readable").drop("value", "reason", "readable")
+        topic_stream(spark, tables_dir), lists, delivery_days(inventory), out + "/events", out + "/checkpoint",
+        out + "/quarantine"))
+    return read_written(spark, out + "/events", "partition int, offset long, host_key string, timestamp timestamp, "
+                        f"{EVENT_COLUMNS}, inventory array<string>")
 
 
 #: Jobs runnable by name from the command line (``spindle report <name>``).

@@ -11,14 +11,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table that a job wrote; no rows if the job had none to write."""
+    """The columns in ``schema`` of a table that a job wrote; no rows if the job had none to write."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_text_lines(spark: SparkSession, root: str, name_glob: str = "*", line_sep: str = "\n") -> DataFrame:

@@ -16,9 +16,6 @@ from ..operators.profiles import rule_totals
 from ..schemas import EVENT_FIELDS
 from .upserts import merge_batch, merger
 
-#: Tasks over which a stream spreads the events of one asset and day where it joins the inventory.
-ASSET_SLICES = 16
-
 
 def utc_day(ts: str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
@@ -49,6 +46,35 @@ def start_quarantine(source: DataFrame, output: str, checkpoint: str, trigger: d
     return _trigger(w, trigger).start(output)
 
 
+def _decoded_once(source: DataFrame) -> DataFrame:
+    """All messages decoded, for :func:`_start_batches`; only unreadable ones still carry their payload."""
+    decoded = decode_events(source, "keep", ["partition", "offset", "key", "value", "timestamp"])
+    return decoded.withColumn("value", F.when(F.col(STATUS).isNotNull(), F.col("value")))
+
+
+def _start_batches(decoded: DataFrame, publish, quarantine: str | None, checkpoint: str,
+                   trigger: dict | None) -> StreamingQuery:
+    """Read and decode each micro-batch once, then write its two parts.
+
+    Unreadable messages go to ``quarantine``, under ``batch=<id>``; ``publish(readable, batch_id)`` writes the
+    others. Both must replace what an earlier try of the same batch left. The batch is kept in memory, or
+    on disk, until both are done.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if quarantine:
+                bad = batch.where(F.col(STATUS).isNotNull()).select(
+                    "partition", "offset", host_key("key").alias("host_key"), "value", F.col(STATUS).alias("reason"))
+                merge_batch(bad, batch_id, quarantine)
+            publish(batch.where(F.col(STATUS).isNull()).drop(STATUS, "value"), batch_id)
+        finally:
+            batch.unpersist()
+
+    w = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+    return _trigger(w, trigger).start()
+
+
 def _windowed(decoded: DataFrame, window: str, window_time: str | None) -> DataFrame:
     if window_time is None:
         decoded = decoded.withColumn("_processing_time", F.current_timestamp())
@@ -114,28 +140,16 @@ def start_filter_stream(source: DataFrame, checkpoint: str, *, output: str | Non
     if per_batch is None:
         per_batch = quarantine is not None and query == DEFAULT_QUERY and output_mode == "append"
     if per_batch:
-        decoded = decode_events(source, "keep", ["partition", "offset", "key", "value", "timestamp"])
-        key = time_key(key_time) if key_time else None
-
+        decoded = _decoded_once(source)
         if query == DEFAULT_QUERY:
             decoded = decoded.where(F.col(STATUS).isNotNull() | indicator_predicate())
+        key = time_key(key_time) if key_time else None
 
-        def run(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                if quarantine:
-                    bad = batch.where(F.col(STATUS).isNotNull()).select(
-                        "partition", "offset", host_key("key").alias("host_key"), "value",
-                        F.col(STATUS).alias("reason"))
-                    merge_batch(bad, batch_id, quarantine)
-                readable = batch.where(F.col(STATUS).isNull()).drop(STATUS, "key", "value")
-                selected = apply_sql(_windowed(readable, window, window_time), query)
-                _publish(encode_messages(selected, key), sink, output, servers, topic, batch_id)
-            finally:
-                batch.unpersist()
-
-        w = decoded.writeStream.option("checkpointLocation", checkpoint + "/batches").foreachBatch(run)
-        return [_trigger(w, trigger).start()]
+        def publish(readable: DataFrame, batch_id: int) -> None:
+            selected = apply_sql(_windowed(readable.drop("key"), window, window_time), query)
+            _publish(encode_messages(selected, key), sink, output, servers, topic, batch_id)
+
+        return [_start_batches(decoded, publish, quarantine, checkpoint + "/batches", trigger)]
 
     w = messages.writeStream.option("checkpointLocation", checkpoint + "/output").outputMode(output_mode)
     if sink == "kafka":
@@ -168,32 +182,22 @@ def landed_events(source: DataFrame) -> DataFrame:
 
 
 def start_landing(source: DataFrame, output: str, checkpoint: str, quarantine: str | None = None,
-                  trigger: dict | None = None, per_batch: bool = False) -> list[StreamingQuery]:
+                  trigger: dict | None = None, per_batch: bool | None = None) -> list[StreamingQuery]:
     """Land decoded events as Parquet folders by UTC day; unreadable ones go to ``quarantine``.
 
-    By default the events go through Spark's file sink partitioned by day
-    (exactly once through its log) and the quarantine through a second
-    streaming query. With ``per_batch`` each micro-batch is read and decoded
-    once and written under ``day=<d>/batch=<id>`` (the quarantine under
-    ``batch=<id>``), replaced if the batch runs again.
+    With ``per_batch``, the default where a quarantine is wanted, each micro-batch is read and decoded
+    once and written under ``day=<d>/batch=<id>`` (the quarantine under ``batch=<id>``), replaced if the
+    batch runs again. Otherwise the events go through Spark's file sink partitioned by day (exactly once
+    through its log), and a quarantine through a second streaming query that reads the topic again. The two forms keep
+    their progress apart: a landing that began with one must go on with it.
     """
+    if per_batch is None:
+        per_batch = quarantine is not None
     if per_batch:
-        decoded = decode_events(source, "keep", ["partition", "offset", "key", "value", "timestamp"])
-
-        def run(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                if quarantine:
-                    bad = batch.where(F.col(STATUS).isNotNull()).select(
-                        "partition", "offset", host_key("key").alias("host_key"), "value",
-                        F.col(STATUS).alias("reason"))
-                    merge_batch(bad, batch_id, quarantine)
-                merge_batch(_landed_columns(batch.where(F.col(STATUS).isNull())), batch_id, output, ["day"])
-            finally:
-                batch.unpersist()
-
-        w = decoded.writeStream.option("checkpointLocation", checkpoint + "/batches").foreachBatch(run)
-        return [_trigger(w, trigger).start()]
+        def publish(readable: DataFrame, batch_id: int) -> None:
+            merge_batch(_landed_columns(readable), batch_id, output, ["day"])
+
+        return [_start_batches(_decoded_once(source), publish, quarantine, checkpoint + "/batches", trigger)]
     w = (landed_events(source).writeStream.format("parquet").partitionBy("day")
          .option("checkpointLocation", checkpoint + "/landed").outputMode("append"))
     started = [_trigger(w, trigger).start(output)]
@@ -412,31 +416,30 @@ def start_match_enrichment(source: DataFrame, inventory: DataFrame, output: str,
 
 
 def start_as_of_enrichment(source: DataFrame, lists: DataFrame, days: DataFrame, output: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           quarantine: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Stream every event with the inventory lines that its asset had on the event's own day.
 
     ``days`` holds the deliveries (``as_of, next_as_of``), one small row each; ``lists`` their lines per
     asset (``as_of, key, inventory``). In force is the latest delivery up to the event's UTC day;
     older ones never fill in. An asset without lines there, or an event without a key, gets an empty list.
-    Events of one asset are spread over ``ASSET_SLICES`` tasks, each with a copy of the asset's list.
 
-    The topic is read and decoded once: unreadable messages go to the folder ``readable=false`` of
-    ``output``, with their position, value and reason, and events to ``readable=true``.
+    A micro-batch reads only the deliveries in force on the days of its own events, so its cost does not grow with
+    the age of the inventories; store ``lists`` partitioned by ``as_of``. The topic is read and decoded
+    once. Unreadable messages go to ``quarantine``, if given, with their position, value and reason.
     """
-    decoded = decode_events(source, "keep", ["partition", "offset", "key", "value", "timestamp"])
     day = utc_day("timestamp")
-    in_force = (F.col("as_of") <= day) & (F.col("next_as_of").isNull() | (day < F.col("next_as_of")))
-    dated = (decoded.withColumn("host_key", host_key("key"))
-             .withColumn("slice", F.pmod("offset", F.lit(ASSET_SLICES)).cast("int"))
-             .join(F.broadcast(days.select("as_of", "next_as_of")), in_force, "left"))
-    readable = F.col(STATUS).isNull()
-    sliced = (lists.withColumnRenamed("key", "host_key")
-              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(ASSET_SLICES - 1)))))
-    enriched = (dated.join(sliced, ["as_of", "host_key", "slice"], "left")
-                .select("partition", "offset", "host_key", "timestamp", *EVENT_FIELDS,
-                        F.coalesce("inventory", F.array().cast("array<string>")).alias("inventory"),
-                        F.when(~readable, F.col("value")).alias("value"), F.col(STATUS).alias("reason"),
-                        readable.alias("readable")))
-    w = (enriched.writeStream.format("parquet").partitionBy("readable")
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(w, trigger).start(output)
+
+    def publish(readable: DataFrame, batch_id: int) -> None:
+        seen = readable.select(day.alias("day")).distinct()
+        in_force = (F.col("as_of") <= F.col("day")) & (F.col("next_as_of").isNull() | (F.col("day") < F.col("next_as_of")))
+        found = seen.join(F.broadcast(days), in_force).select("day", "as_of").collect()  # one row a calendar day
+        dates = readable.sparkSession.createDataFrame(found, "day date, as_of date")
+        needed = lists.where(F.col("as_of").isin(sorted({r.as_of for r in found})))
+        enriched = (readable.withColumn("host_key", host_key("key")).withColumn("day", day)
+                    .join(F.broadcast(dates), "day", "left")
+                    .join(needed.withColumnRenamed("key", "host_key"), ["as_of", "host_key"], "left")
+                    .select("partition", "offset", "host_key", "timestamp", *EVENT_FIELDS,
+                            F.coalesce("inventory", F.array().cast("array<string>")).alias("inventory")))
+        merge_batch(enriched, batch_id, output)
+
+    return _start_batches(_decoded_once(source), publish, quarantine, checkpoint, trigger)

@@ -82,6 +82,29 @@ def test_window_counts_survive_restart(spark, tmp_dir):
     assert got == dict(want)
 
 
+def test_as_of_enrichment_reads_only_the_deliveries_in_force(spark, tmp_dir):
+    """The topic spans one day; the inventories are made up, and the file of a later one can't be read."""
+    day = dt.date(2027, 1, 15)
+    deliveries = [day - dt.timedelta(30), day - dt.timedelta(2), day + dt.timedelta(1)]
+    lists = [(f"host-{k}", [f"{d} {k}"], d) for d in deliveries[:2] for k in range(4) if (d, k) != (deliveries[1], 3)]
+    columns = "key string, inventory array<string>, as_of date"
+    spark.createDataFrame(lists, columns).write.partitionBy("as_of").parquet(tmp_dir + "/lists")
+    os.makedirs(f"{tmp_dir}/lists/as_of={deliveries[2]}")
+    with open(f"{tmp_dir}/lists/as_of={deliveries[2]}/part-0.parquet", "wb") as damaged:
+        damaged.write(b"made up for the test: no Parquet file")
+    stored = spark.read.schema(columns).parquet(tmp_dir + "/lists")
+    days = spark.createDataFrame(list(zip(deliveries, deliveries[1:] + [None])), "as_of date, next_as_of date")
+    out, rows = run_twice(spark, tmp_dir, lambda s, o, c: J.start_as_of_enrichment(s, stored, days, o, c, o + "-bad"))
+    got = {(r.partition, r.offset): (r.host_key, r.inventory) for r in spark.read.parquet(out).collect()}
+    want = {}
+    for r, _ in decoded(rows):
+        host = bytes(r.key).decode() if r.key is not None else None
+        listed = host in ("host-0", "host-1", "host-2")  # host-3 left with the latest delivery, host-4 was never listed
+        want[r.partition, r.offset] = (host, [f"{deliveries[1]} {host[-1]}"] if listed else [])
+    assert got == want and spark.read.parquet(out).count() == len(want)
+    assert spark.read.parquet(out + "-bad").count() == len(rows) - len(want)
+
+
 @pytest.mark.parametrize("per_batch", [True, False])
 def test_landing_writes_each_readable_message_once(spark, tmp_dir, per_batch):
     def start(s, o, c):

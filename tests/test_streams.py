@@ -83,9 +83,13 @@ def test_per_batch_and_streaming_sql_modes_agree(spark, data_dir, tmp_dir):
     assert outs[True][1] == want_bad
 
 
-def test_the_filter_reads_each_message_once(spark, data_dir, tmp_dir):
+@pytest.mark.parametrize("start", [
+    lambda topic, at: J.start_filter_stream(topic, at + "/ck", output=at + "/out", quarantine=at + "/bad"),
+    lambda topic, at: J.start_landing(topic, at + "/out", at + "/ck", quarantine=at + "/bad"),
+], ids=["filter", "landing"])
+def test_one_query_reads_each_message_once(spark, data_dir, tmp_dir, start):
     tables = f"{data_dir}/sf0.001"
-    started = J.start_filter_stream(S.topic_stream(spark, tables), tmp_dir + "/ck", output=tmp_dir + "/topic", quarantine=tmp_dir + "/bad")
+    started = start(S.topic_stream(spark, tables), tmp_dir)
     J.run_to_completion(started)
     (query,) = started
     assert sum(p.numInputRows for p in query.recentProgress) == spark.read.parquet(f"{tables}/action_topic.parquet").count()
