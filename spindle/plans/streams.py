@@ -102,7 +102,7 @@ def filter_stream_in_runs(spark: SparkSession, source_dir: str, work: str, add_m
     # Far apart, the triggers leave the files after the first one to the second run.
     J.stop_after_first_batch(J.start_filter_stream(src, ck, output=out, trigger={"processingTime": "1 hour"}))
     add_more()
-    src = read_topic(spark, source_dir, stream=True, files_per_trigger=1)
+    src = read_topic(spark, source_dir, stream=True)  # all that is left at once, in parts of bounded size
     J.run_to_completion(J.start_filter_stream(src, ck, output=out))
     return read_written(spark, out, "key binary, value binary")
 
