@@ -37,12 +37,19 @@ NO_ID = -(1 << 63)  # stands in a file for a document without an id; such docume
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids in ``bits`` bits each, the highest bit first; the last byte is filled with zeros."""
-    wide = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
+    octets = ids.astype(">u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return octets[:, 4 - bits // 8:].tobytes()
+    wide = np.unpackbits(octets, axis=1)
     return np.packbits(wide[:, 32 - bits:]).tobytes()
 
 
 def unpack(data: bytes, count: int, bits: int) -> np.ndarray:
     """The first ``count`` ids of packed bytes."""
+    if bits % 8 == 0:
+        octets = np.zeros((count, 4), np.uint8)
+        octets[:, 4 - bits // 8:] = np.frombuffer(data, np.uint8, count * bits // 8).reshape(count, -1)
+        return octets.view(">u4").ravel().astype("<u4")
     flat = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits).reshape(count, bits)
     wide = np.zeros((count, 32), np.uint8)
     wide[:, 32 - bits:] = flat

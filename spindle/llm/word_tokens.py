@@ -13,7 +13,9 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from pyspark.sql import SparkSession
 
@@ -27,11 +29,13 @@ _WORDS_A_CALL = 2000
 _WORDS_A_TEXT = 30  # longer texts take the library more time a word
 #: A mark right after a letter or digit: the tokenizer always cuts between the two. Only the
 #: capital i with a dot differs, since a part of its lower case is no letter.
-_MARK = re.compile(r"[.,;:!?](?<=[^\W_İ].)")
+_MARK = r"([^\PLİ]|\pN)([.,;:!?])"
+#: Words of Latin letters; those in lower case are what the tokenizer's normalizer and splitter leave as they are.
+_LATIN = re.compile("[a-zß-öø-ɏ]+")
 
 
-def split_words(text: str) -> list[str]:
-    """Parts of a text that are encoded each by itself, in lower case where that gives the same ids.
+def lower_text(text: str) -> str:
+    """A text in lower case where that gives the same ids.
 
     The tokenizer composes characters first and lowers them one by one, so texts where
     ``str.lower`` could differ stay as they are, as do those that may spell a special token.
@@ -39,14 +43,23 @@ def split_words(text: str) -> list[str]:
     if "Σ" not in text and "<|" not in text and is_normalized("NFC", text):
         lower = text.lower()
         if is_normalized("NFC", lower):
-            text = lower
-    return _MARK.sub(r" \g<0>", text.replace("\n", " ")).split(" ")
+            return lower
+    return text
+
+
+def split_words(texts: list[str]) -> pa.ListArray:
+    """The parts of each text that are encoded each by itself."""
+    spaced = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
+    return pc.split_pattern(pc.replace_substring_regex(spaced, _MARK, r"\1 \2"), " ")
 
 
 class WordEncoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        # The same model without the steps that leave lower-case Latin words as they are.
+        self.latin = Tokenizer(self.tokenizer.model)
+        self.latin.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
         self.ends_word = np.zeros(self.size, bool)
@@ -58,51 +71,66 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str], tokenizer: Tokenizer) -> list[bytes]:
         """Ids of words of letters only, found in one call; each ends with an end-of-word token."""
         texts = [" ".join(words[at: at + _WORDS_A_TEXT]) for at in range(0, len(words), _WORDS_A_TEXT)]
-        raw = b"".join(self._library(texts))
-        ends = ((np.flatnonzero(self.ends_word[np.frombuffer(raw, "<u4")]) + 1) * 4).tolist()
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.array([i for e in found for i in e.ids], "<u4")
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
         if len(ends) != len(words):
             return self._library(words)
+        raw = ids.tobytes()
         return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _learn(self, words: set[str]) -> None:
-        letters, others = [], []
+    def _learn(self, words: list[str]) -> None:
+        latin, letters, others = [], [], []
         for word in words:
-            (letters if word.isalpha() and "Σ" not in word else others).append(word)
-        for kind, encode in ((letters, self._encode_words), (others, self._library)):
+            if _LATIN.fullmatch(word) and word.islower():
+                latin.append(word)
+            else:
+                (letters if word.isalpha() and "Σ" not in word else others).append(word)
+        for kind, encode in ((latin, lambda part: self._encode_words(part, self.latin)),
+                             (letters, lambda part: self._encode_words(part, self.tokenizer)), (others, self._library)):
             for at in range(0, len(kind), _WORDS_A_CALL):
                 part = kind[at: at + _WORDS_A_CALL]
                 self.words.update(zip(part, encode(part)))
         self.remembered += sum(map(len, words))
 
+    def _encode_texts(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text; a word that they hold many times is looked up once."""
+        split = split_words(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if self.remembered > REMEMBERED:  # the words in use now are the frequent ones
+            self.words = {w: self.words[w] for w in words if w in self.words}
+            self.remembered = sum(map(len, self.words))
+        found = list(map(self.words.get, words))
+        if new := [i for i, ids in enumerate(found) if ids is None]:
+            self._learn([words[i] for i in new])
+            for i in new:
+                found[i] = self.words[words[i]]
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        # Each occurrence takes its word's stretch of ids.
+        at = coded.indices.to_numpy()
+        lengths = sizes[at]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = ids[np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], lengths) + np.arange(ends[-1])]
+        bounds = ends[split.offsets.to_numpy()].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Packed little-endian unsigned 32-bit ids of each text, without an end id; null is empty."""
         out: list[bytes] = []
-        held: list[list[str]] = []
+        held: list[str] = []
         size = 0
-
-        def flush() -> None:
-            wanted = set().union(*held)
-            if self.remembered > REMEMBERED:  # the words in use now are the frequent ones
-                self.words = {w: self.words[w] for w in wanted & self.words.keys()}
-                self.remembered = sum(map(len, self.words))
-            if new := wanted.difference(self.words):
-                self._learn(new)
-            get = self.words.__getitem__
-            out.extend(b"".join(map(get, words)) for words in held)
-            held.clear()
-
         for text in texts:
             text = text.as_py() or ""
-            held.append(split_words(text))
+            held.append(lower_text(text))
             size += len(text)
             if size > TEXTS_AT_ONCE:
-                flush()
-                size = 0
-        flush()
-        return out
+                out += self._encode_texts(held)
+                held, size = [], 0
+        return out + self._encode_texts(held)
 
 
 def share_tokenizer(spark: SparkSession, path: str):

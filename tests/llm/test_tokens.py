@@ -58,6 +58,15 @@ def test_words_by_themselves_give_the_ids_of_whole_texts(monkeypatch):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == [e.ids for e in want]
 
 
+def test_latin_words_skip_steps_that_leave_them_as_they_are():
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = word_tokens.WordEncoder(f.read())
+    words = [f"th{c}er{c}" for c in map(chr, range(0x61, 0x250)) if c.isalpha() and not c.isupper() and not c.istitle() and c not in "ªµº"]
+    want = [e.ids for e in encoder.tokenizer.encode_batch(words, add_special_tokens=False)]
+    encoder.tokenizer = None  # the model alone is enough
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(words))] == want
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_bits_round_trip(bits):
     ids = np.array([random.Random(bits).randrange(1 << bits) for _ in range(1003)], "<u4")
