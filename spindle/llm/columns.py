@@ -53,7 +53,6 @@ def _begin_task() -> None:
 def _drop_unasked() -> None:
     if _kept and not _asked:
         _kept.clear()
-        pa.default_memory_pool().release_unused()
 
 
 def add_columns(df: DataFrame, source: str, fields: str, compute: Callable[[pa.Array], Sequence],
@@ -70,15 +69,19 @@ def add_columns(df: DataFrame, source: str, fields: str, compute: Callable[[pa.A
     schema = StructType([df.schema[c] for c in kept] + new.fields)
     names = new.fieldNames()
 
+    def added(part: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [part.column(read.index(c)) for c in kept]
+        columns += [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column(read.index(source)))]
+        return pa.RecordBatch.from_arrays(columns, names=[*kept, *names])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _begin_task()
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                columns = [part.column(read.index(c)) for c in kept]
-                columns += [x if isinstance(x, pa.Array) else pa.array(x)
-                            for x in compute(part.column(read.index(source)))]
+                yield added(batch.slice(at, SLICE_ROWS))
                 _drop_unasked()
-                yield pa.RecordBatch.from_arrays(columns, names=[*kept, *names])
+                # Arrow would keep what it has freed, in every worker of a machine.
+                pa.default_memory_pool().release_unused()
+            del batch  # before the next one is read
 
     return df.select(*[df[f"`{c}`"] for c in read]).mapInArrow(run, schema)

@@ -23,7 +23,7 @@ from .columns import kept_in_worker
 
 #: The id put after every document.
 END_ID = 1
-REMEMBERED = 4_000_000  # characters of words, with their ids in some 100 MB
+REMEMBERED = 4_000_000  # characters of words, with their ids in some 20 MB
 TEXTS_AT_ONCE = 2_000_000  # characters
 _WORDS_A_CALL = 2000
 _WORDS_A_TEXT = 30  # longer texts take the library more time a word
@@ -64,8 +64,9 @@ class WordEncoder:
         self.size = max(vocabulary.values()) + 1
         self.ends_word = np.zeros(self.size, bool)
         self.ends_word[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
-        self.remembered = 0
+        # Known words with their ids, in flat arrays: as Python objects they take many times the memory.
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -82,39 +83,47 @@ class WordEncoder:
         raw = ids.tobytes()
         return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, new: pa.Array) -> None:
+        """Put words behind the known ones."""
         latin, letters, others = [], [], []
+        words = new.to_pylist()
         for word in words:
             if _LATIN.fullmatch(word) and word.islower():
                 latin.append(word)
             else:
                 (letters if word.isalpha() and "Σ" not in word else others).append(word)
+        found: dict[str, bytes] = {}
         for kind, encode in ((latin, lambda part: self._encode_words(part, self.latin)),
                              (letters, lambda part: self._encode_words(part, self.tokenizer)), (others, self._library)):
             for at in range(0, len(kind), _WORDS_A_CALL):
                 part = kind[at: at + _WORDS_A_CALL]
-                self.words.update(zip(part, encode(part)))
-        self.remembered += sum(map(len, words))
+                found.update(zip(part, encode(part)))
+        ids = [found[word] for word in words]
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def _ids_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the known words at these places, one after the other, and where each word's ids end."""
+        starts = self.ends[places]
+        sizes = self.ends[places + 1] - starts
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
     def _encode_texts(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text; a word that they hold many times is looked up once."""
         split = split_words(texts)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self.remembered > REMEMBERED:  # the words in use now are the frequent ones
-            self.words = {w: self.words[w] for w in words if w in self.words}
-            self.remembered = sum(map(len, self.words))
-        found = list(map(self.words.get, words))
-        if new := [i for i, ids in enumerate(found) if ids is None]:
-            self._learn([words[i] for i in new])
-            for i in new:
-                found[i] = self.words[words[i]]
-        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
-        # Each occurrence takes its word's stretch of ids.
-        at = coded.indices.to_numpy()
-        lengths = sizes[at]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = ids[np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], lengths) + np.arange(ends[-1])]
+        places = pc.index_in(coded.dictionary, value_set=self.words).fill_null(-1).to_numpy().astype(np.int64)
+        new = places < 0
+        if new.any():
+            places[new] = len(self.words) + np.arange(new.sum())
+            self._learn(coded.dictionary.filter(pa.array(new)))
+        ids, ends = self._ids_at(places[coded.indices.to_numpy()])
+        if pc.sum(pc.utf8_length(self.words), min_count=0).as_py() > REMEMBERED:  # the words in use now are the frequent ones
+            self.ids, self.ends = self._ids_at(places)
+            self.words = coded.dictionary
         bounds = ends[split.offsets.to_numpy()].tolist()
         return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 

@@ -1,7 +1,9 @@
 """Token ids against the tokenizer libraries, and exact round trips through files and sequences."""
 
+import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +69,22 @@ def test_latin_words_skip_steps_that_leave_them_as_they_are():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(words))] == want
 
 
+def test_known_words_take_little_memory():
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = word_tokens.WordEncoder(f.read())
+    words = ["".join(w) for w in itertools.islice(itertools.product("aeioklmnrst", repeat=5), 100_000)]
+    text = pa.array([" ".join(words)])
+    tracemalloc.start()
+    try:
+        arrow = pa.total_allocated_bytes()
+        encoder.encode(text)
+        taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert len(encoder.words) == len(words)
+    assert taken < 100 * len(words)  # bytes
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_bits_round_trip(bits):
     ids = np.array([random.Random(bits).randrange(1 << bits) for _ in range(1003)], "<u4")
